@@ -34,10 +34,17 @@ def unicode_digits() -> tuple[str, str]:
     return "".join(source), "".join(target)
 
 
+NON_ASCII = r"[^\x00-\x7F]"
+
+
 def ascii_digits(col: Column) -> Column:
-    """Replace every Unicode decimal digit by the ASCII digit of equal value."""
+    """Replace every Unicode decimal digit by the ASCII digit of equal value.
+
+    Text without non-ASCII characters is passed through untouched, so the
+    character mapping only runs on the rare rows that need it.
+    """
     source, target = unicode_digits()
-    return F.translate(col, source, target)
+    return F.when(col.rlike(NON_ASCII), F.translate(col, source, target)).otherwise(col)
 
 
 def strict_integer(col: Column, sql_type: str = "bigint", *, normalized: bool = False) -> Column:
@@ -45,9 +52,14 @@ def strict_integer(col: Column, sql_type: str = "bigint", *, normalized: bool =
 
     ``sql_type`` is ``"int"`` for 32-bit or ``"bigint"`` for 64-bit range.
     Pass ``normalized=True`` when the digits were already mapped to ASCII.
+    The common all-ASCII case is checked first; only other text is mapped.
     """
-    text = col if normalized else ascii_digits(col)
-    return F.when(text.rlike(ASCII_INTEGER), text.try_cast(sql_type))
+    direct = F.when(col.rlike(ASCII_INTEGER), col.try_cast(sql_type))
+    if normalized:
+        return direct
+    source, target = unicode_digits()
+    mapped = F.translate(col, source, target)
+    return F.coalesce(direct, F.when(col.rlike(NON_ASCII) & mapped.rlike(ASCII_INTEGER), mapped.try_cast(sql_type)))
 
 
 def is_strict_integer(col: Column, sql_type: str = "bigint", *, normalized: bool = False) -> Column:

@@ -19,8 +19,10 @@ CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
 def split_dropping_trailing(col: Column, delimiter: str) -> Column:
     """Split on a literal one-character ``delimiter``, dropping trailing empties."""
+    if len(delimiter) != 1:
+        raise ValueError("delimiter must be one character")
     escaped = re.escape(delimiter)
-    stripped = F.regexp_replace(col, f"(?:{escaped})+\\z", "")
+    stripped = F.rtrim(col, F.lit(delimiter))
     return (
         F.when(col == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

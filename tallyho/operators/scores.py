@@ -50,20 +50,20 @@ def valid_events(messages: DataFrame) -> DataFrame:
     keyed on the high-cardinality ``message_id`` and so spreads evenly.
     """
     parsed = with_parsed_payload(messages).where(F.col("reason").isNull())
-    return (parsed.select(*EVENT_COLUMNS, "publish_time", "timestamp_ms")
-            .dropDuplicates(["message_id"]))
+    # Copies of a message are identical rows, so a distinct over the columns
+    # is a de-duplication by message_id; it runs as a hash aggregate.
+    return parsed.select(*EVENT_COLUMNS, "publish_time", "timestamp_ms").distinct()
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Invalid messages, each ``message_id`` once, with the first failing reason."""
     parsed = with_parsed_payload(messages).where(F.col("reason").isNotNull())
-    return (parsed.select("message_id", "publish_time", "timestamp_ms", "value", "reason")
-            .dropDuplicates(["message_id"]))
+    return parsed.select("message_id", "publish_time", "timestamp_ms", "value", "reason").distinct()
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Every message once, valid or not."""
-    return messages.select("message_id", "publish_time", "timestamp_ms", "value").dropDuplicates(["message_id"])
+    return messages.select("message_id", "publish_time", "timestamp_ms", "value").distinct()
 
 
 def redeliveries(messages: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyho.operators import clusters
 from tallyho.operators import histories as hist
 from tallyho.operators import segmentation as seg
 from tallyho.operators.rules import InvalidRules, rule_problems, validate_rules
@@ -202,6 +203,11 @@ def action_usage_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def user_action_clusters(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
+    """Users grouped by the mix of actions in their decodable histories (k-means, k clusters)."""
+    return clusters.cluster_users(_decodable(spark, base_dir), k=k)
+
+
 # ------------------------------------------------------- production jobs
 
 def _fail_on_undecodable(histories: DataFrame) -> None:
@@ -262,6 +268,6 @@ __all__ = [
     "load_user_histories", "run_memberships_distinct", "run_segment_users", "run_segment_users_drop_bad",
     "run_segment_users_for_unit", "segment_match_details", "segment_memberships_distinct",
     "segment_overlap", "segment_sizes", "segment_users", "segment_users_drop_bad",
-    "segment_users_for_unit", "segment_users_merged_histories", "unmatched_segments",
+    "segment_users_for_unit", "segment_users_merged_histories", "unmatched_segments", "user_action_clusters",
     "users_without_segment", "validate_segment_rules",
 ]

@@ -33,17 +33,18 @@ def build_session(app: str = "tallyho", master: str | None = None,
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for checkpoints and staged tables.
 
-    Jobs that must cut lineage or stage a table write below this folder, never
-    to a machine-local temporary directory. The setting must be present; a
-    test session sets its own.
+    This is ``spark.checkpoint.dir`` when the session names one. Otherwise it
+    is a folder inside the session's warehouse, which on a cluster is shared
+    storage as well; a machine-local temporary folder is never used.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
+        root = f"{warehouse.rstrip('/')}/_tallyho_scratch"
     return root.rstrip("/")
 
 
