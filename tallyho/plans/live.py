@@ -41,9 +41,11 @@ def scoreboard(spark: SparkSession, base_dir: str) -> DataFrame:
     Returns both tables' rows, tagged by ``output`` (``team`` or ``user``).
     """
     root = scratch_path(spark, "scoreboard")
-    events = live.parsed_events(_table_stream(spark, base_dir, "score_messages"))
-    team_q = live.start_team_totals(events, f"{root}/team", f"{root}/checkpoints/team", available_now=True)
-    user_q = live.start_user_totals(events, f"{root}/user", f"{root}/checkpoints/user", available_now=True)
+    messages = _table_stream(spark, base_dir, "score_messages")
+    team_events = live.parsed_events(messages, live.team_delay(60, 120), on="event_time")
+    user_events = live.parsed_events(messages)
+    team_q = live.start_team_totals(team_events, f"{root}/team", f"{root}/checkpoints/team", available_now=True)
+    user_q = live.start_user_totals(user_events, f"{root}/user", f"{root}/checkpoints/user", available_now=True)
     _drain(team_q, user_q)
     team = spark.read.parquet(f"{root}/team").select(
         F.lit("team").alias("output"), F.col("team").alias("key"), "window_start", "total_score", "messages",
@@ -57,7 +59,8 @@ def scoreboard(spark: SparkSession, base_dir: str) -> DataFrame:
 def team_score_panes_live(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled team results with early (5 min) and late (10 min) emission delays."""
     root = scratch_path(spark, "team-panes")
-    events = live.parsed_events(_table_stream(spark, base_dir, "score_messages"))
+    events = live.parsed_events(_table_stream(spark, base_dir, "score_messages"), live.team_delay(60, 120),
+                                on="event_time")
     _drain(live.start_team_panes(events, f"{root}/panes", f"{root}/checkpoints", available_now=True))
     return spark.read.parquet(f"{root}/panes")
 

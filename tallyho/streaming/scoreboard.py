@@ -37,21 +37,31 @@ PANE_SCHEMA = ("team STRING, window_start TIMESTAMP, pane_index INT, timing STRI
 PANE_STATE = "total BIGINT, on_time_done BOOLEAN, due_at_ms BIGINT, pane_index INT, pending BOOLEAN"
 
 
-def parsed_events(messages: DataFrame, lateness: str = "120 minutes") -> DataFrame:
+def parsed_events(messages: DataFrame, delay: str = "10 minutes", on: str = "publish_time") -> DataFrame:
     """Valid score events of a message stream, each ``message_id`` once.
 
-    Defines the stream's one event-time watermark: the greatest event time
-    of earlier batches minus ``lateness``. Every downstream operator uses it,
-    and a redelivered copy's de-duplication state lives at least as long as
-    its window accepts rows, provided ``lateness`` is at least the window
-    length.
+    Defines the stream's one watermark, on column ``on`` with ``delay``; Spark
+    allows a single watermark per chain, and the de-duplication drops rows
+    behind it. Redelivered copies share their publish time and arrive within
+    minutes of each other, so:
+
+    * for user totals, which never drop late messages, watermark the publish
+      time (the default);
+    * for event-time windows, watermark ``event_time`` with a delay of at
+      least the lateness plus the window length, so that no row is removed
+      while its window still accepts rows (see :func:`team_delay`).
     """
     valid = with_parsed_payload(messages).where(F.col("reason").isNull())
     return (valid.select(*EVENT_COLUMNS, "publish_time")
-            .withWatermark("event_time", lateness)
+            .withWatermark(on, delay)
             .dropDuplicatesWithinWatermark(["message_id"]))
 
 
+def team_delay(window_minutes: int, lateness_minutes: int) -> str:
+    """Event-time watermark delay for the team streams: lateness plus one window."""
+    return f"{lateness_minutes + window_minutes} minutes"
+
+
 def rejected_events(messages: DataFrame) -> DataFrame:
     """Invalid messages with their reason, for the quarantine sink."""
     return (with_parsed_payload(messages).where(F.col("reason").isNotNull())
@@ -75,8 +85,11 @@ def _start(frame: DataFrame, target: str, checkpoint: str, mode: str, *, interva
 def team_window_totals(events: DataFrame, window: str = "60 minutes") -> DataFrame:
     """Cumulative ``team, window_start, total_score, messages`` updates per window.
 
-    ``events`` carries the watermark (see :func:`parsed_events`): a row is
-    dropped, and a window's state freed, once the watermark passes its end.
+    ``events`` carries the event-time watermark (see :func:`parsed_events`):
+    a row is dropped, and a window's state freed, once the watermark passes
+    its end. With the delay of :func:`team_delay` this accepts rows up to one
+    window longer than the lateness; the labelled stream
+    (:func:`team_panes`) applies the lateness exactly.
     """
     agg = (events
            .groupBy(F.window("event_time", window).alias("w"), "team")
@@ -101,7 +114,9 @@ def start_final_window_totals(events: DataFrame, target: str, checkpoint: str, *
                               interval: str | None = None, available_now: bool = False) -> StreamingQuery:
     """Emit each team window once, when the watermark closes it; late rows are dropped.
 
-    Pass events whose watermark has no lateness (``parsed_events(..., "0 seconds")``).
+    Pass events watermarked on ``event_time`` with no lateness (``team_delay(0, 0)``
+    would free de-duplication state at once; prefer a delay of one window,
+    which accepts rows up to one window late).
     """
     return _start(team_window_totals(events, window), target, checkpoint, "append",
                   interval=interval, available_now=available_now)
@@ -122,7 +137,8 @@ def start_rejects(messages: DataFrame, target: str, checkpoint: str, *, interval
 
 # --------------------------------------------------- labelled team results
 
-def pane_function(window_ms: int, lateness_ms: int, early_ms: int, late_ms: int, poll_ms: int = 60_000):
+def pane_function(window_ms: int, lateness_ms: int, early_ms: int, late_ms: int, poll_ms: int = 60_000,
+                  watermark_delay_ms: int | None = None):
     """State function for labelled team results of one (team, window).
 
     Each call: (1) once the watermark reaches the window end, emit ``ON_TIME``
@@ -133,17 +149,19 @@ def pane_function(window_ms: int, lateness_ms: int, early_ms: int, late_ms: int,
     ``LATE`` when that time has come. A short poll timeout lets the watermark
     checks run when a window receives no new rows.
     """
+    shift_ms = lateness_ms if watermark_delay_ms is None else watermark_delay_ms
+
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         team, window_start = key
         start_ms = int(pd.Timestamp(window_start).value // 1_000_000) if not isinstance(window_start, int) \
             else int(window_start)
         end_ms = start_ms + window_ms
         now = int(state.getCurrentProcessingTimeMs())
-        # The stream's watermark lags by the lateness; add it back to get the
+        # The stream's watermark lags by its delay; add it back to get the
         # greatest event time of earlier batches.
         spark_wm = int(state.getCurrentWatermarkMs())
         has_wm = spark_wm > 0
-        wm = spark_wm + lateness_ms
+        wm = spark_wm + shift_ms
         total, on_time_done, due_at, pane, pending = (
             state.get if state.exists else (0, False, None, 0, False))
         total, pane = int(total), int(pane)
@@ -193,14 +211,16 @@ def team_panes(events: DataFrame, window_minutes: int = 60, lateness_minutes: in
                early_minutes: float = 5, late_minutes: float = 10) -> DataFrame:
     """Labelled cumulative team results with processing-time emission delays.
 
-    ``events`` must carry a watermark whose delay is ``lateness_minutes``.
+    ``events`` must carry the event-time watermark of
+    ``team_delay(window_minutes, lateness_minutes)``.
     """
     window_ms = window_minutes * 60_000
     keyed = (events
              .withColumn("window_start", F.window("event_time", f"{window_minutes} minutes").start)
              # event_time stays: it carries the watermark the state function reads.
              .select("team", "window_start", "score", "event_time"))
-    fn = pane_function(window_ms, lateness_minutes * 60_000, int(early_minutes * 60_000), int(late_minutes * 60_000))
+    fn = pane_function(window_ms, lateness_minutes * 60_000, int(early_minutes * 60_000),
+                       int(late_minutes * 60_000), watermark_delay_ms=(lateness_minutes + window_minutes) * 60_000)
     return keyed.groupBy("team", "window_start").applyInPandasWithState(
         fn, PANE_SCHEMA, PANE_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
 
