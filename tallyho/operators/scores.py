@@ -43,16 +43,26 @@ def with_parsed_payload(messages: DataFrame) -> DataFrame:
     return staged.withColumn("reason", reason).drop("_pieces")
 
 
-def valid_events(messages: DataFrame) -> DataFrame:
-    """Valid messages, each ``message_id`` once, with the event columns and ``publish_time``.
+def valid_messages(messages: DataFrame) -> DataFrame:
+    """Valid messages with their parsed fields; redelivered copies are still present."""
+    parsed = with_parsed_payload(messages).where(F.col("reason").isNull())
+    return parsed.select(*EVENT_COLUMNS, "publish_time", "timestamp_ms")
+
+
+def once_per_message(valid: DataFrame, *columns: str) -> DataFrame:
+    """``message_id`` and ``columns`` of each distinct message.
 
-    Invalid rows are filtered before the de-duplication shuffle, which is
-    keyed on the high-cardinality ``message_id`` and so spreads evenly.
+    Copies of a message are identical rows, so a distinct over the message id
+    and any of its columns is a de-duplication by message id; it runs as a
+    hash aggregate, and the shuffle carries only the columns asked for.
     """
-    parsed = with_parsed_payload(messages).where(F.col("reason").isNull())
-    # Copies of a message are identical rows, so a distinct over the columns
-    # is a de-duplication by message_id; it runs as a hash aggregate.
-    return parsed.select(*EVENT_COLUMNS, "publish_time", "timestamp_ms").distinct()
+    wanted = ["message_id", *[c for c in columns if c != "message_id"]]
+    return valid.select(*wanted).distinct()
+
+
+def valid_events(messages: DataFrame) -> DataFrame:
+    """Valid messages, each ``message_id`` once, with the event columns and ``publish_time``."""
+    return once_per_message(valid_messages(messages), *EVENT_COLUMNS, "publish_time", "timestamp_ms")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

@@ -24,8 +24,18 @@ from tallyho.sources.tables import score_messages
 HOUR, MINUTE = windows.HOUR, windows.MINUTE
 
 
-def _events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scores.valid_events(score_messages(spark, base_dir))
+def _events(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Valid messages, each once, with ``columns`` (all event columns when none are named).
+
+    Naming the columns keeps the de-duplication shuffle narrow.
+    """
+    valid = scores.valid_messages(score_messages(spark, base_dir))
+    return scores.once_per_message(valid, *(columns or (*scores.EVENT_COLUMNS, "publish_time", "timestamp_ms")))
+
+
+def _valid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid messages with copies still present; the window jobs de-duplicate what they need."""
+    return scores.valid_messages(score_messages(spark, base_dir))
 
 
 # ------------------------------------------------------- parsing and audit
@@ -52,7 +62,7 @@ def redelivered_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def event_time_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid messages whose payload timestamp differs from the event-time attribute."""
-    return (_events(spark, base_dir)
+    return (_events(spark, base_dir, "user", "team", "timestamp_ms", "payload_ts")
             .where(F.col("payload_ts") != F.col("timestamp_ms"))
             .select("message_id", "user", "team", "timestamp_ms", "payload_ts"))
 
@@ -67,7 +77,8 @@ def event_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
               .when(F.col("_delay") < 60 * minute, "10m_60m")
               .when(F.col("_delay") < 180 * minute, "1h_3h")
               .otherwise("3h_plus"))
-    return (_events(spark, base_dir).withColumn("_delay", delay).withColumn("bucket", bucket)
+    return (_events(spark, base_dir, "team", "publish_time", "event_time")
+            .withColumn("_delay", delay).withColumn("bucket", bucket)
             .groupBy("team", "bucket")
             .agg(F.count(F.lit(1)).alias("messages"), F.max("_delay").alias("_max"))
             .select("team", "bucket", "messages",
@@ -78,32 +89,32 @@ def event_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def team_window_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final team totals per hour window, late messages accepted for two hours past the end."""
-    return windows.window_totals(_events(spark, base_dir), HOUR, 2 * HOUR)
+    return windows.window_totals(_valid(spark, base_dir), HOUR, 2 * HOUR)
 
 
 def team_window_totals_final_only(spark: SparkSession, base_dir: str) -> DataFrame:
     """Team totals per two-minute window emitted once at close; late messages discarded."""
-    return windows.window_totals(_events(spark, base_dir), 2 * MINUTE, 0)
+    return windows.window_totals(_valid(spark, base_dir), 2 * MINUTE, 0)
 
 
 def team_window_totals_short(spark: SparkSession, base_dir: str) -> DataFrame:
     """The short preset: two-minute windows, late messages accepted for ten hours."""
-    return windows.window_totals(_events(spark, base_dir), 2 * MINUTE, 600 * MINUTE)
+    return windows.window_totals(_valid(spark, base_dir), 2 * MINUTE, 600 * MINUTE)
 
 
 def team_score_panes_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """The EARLY / ON_TIME / LATE change log of the hourly scoreboard, replayed without delays."""
-    return windows.pane_log(_events(spark, base_dir), HOUR, 2 * HOUR)
+    return windows.pane_log(_valid(spark, base_dir), HOUR, 2 * HOUR)
 
 
 def late_score_drops(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages the hourly scoreboard discards as too late."""
-    return windows.late_drops(_events(spark, base_dir), HOUR, 2 * HOUR)
+    return windows.late_drops(_valid(spark, base_dir), HOUR, 2 * HOUR)
 
 
 def team_window_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streamed versus complete totals per team and hour window."""
-    return windows.reconciliation(_events(spark, base_dir), HOUR, 2 * HOUR)
+    return windows.reconciliation(_valid(spark, base_dir), HOUR, 2 * HOUR)
 
 
 def top_team_windows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,7 +135,8 @@ def team_score_report_jst(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def team_daily_totals_jst(spark: SparkSession, base_dir: str) -> DataFrame:
     """Team totals per Japan calendar day."""
-    return (_events(spark, base_dir).withColumn("day", jst_date(F.col("event_time")))
+    return (_events(spark, base_dir, "team", "user", "score", "event_time")
+            .withColumn("day", jst_date(F.col("event_time")))
             .groupBy("team", "day")
             .agg(F.sum("score").cast("bigint").alias("total_score"), F.count(F.lit(1)).alias("messages"),
                  F.count_distinct("user").alias("distinct_users")))
@@ -132,14 +144,16 @@ def team_daily_totals_jst(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def team_window_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct players and messages per team and hour window of event time."""
-    return (_events(spark, base_dir).withColumn("window_start", epoch_floor(F.col("event_time"), HOUR))
+    return (_events(spark, base_dir, "team", "user", "event_time")
+            .withColumn("window_start", epoch_floor(F.col("event_time"), HOUR))
             .groupBy("team", "window_start")
             .agg(F.count_distinct("user").alias("active_users"), F.count(F.lit(1)).alias("messages")))
 
 
 def approx_team_window_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct players per team and hour window (HyperLogLog++, about 1% error)."""
-    return (_events(spark, base_dir).withColumn("window_start", epoch_floor(F.col("event_time"), HOUR))
+    return (_events(spark, base_dir, "team", "user", "event_time")
+            .withColumn("window_start", epoch_floor(F.col("event_time"), HOUR))
             .groupBy("team", "window_start")
             .agg(F.approx_count_distinct("user", 0.01).cast("double").alias("approx_users"),
                  F.count(F.lit(1)).alias("messages")))
@@ -148,7 +162,7 @@ def approx_team_window_users(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_team_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile score per team, in bounded memory."""
     q = F.percentile_approx("score", [0.5, 0.9, 0.99], 10_000)
-    return (_events(spark, base_dir).groupBy("team")
+    return (_events(spark, base_dir, "team", "score").groupBy("team")
             .agg(F.count(F.lit(1)).alias("messages"), q.alias("_q"))
             .select("team", "messages", F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p90"), F.col("_q")[2].cast("int").alias("p99")))
@@ -156,14 +170,14 @@ def approx_team_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
 
 def user_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-time total and message count per user, with the emission time in Japan time."""
-    return (_events(spark, base_dir).groupBy("user")
+    return (_events(spark, base_dir, "user", "score").groupBy("user")
             .agg(F.sum("score").cast("bigint").alias("total_score"), F.count(F.lit(1)).alias("messages"))
             .withColumn("processing_time", format_jst(F.current_timestamp())))
 
 
 def user_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """The top 100 users by all-time total, ties included."""
-    totals = (_events(spark, base_dir).groupBy("user")
+    totals = (_events(spark, base_dir, "user", "score").groupBy("user")
               .agg(F.sum("score").cast("bigint").alias("total_score"), F.count(F.lit(1)).alias("messages")))
     return top_k_with_ties(totals, [], "total_score", 100).select("rank", "user", "total_score", "messages")
 
@@ -171,7 +185,7 @@ def user_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_team_switches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users who scored for more than one team, with the team of their first message."""
     first = F.min_by("team", F.struct("event_time", "message_id"))
-    return (_events(spark, base_dir).groupBy("user")
+    return (_events(spark, base_dir, "user", "team", "event_time").groupBy("user")
             .agg(F.count_distinct("team").alias("teams"), F.count(F.lit(1)).alias("messages"),
                  first.alias("first_team"))
             .where(F.col("teams") >= 2))
