@@ -22,31 +22,47 @@ DECODED = "_decoded"
 _PIECES = "_pieces"
 
 
+# A history of ASCII digits and single pipes, with no run of 19 or more
+# digits, decodes without checking piece by piece. Flat patterns only: a
+# repeated group would make the regex engine recurse once per piece.
+_ONLY_DIGITS_AND_PIPES = r"^[0-9][0-9|]*\z"
+_LONG_NUMBER = r"[0-9]{19}"
+
+
 def with_decoded(histories: DataFrame) -> DataFrame:
     """Add ``_decoded``: ``struct(actions ARRAY<BIGINT>, reason STRING)``, reason null when decodable.
 
-    Built in two projections: the pieces are parsed once into an array of
-    ``(empty, value)`` structs, and both the actions and the reason are read
+    Plain histories (digits and single pipes) take a fast path: one split and
+    one array cast, compiled code with no per-piece lambda. Other rows are
+    parsed piece by piece, in two projections: the pieces are parsed once
+    into ``(empty, value)`` structs, and the actions and the reason are read
     from that array (an expression referenced inside a lambda would otherwise
     be recomputed for every element).
     """
     history = F.col("action_history")
+    stripped = F.rtrim(history, F.lit("|"))
+    plain = (history.rlike(_ONLY_DIGITS_AND_PIPES) & ~stripped.contains("||")
+             & ~history.rlike(_LONG_NUMBER))
     pieces = split_dropping_trailing(ascii_digits(history), "|")
     parsed = F.transform(
         pieces, lambda p: F.struct((p == "").alias("empty"),
                                    strict_integer(p, "bigint", normalized=True).alias("value")))
-    staged = histories.withColumn(_PIECES, parsed)
+    staged = (histories.withColumn("_plain", F.coalesce(plain, F.lit(False)))
+              .withColumn(_PIECES, F.when(~F.col("_plain"), parsed)))
     piece_reasons = F.transform(
         F.col(_PIECES),
         lambda x: F.when(x["empty"], F.lit("empty_token")).when(x["value"].isNull(), F.lit("bad_token")),
     )
     reason = (
-        F.when(history.isNull(), F.lit("null"))
+        F.when(F.col("_plain"), F.lit(None).cast("string"))
+        .when(history.isNull(), F.lit("null"))
         .when(history == "", F.lit("empty"))
         .otherwise(F.get(F.array_compact(piece_reasons), 0))
     )
-    actions = F.transform(F.col(_PIECES), lambda x: x["value"])
-    return staged.withColumn(DECODED, F.struct(actions.alias("actions"), reason.alias("reason"))).drop(_PIECES)
+    actions = F.when(F.col("_plain"), F.split(stripped, r"\|", -1).cast("array<bigint>")).otherwise(
+        F.transform(F.col(_PIECES), lambda x: x["value"]))
+    decoded = F.struct(actions.alias("actions"), reason.alias("reason"))
+    return staged.withColumn(DECODED, decoded).drop(_PIECES, "_plain")
 
 
 def decode_histories(histories: DataFrame, on_error: str = "fail") -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyho.sources.tables import spread
+
 HISTORY_SCHEMA = "user_id STRING, action_history STRING"
 
 
@@ -39,5 +41,5 @@ def read_histories(spark: SparkSession, source: str, fmt: str = "parquet",
         raw = reader.options(**options).csv(source)
     else:
         raw = spark.read.format(fmt).options(**options).load(source)
-    return require_user_id(raw.select(F.col("user_id").cast("string"),
-                                      F.col("action_history").cast("string")))
+    typed = raw.select(F.col("user_id").cast("string"), F.col("action_history").cast("string"))
+    return require_user_id(spread(typed))

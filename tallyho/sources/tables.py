@@ -23,22 +23,40 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one raw table stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(base_dir, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A small file with one row group is read by a single task, which leaves
+    the per-row parsing of these jobs on one core. Large inputs are split into
+    many more partitions than cores and are returned unchanged, with no
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, *columns: str) -> DataFrame:
+    """Read ``columns`` of the raw table ``<base_dir>/<name>.parquet``, spread over the cores.
+
+    The projection comes first, so only those columns are scanned and, for a
+    small table, moved by the round-robin.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread(df.select(*columns) if columns else df)
 
 
 def score_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "score_messages").select(
-        "message_id", "publish_time", "timestamp_ms", "value")
+    return read_table(spark, base_dir, "score_messages", "message_id", "publish_time", "timestamp_ms", "value")
 
 
 def text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "text_lines").select("line_offset", "received_at", "value")
+    return read_table(spark, base_dir, "text_lines", "line_offset", "received_at", "value")
 
 
 def json_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "json_lines").select("line_offset", "received_at", "value")
+    return read_table(spark, base_dir, "json_lines", "line_offset", "received_at", "value")
 
 
 def segment_rules(spark: SparkSession, base_dir: str) -> DataFrame:
