@@ -62,7 +62,11 @@ def with_decoded(histories: DataFrame) -> DataFrame:
     actions = F.when(F.col("_plain"), F.split(stripped, r"\|", -1).cast("array<bigint>")).otherwise(
         F.transform(F.col(_PIECES), lambda x: x["value"]))
     decoded = F.struct(actions.alias("actions"), reason.alias("reason"))
-    return staged.withColumn(DECODED, decoded).drop(_PIECES, "_plain")
+    # Emitted through a one-element generator so that a filter on the reason
+    # stays above the decoding instead of being pushed below it and
+    # re-evaluating the whole decoding inside the filter.
+    out = staged.select(*histories.columns, F.explode_outer(F.array(decoded)).alias(DECODED))
+    return out
 
 
 def decode_histories(histories: DataFrame, on_error: str = "fail") -> DataFrame:

@@ -22,14 +22,8 @@ class InvalidRules(ValueError):
     """The rule table holds a rule segmentation cannot evaluate."""
 
 
-def rule_problems(rules: DataFrame) -> DataFrame:
-    """One row per rule row and defect: ``id, problem``.
-
-    Defects are ``unknown_symbol`` (null or not 1, 2, 3), ``null_field`` (a null
-    id, unit_id, action_id or frequency) and ``duplicate_id`` (a non-null id
-    carried by more than one row). The rule table is small and fixed in size,
-    so the duplicate count is a window over it.
-    """
+def _flag_problems(rules: DataFrame) -> DataFrame:
+    """Rules with a ``problems`` array (empty for a valid rule)."""
     per_id = Window.partitionBy("id")
     flagged = rules.withColumn("_copies", F.when(F.col("id").isNotNull(), F.count(F.lit(1)).over(per_id)))
     problems = F.array_compact(F.array(
@@ -38,25 +32,39 @@ def rule_problems(rules: DataFrame) -> DataFrame:
                | F.col("frequency").isNull(), F.lit("null_field")),
         F.when(F.col("_copies") > 1, F.lit("duplicate_id")),
     ))
-    return flagged.select("id", "unit_id", F.explode(problems).alias("problem"))
+    return flagged.withColumn("problems", problems).drop("_copies")
+
+
+def rule_problems(rules: DataFrame) -> DataFrame:
+    """One row per rule row and defect: ``id, unit_id, problem``.
+
+    Defects are ``unknown_symbol`` (null or not 1, 2, 3), ``null_field`` (a null
+    id, unit_id, action_id or frequency) and ``duplicate_id`` (a non-null id
+    carried by more than one row). The rule table is small and fixed in size,
+    so the duplicate count is a window over it.
+    """
+    return _flag_problems(rules).select("id", "unit_id", F.explode("problems").alias("problem"))
 
 
 def validate_rules(rules: DataFrame, unit: int | None = None) -> int:
     """Fail with :class:`InvalidRules` if any rule (of ``unit``, when given) is defective.
 
     Runs eagerly, before any history is read, so an invalid rule fails the job
-    even when no history would reach it. Returns the number of rules checked,
-    which callers use to decide whether the rule table may be broadcast.
+    even when no history would reach it. One aggregate returns both the
+    number of rules checked, which callers use to decide whether the rule
+    table may be broadcast, and the number of defective ones; examples are
+    fetched only when there are defects.
     """
-    problems = rule_problems(rules)
+    flagged = _flag_problems(rules)
     if unit is not None:
-        problems = problems.where(F.col("unit_id") == F.lit(unit))
-    found = problems.select("id", "problem").limit(20).collect()
-    if found:
-        listed = ", ".join(f"id={row['id']}: {row['problem']}" for row in found)
-        raise InvalidRules(f"segment rules are invalid: {listed}")
-    scope = rules if unit is None else rules.where(F.col("unit_id") == F.lit(unit))
-    return scope.count()
+        flagged = flagged.where(F.col("unit_id") == F.lit(unit))
+    totals = flagged.agg(F.count(F.lit(1)).alias("rules"),
+                         F.count_if(F.size("problems") > 0).alias("defective")).collect()[0]
+    if totals["defective"]:
+        found = flagged.where(F.size("problems") > 0).select("id", "problems").limit(20).collect()
+        listed = ", ".join(f"id={row['id']}: {'/'.join(row['problems'])}" for row in found)
+        raise InvalidRules(f"{totals['defective']} segment rules are invalid: {listed}")
+    return int(totals["rules"])
 
 
 def satisfies(count: Column, frequency: Column, symbol: Column) -> Column:

@@ -25,22 +25,29 @@ EVENT_COLUMNS = ("message_id", "user", "team", "score", "payload_ts", "event_tim
 
 
 def with_parsed_payload(messages: DataFrame) -> DataFrame:
-    """Add the parsed fields and ``reason`` (null for a valid message)."""
+    """Add the parsed fields and ``reason`` (null for a valid message).
+
+    The fields come out of a one-element ``inline_outer``: filters on them
+    (valid or rejected) then stay above the parse. Without it the optimizer
+    pushes such a filter below the projection and re-evaluates the whole
+    parse inside the filter, once more per referenced field.
+    """
     staged = messages.withColumn("_pieces", split_dropping_trailing(F.col("value"), ","))
     pieces = F.col("_pieces")
-    staged = staged.select(
-        "*",
+    fields = (
         trim_control(F.get(pieces, 0)).alias("user"),
         trim_control(F.get(pieces, 1)).alias("team"),
         strict_integer(F.get(pieces, 2), "int").alias("score"),
         strict_integer(F.get(pieces, 3), "bigint").alias("payload_ts"),
         millis_to_timestamp(F.col("timestamp_ms")).alias("event_time"),
+        F.size(pieces).alias("_n"),
     )
+    parsed = staged.select(*messages.columns, F.inline_outer(F.array(F.struct(*fields))))
     reason = (F.when(F.col("event_time").isNull(), F.lit("no_event_time"))
-              .when(F.size(pieces) < 4, F.lit("too_few_fields"))
+              .when(F.col("_n") < 4, F.lit("too_few_fields"))
               .when(F.col("score").isNull(), F.lit("bad_score"))
               .when(F.col("payload_ts").isNull(), F.lit("bad_timestamp")))
-    return staged.withColumn("reason", reason).drop("_pieces")
+    return parsed.withColumn("reason", reason).drop("_n")
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:
