@@ -164,7 +164,10 @@ def pane_function(window_ms: int, lateness_ms: int, early_ms: int, late_ms: int,
         wm = spark_wm + shift_ms
         total, on_time_done, due_at, pane, pending = (
             state.get if state.exists else (0, False, None, 0, False))
+        # State values come back through pandas: nulls may be NaN, numbers numpy scalars.
         total, pane = int(total), int(pane)
+        on_time_done, pending = bool(on_time_done), bool(pending)
+        due_at = None if due_at is None or pd.isna(due_at) else int(due_at)
         seen_before = state.exists
         out = []
 
