@@ -45,10 +45,10 @@ JSON_CORRUPT_LINES_SQL = f"""WITH {RECORDS}
 SELECT line_offset, received_at, value FROM lines WHERE kind = 'corrupt'"""
 
 STREAM_JSON_SUMMARY_SQL = f"""WITH {RECORDS}
-SELECT batch_start, a_id, b_id, sum(count) AS sum_count FROM records GROUP BY batch_start, a_id, b_id"""
+SELECT batch_start, a_id, b_id, CAST(sum(count) AS BIGINT) AS sum_count FROM records GROUP BY batch_start, a_id, b_id"""
 
 STREAM_JSON_SUMMARY_SQL_SQL = f"""WITH {RECORDS}
-SELECT batch_start, a_id, b_id, sum(count) AS "SUM" FROM records GROUP BY batch_start, a_id, b_id"""
+SELECT batch_start, a_id, b_id, CAST(sum(count) AS BIGINT) AS "SUM" FROM records GROUP BY batch_start, a_id, b_id"""
 
 JSON_SUMMARY_TOTAL_SQL = f"""WITH {RECORDS}
-SELECT a_id, b_id, sum(count) AS sum_count, count(*) AS records FROM records GROUP BY a_id, b_id"""
+SELECT a_id, b_id, CAST(sum(count) AS BIGINT) AS sum_count, count(*) AS records FROM records GROUP BY a_id, b_id"""

@@ -71,7 +71,7 @@ tagged AS (
 
 def _totals(window_minutes: int, lateness_minutes: int) -> str:
     return f"""WITH {_replay(window_minutes, lateness_minutes)}
-SELECT team, window_start, sum(score) AS total_score, count(*) AS messages
+SELECT team, window_start, CAST(sum(score) AS BIGINT) AS total_score, count(*) AS messages
 FROM replayed WHERE NOT dropped GROUP BY team, window_start"""
 
 
@@ -112,14 +112,14 @@ SELECT message_id, "user", team, score, event_time, window_start, wm AS watermar
 FROM replayed WHERE dropped"""
 
 TEAM_WINDOW_RECONCILIATION_SQL = f"""WITH {_replay(60, 120)}
-SELECT team, window_start, sum(score) AS all_total,
-       coalesce(sum(score) FILTER (WHERE NOT dropped), 0) AS counted_total,
+SELECT team, window_start, CAST(sum(score) AS BIGINT) AS all_total,
+       CAST(coalesce(sum(score) FILTER (WHERE NOT dropped), 0) AS BIGINT) AS counted_total,
        count(*) FILTER (WHERE dropped) AS dropped_messages
 FROM replayed GROUP BY team, window_start"""
 
 TEAM_SCORE_PANES_BACKFILL_SQL = f"""WITH {_replay(60, 120)},
 updates AS (
-  SELECT team, window_start, window_end, batch_minute, sum(score) AS delta,
+  SELECT team, window_start, window_end, batch_minute, CAST(sum(score) AS BIGINT) AS delta,
          CASE WHEN any_value(wm) IS NULL OR any_value(wm) < window_end THEN 'EARLY' ELSE 'LATE' END AS timing
   FROM replayed WHERE NOT dropped GROUP BY team, window_start, window_end, batch_minute
 ), windows AS (
@@ -134,7 +134,7 @@ updates AS (
 )
 SELECT team, window_start,
        CAST(row_number() OVER w - 1 AS INTEGER) AS pane_index, timing,
-       sum(delta) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total_score,
+       CAST(sum(delta) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_score,
        batch_minute
 FROM rows WINDOW w AS (PARTITION BY team, window_start ORDER BY batch_minute, kind)"""
 
@@ -144,7 +144,7 @@ SELECT window_start, CAST(rank() OVER (PARTITION BY window_start ORDER BY total_
 FROM t QUALIFY rank <= 3"""
 
 TEAM_DAILY_TOTALS_JST_SQL = f"""WITH {PARSED}
-SELECT team, CAST(event_time + INTERVAL 9 HOUR AS DATE) AS day, sum(score) AS total_score,
+SELECT team, CAST(event_time + INTERVAL 9 HOUR AS DATE) AS day, CAST(sum(score) AS BIGINT) AS total_score,
        count(*) AS messages, count(DISTINCT "user") AS distinct_users
 FROM events GROUP BY 1, 2"""
 
@@ -154,7 +154,7 @@ SELECT team, make_timestamp((epoch_us(event_time) // 3600000000) * 3600000000) A
 FROM events GROUP BY 1, 2"""
 
 USER_LEADERBOARD_SQL = f"""WITH {PARSED},
-t AS (SELECT "user", sum(score) AS total_score, count(*) AS messages FROM events GROUP BY "user")
+t AS (SELECT "user", CAST(sum(score) AS BIGINT) AS total_score, count(*) AS messages FROM events GROUP BY "user")
 SELECT CAST(rank() OVER (ORDER BY total_score DESC) AS INTEGER) AS rank, "user", total_score, messages
 FROM t QUALIFY rank <= 100"""
 

@@ -125,7 +125,7 @@ ranked AS (
          count(*) OVER (PARTITION BY action_id) AS k
   FROM counts
 )
-SELECT action_id, count(*) AS rows_with_action, sum(action_count) AS total_occurrences,
+SELECT action_id, count(*) AS rows_with_action, CAST(sum(action_count) AS BIGINT) AS total_occurrences,
        CAST(max(action_count) AS INTEGER) AS max_count,
        CAST(max(CASE WHEN pos = CAST(ceil(k / 2.0) AS BIGINT) THEN action_count END) AS INTEGER) AS median_count
 FROM ranked GROUP BY action_id"""
