@@ -5,13 +5,14 @@ from tallyho.streaming.per_batch import (
     batch_word_counts, run_per_batch,
 )
 from tallyho.streaming.scoreboard import (
-    parsed_events, rejected_events, start_final_window_totals, start_rejects, start_team_panes,
-    start_team_totals, start_user_totals, team_panes, team_window_totals, user_totals,
+    distinct_messages, parsed_events, rejected_events, start_distinct_messages, start_final_window_totals,
+    start_rejects, start_team_panes, start_team_totals, start_user_totals, team_delay, team_panes,
+    team_window_totals, user_totals,
 )
 
 __all__ = [
     "batch_json_summary", "batch_json_summary_inferred", "batch_json_summary_sql", "batch_top_words",
-    "batch_word_counts", "parsed_events", "rejected_events", "run_per_batch", "start_final_window_totals",
-    "start_rejects", "start_team_panes", "start_team_totals", "start_user_totals", "team_panes",
-    "team_window_totals", "user_totals",
+    "batch_word_counts", "distinct_messages", "parsed_events", "rejected_events", "run_per_batch",
+    "start_distinct_messages", "start_final_window_totals", "start_rejects", "start_team_panes",
+    "start_team_totals", "start_user_totals", "team_delay", "team_panes", "team_window_totals", "user_totals",
 ]

@@ -62,6 +62,24 @@ def team_delay(window_minutes: int, lateness_minutes: int) -> str:
     return f"{lateness_minutes + window_minutes} minutes"
 
 
+def distinct_messages(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Every message once, valid or not: redelivered copies removed by ``message_id``.
+
+    Copies share their publish time and arrive within minutes, so the
+    de-duplication state is kept for ``delay`` of publish time and then freed.
+    """
+    return (messages.select("message_id", "publish_time", "timestamp_ms", "value")
+            .withWatermark("publish_time", delay)
+            .dropDuplicatesWithinWatermark(["message_id"]))
+
+
+def start_distinct_messages(messages: DataFrame, target: str, checkpoint: str, *, delay: str = "10 minutes",
+                            interval: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Append each new message once to ``target``; a restart resumes without re-emitting."""
+    return _start(distinct_messages(messages, delay), target, checkpoint, "append", interval=interval,
+                  available_now=available_now, stamp=False)
+
+
 def rejected_events(messages: DataFrame) -> DataFrame:
     """Invalid messages with their reason, for the quarantine sink."""
     return (with_parsed_payload(messages).where(F.col("reason").isNotNull())

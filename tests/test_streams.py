@@ -179,3 +179,19 @@ def test_pane_function_delays_and_labels():
     assert call([], now=13_500, wm_raw=80 * minute, timed_out=True) == [("LATE", 8)]
     assert call([100], now=14_000, wm_raw=200 * minute) == []  # expired: dropped, state freed
     assert not state.exists
+
+
+def test_message_dedup_stream_resumes_without_repeats(spark, scratch):
+    root = tempfile.mkdtemp(dir=scratch)
+    batches = message_batches()
+    write_batches(f"{root}/in", batches[:4], MESSAGE_SCHEMA)
+    schema = "message_id STRING, publish_time TIMESTAMP, timestamp_ms BIGINT, value STRING"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
+    live.start_distinct_messages(stream, f"{root}/out", f"{root}/ck", available_now=True).awaitTermination(120)
+    write_batches(f"{root}/more", batches[4:], MESSAGE_SCHEMA)
+    for i, name in enumerate(sorted(os.listdir(f"{root}/more"))):
+        os.replace(f"{root}/more/{name}", f"{root}/in/part-{i + 4:04d}.parquet")
+    live.start_distinct_messages(stream, f"{root}/out", f"{root}/ck", available_now=True).awaitTermination(120)
+    ids = [r.message_id for r in spark.read.parquet(f"{root}/out").collect()]
+    expected = {row["message_id"] for batch in batches for row in batch}
+    assert sorted(ids) == sorted(expected)
