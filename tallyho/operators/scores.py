@@ -42,7 +42,9 @@ def with_parsed_payload(messages: DataFrame) -> DataFrame:
         millis_to_timestamp(F.col("timestamp_ms")).alias("event_time"),
         F.size(pieces).alias("_n"),
     )
-    parsed = staged.select(*messages.columns, F.inline_outer(F.array(F.struct(*fields))))
+    produced = {"user", "team", "score", "payload_ts", "event_time", "_n", "reason"}
+    kept = [c for c in messages.columns if c not in produced]  # parsed fields replace any present
+    parsed = staged.select(*kept, F.inline_outer(F.array(F.struct(*fields))))
     reason = (F.when(F.col("event_time").isNull(), F.lit("no_event_time"))
               .when(F.col("_n") < 4, F.lit("too_few_fields"))
               .when(F.col("score").isNull(), F.lit("bad_score"))

@@ -195,3 +195,16 @@ def test_message_dedup_stream_resumes_without_repeats(spark, scratch):
     ids = [r.message_id for r in spark.read.parquet(f"{root}/out").collect()]
     expected = {row["message_id"] for batch in batches for row in batch}
     assert sorted(ids) == sorted(expected)
+
+
+def test_event_stream_reader_feeds_the_parser(spark, scratch):
+    from tallyho.sources.streams import read_event_stream
+    root = tempfile.mkdtemp(dir=scratch)
+    write_batches(f"{root}/in", message_batches()[:2], MESSAGE_SCHEMA)
+    events = live.parsed_events(read_event_stream(spark, f"{root}/in"))
+    q = live.start_user_totals(events, f"{root}/out", f"{root}/ck", every=None, available_now=True)
+    q.awaitTermination(120)
+    last = {}
+    for r in sorted(spark.read.parquet(f"{root}/out").collect(), key=lambda r: r.batch_id):
+        last[r.user] = r.total_score
+    assert last == {"u1": 12, "u2": 3}
