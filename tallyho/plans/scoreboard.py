@@ -50,6 +50,14 @@ def score_message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return scores.rejected_messages(score_messages(spark, base_dir))
 
 
+def score_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected messages per reason and UTC day of publish time, to watch ingest quality."""
+    rejects = scores.rejected_messages(score_messages(spark, base_dir))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("publish_time") / F.lit(86_400 * MICROS_PER_SECOND)).cast("int"))
+    return (rejects.withColumn("day", day).groupBy("day", "reason")
+            .agg(F.count(F.lit(1)).alias("messages")))
+
+
 def dedup_score_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every message exactly once, valid or not."""
     return scores.distinct_messages(score_messages(spark, base_dir))

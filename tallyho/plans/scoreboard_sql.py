@@ -162,3 +162,7 @@ USER_TEAM_SWITCHES_SQL = f"""WITH {PARSED}
 SELECT "user", count(DISTINCT team) AS teams, count(*) AS messages,
        arg_min(team, (event_time, message_id)) AS first_team
 FROM events GROUP BY "user" HAVING count(DISTINCT team) >= 2"""
+
+SCORE_REJECT_SUMMARY_SQL = f"""WITH {PARSED},
+rejects AS (SELECT * FROM checked WHERE reason IS NOT NULL QUALIFY row_number() OVER (PARTITION BY message_id) = 1)
+SELECT CAST(publish_time AS DATE) AS day, reason, count(*) AS messages FROM rejects GROUP BY 1, 2"""

@@ -157,6 +157,20 @@ def approx_segment_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     return seg.segment_reach(members)
 
 
+def segment_unit_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per business unit: rules, rules with members, membership rows and distinct users reached."""
+    members, rules = _members(spark, base_dir)
+    sizes = seg.segment_sizes(members, rules)
+    per_unit_rules = sizes.groupBy("unit_id").agg(
+        F.count(F.lit(1)).alias("rules"),
+        F.count(F.when(F.col("member_rows") > 0, F.lit(1))).alias("rules_with_members"),
+        F.sum("member_rows").cast("bigint").alias("member_rows"))
+    reached = members.groupBy("unit_id").agg(F.count_distinct("user_id").alias("distinct_users"))
+    return (per_unit_rules.join(reached, "unit_id", "left")
+            .select("unit_id", "rules", "rules_with_members", "member_rows",
+                    F.coalesce("distinct_users", F.lit(0)).cast("bigint").alias("distinct_users")))
+
+
 def segment_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shared users for each pair of segments of one unit."""
     members, _ = _members(spark, base_dir)
@@ -267,7 +281,7 @@ __all__ = [
     "history_action_counts", "history_decode_rejects", "load_rules", "load_segment_rules",
     "load_user_histories", "run_memberships_distinct", "run_segment_users", "run_segment_users_drop_bad",
     "run_segment_users_for_unit", "segment_match_details", "segment_memberships_distinct",
-    "segment_overlap", "segment_sizes", "segment_users", "segment_users_drop_bad",
+    "segment_overlap", "segment_sizes", "segment_unit_coverage", "segment_users", "segment_users_drop_bad",
     "segment_users_for_unit", "segment_users_merged_histories", "unmatched_segments", "user_action_clusters",
     "users_without_segment", "validate_segment_rules",
 ]

@@ -129,3 +129,12 @@ SELECT action_id, count(*) AS rows_with_action, CAST(sum(action_count) AS BIGINT
        CAST(max(action_count) AS INTEGER) AS max_count,
        CAST(max(CASE WHEN pos = CAST(ceil(k / 2.0) AS BIGINT) THEN action_count END) AS INTEGER) AS median_count
 FROM ranked GROUP BY action_id"""
+
+SEGMENT_UNIT_COVERAGE_SQL = f"""WITH {DECODED_HISTORIES},
+sizes AS (
+  SELECT r.unit_id, r.id, count(m.user_id) AS member_rows
+  FROM segment_rules r LEFT JOIN matches m ON m.segment_id = r.id GROUP BY r.unit_id, r.id
+), reached AS (SELECT unit_id, count(DISTINCT user_id) AS distinct_users FROM matches GROUP BY unit_id)
+SELECT s.unit_id, count(*) AS rules, count(*) FILTER (WHERE member_rows > 0) AS rules_with_members,
+       CAST(sum(member_rows) AS BIGINT) AS member_rows, coalesce(any_value(r.distinct_users), 0) AS distinct_users
+FROM sizes s LEFT JOIN reached r ON r.unit_id = s.unit_id GROUP BY s.unit_id"""

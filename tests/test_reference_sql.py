@@ -29,11 +29,13 @@ CASES = {
                                      segments_sql.SEGMENT_MEMBERSHIPS_DISTINCT_SQL),
     "segment_sizes": (segments.segment_sizes, segments_sql.SEGMENT_SIZES_SQL),
     "segment_overlap": (segments.segment_overlap, segments_sql.SEGMENT_OVERLAP_SQL),
+    "segment_unit_coverage": (segments.segment_unit_coverage, segments_sql.SEGMENT_UNIT_COVERAGE_SQL),
     "unmatched_segments": (segments.unmatched_segments, segments_sql.UNMATCHED_SEGMENTS_SQL),
     "users_without_segment": (segments.users_without_segment, segments_sql.USERS_WITHOUT_SEGMENT_SQL),
     "action_usage_profile": (segments.action_usage_profile, segments_sql.ACTION_USAGE_PROFILE_SQL),
     "parse_score_messages": (scoreboard.parse_score_messages, scoreboard_sql.PARSE_SCORE_MESSAGES_SQL),
     "score_message_rejects": (scoreboard.score_message_rejects, scoreboard_sql.SCORE_MESSAGE_REJECTS_SQL),
+    "score_reject_summary": (scoreboard.score_reject_summary, scoreboard_sql.SCORE_REJECT_SUMMARY_SQL),
     "dedup_score_messages": (scoreboard.dedup_score_messages, scoreboard_sql.DEDUP_SCORE_MESSAGES_SQL),
     "redelivered_messages": (scoreboard.redelivered_messages, scoreboard_sql.REDELIVERED_MESSAGES_SQL),
     "event_time_mismatch": (scoreboard.event_time_mismatch, scoreboard_sql.EVENT_TIME_MISMATCH_SQL),
