@@ -12,6 +12,9 @@ delays, the emission clock, console previews, per-batch inferred schemas).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +30,24 @@ def _table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
             .option("maxFilesPerTrigger", 1).parquet(base_dir))
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Run a replay with one state partition per core of the cluster.
+
+    A stateful query fixes its number of state partitions, from
+    ``spark.sql.shuffle.partitions``, when its checkpoint is created; each
+    partition is a state-store task in every batch. The session's setting is
+    restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _drain(*running: StreamingQuery) -> None:
     for query in running:
         query.processAllAvailable()
@@ -44,9 +65,10 @@ def scoreboard(spark: SparkSession, base_dir: str) -> DataFrame:
     messages = _table_stream(spark, base_dir, "score_messages")
     team_events = live.parsed_events(messages, live.team_delay(60, 120), on="event_time")
     user_events = live.parsed_events(messages)
-    team_q = live.start_team_totals(team_events, f"{root}/team", f"{root}/checkpoints/team", available_now=True)
-    user_q = live.start_user_totals(user_events, f"{root}/user", f"{root}/checkpoints/user", available_now=True)
-    _drain(team_q, user_q)
+    with _state_partitions(spark):
+        team_q = live.start_team_totals(team_events, f"{root}/team", f"{root}/checkpoints/team", available_now=True)
+        user_q = live.start_user_totals(user_events, f"{root}/user", f"{root}/checkpoints/user", available_now=True)
+        _drain(team_q, user_q)
     team = spark.read.parquet(f"{root}/team").select(
         F.lit("team").alias("output"), F.col("team").alias("key"), "window_start", "total_score", "messages",
         "processing_time", "batch_id")
@@ -61,7 +83,8 @@ def team_score_panes_live(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "team-panes")
     events = live.parsed_events(_table_stream(spark, base_dir, "score_messages"), live.team_delay(60, 120),
                                 on="event_time")
-    _drain(live.start_team_panes(events, f"{root}/panes", f"{root}/checkpoints", available_now=True))
+    with _state_partitions(spark):
+        _drain(live.start_team_panes(events, f"{root}/panes", f"{root}/checkpoints", available_now=True))
     return spark.read.parquet(f"{root}/panes")
 
 
@@ -69,7 +92,8 @@ def user_score_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The user score change log: running totals appended once per emission period."""
     root = scratch_path(spark, "user-updates")
     events = live.parsed_events(_table_stream(spark, base_dir, "score_messages"))
-    _drain(live.start_user_totals(events, f"{root}/user", f"{root}/checkpoints", available_now=True))
+    with _state_partitions(spark):
+        _drain(live.start_user_totals(events, f"{root}/user", f"{root}/checkpoints", available_now=True))
     return spark.read.parquet(f"{root}/user")
 
 
