@@ -152,3 +152,15 @@ def test_matching_plan_is_a_broadcast_join_without_python(spark, data_root):
     assert "BroadcastHashJoin" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_distinct_membership_table_is_created_then_replaced(spark, scratch):
+    out = f"{scratch}/members-distinct"
+    rules = spark.createDataFrame([(1, 1, 7, 1, 1)], RULES)
+    first = spark.createDataFrame([("a", "7"), ("a", "7|7"), ("b", "7")], HISTORIES)
+    segments.run_memberships_distinct(spark, rules, first, out)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == [(1, "a", 1, 2), (1, "b", 1, 1)]
+    second = spark.createDataFrame([("c", "7")], HISTORIES)
+    segments.run_memberships_distinct(spark, rules, second, out)
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [(1, "c", 1, 1)]
