@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.operators import records
+from tallyho.sources.sinks import overwrite_table
 from tallyho.sources.tables import json_lines
 
 
@@ -40,3 +41,8 @@ def stream_json_summary_sql(spark: SparkSession, base_dir: str) -> DataFrame:
 def json_summary_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sum of count and record count by a_id and b_id over the whole stream."""
     return records.total_summary(json_lines(spark, base_dir))
+
+
+def run_json_quarantine(spark: SparkSession, base_dir: str, target: str, fmt: str = "parquet") -> None:
+    """Write the lines holding no usable object to the quarantine table."""
+    overwrite_table(json_corrupt_lines(spark, base_dir), target, fmt)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyho.functions.times import MICROS_PER_SECOND, epoch_floor, format_jst, jst_date
 from tallyho.operators import scores, windows
 from tallyho.operators.ranking import top_k_with_ties
+from tallyho.sources.sinks import overwrite_table
 from tallyho.sources.tables import score_messages
 
 HOUR, MINUTE = windows.HOUR, windows.MINUTE
@@ -197,3 +198,12 @@ def user_team_switches(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count_distinct("team").alias("teams"), F.count(F.lit(1)).alias("messages"),
                  first.alias("first_team"))
             .where(F.col("teams") >= 2))
+
+
+# ------------------------------------------------------- production jobs
+
+def run_score_quarantine(spark: SparkSession, base_dir: str, rejects_target: str, drops_target: str,
+                         fmt: str = "parquet") -> None:
+    """Write invalid messages (with reason) and late-dropped messages to their side tables."""
+    overwrite_table(score_message_rejects(spark, base_dir), rejects_target, fmt)
+    overwrite_table(late_score_drops(spark, base_dir), drops_target, fmt)

@@ -52,3 +52,12 @@ def test_merged_histories_never_repeat_a_membership(spark, data_root):
     base = f"{data_root}/odd"
     merged = segments.segment_users_merged_histories(spark, base)
     assert merged.count() == merged.select("user_id", "segment_id").distinct().count()
+
+
+def test_quarantine_jobs_write_their_tables(spark, data_root, scratch):
+    base = f"{data_root}/odd"
+    scoreboard.run_score_quarantine(spark, base, f"{scratch}/rejects", f"{scratch}/drops")
+    jsonstream.run_json_quarantine(spark, base, f"{scratch}/corrupt")
+    assert spark.read.parquet(f"{scratch}/rejects").count() == scoreboard.score_message_rejects(spark, base).count()
+    assert spark.read.parquet(f"{scratch}/drops").count() == scoreboard.late_score_drops(spark, base).count()
+    assert spark.read.parquet(f"{scratch}/corrupt").count() == jsonstream.json_corrupt_lines(spark, base).count()
