@@ -228,7 +228,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
                       .join(compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                       .select("a", "b", "text_a", "text_b").mapInPandas(_confirm(least_percent), "a long, b long"), "links")
 
-    links = confirmed(_candidates(members.withColumn("component", F.lit(0).cast("long")), best_only=True))
+    # One key per chunk is enough here: this step only saves comparisons, and the next one uses all keys.
+    first_keys = members.where(F.shiftright("key", 16 * (CHUNK_VALUES - 1)) % CHUNK_VALUES == 0)
+    links = confirmed(_candidates(first_keys.withColumn("component", F.lit(0).cast("long")), best_only=True))
     groups = connected_components(links)
     apart = (members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
     mixed = apart.groupBy("key").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"))
