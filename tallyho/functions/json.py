@@ -1,12 +1,15 @@
 """JSON line decoding into summary records, on Spark's VARIANT type.
 
-A line is parsed once with ``try_parse_json`` (strict JSON: no unquoted keys,
-no trailing garbage). Then:
+A line is parsed once with ``try_parse_json``, which stops after the first
+value and ignores what follows. So the line is parsed as the first element of an
+array whose second is the line's own hash: text after the value, a second value or a
+stray bracket then breaks the array or changes its length. Then:
 
 * a blank line (only JSON whitespace) gives no record;
 * one JSON object gives one record;
 * an array whose elements are all objects gives one record per element;
-* anything else is corrupt and gives one record whose fields are all null.
+* anything else is corrupt and gives one record whose fields are all null. That
+  includes an object that repeats a key, since it doesn't say which value holds.
 
 A field takes its value only when it is a JSON integer (no fraction, no
 exponent) that fits in 64 bits; a quoted number, ``3.0``, ``1e3``, a nested
@@ -43,7 +46,11 @@ def with_json_records(df: DataFrame, value_col: str = "value", out_col: str = "r
     read; each step is a JVM expression.
     """
     value = F.col(value_col)
-    staged = df.withColumn("_parsed", F.try_parse_json(value))
+    mark = F.md5(value)
+    staged = df.withColumn("_whole", F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), mark, F.lit('"]'))), "$", "array<variant>"))
+    alone = (F.size("_whole") == 2) & (F.try_variant_get(F.get("_whole", F.lit(1)), "$", "string") == mark)
+    staged = staged.withColumn("_parsed", F.when(alone, F.get("_whole", F.lit(0))))
     staged = staged.withColumn("_elements", F.try_variant_get(F.col("_parsed"), "$", "array<variant>"))
     staged = staged.withColumn(
         "_kind",
@@ -67,4 +74,4 @@ def with_json_records(df: DataFrame, value_col: str = "value", out_col: str = "r
         .when(kind == "array", F.transform(F.col("_elements"), lambda e, i: record(e, i, False)))
         .otherwise(F.array(record(None, F.lit(0), True)))
     )
-    return staged.withColumn(out_col, records).drop("_parsed", "_elements", "_kind")
+    return staged.withColumn(out_col, records).drop("_whole", "_parsed", "_elements", "_kind")

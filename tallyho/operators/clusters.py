@@ -16,13 +16,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_VOCABULARY = 1 << 16
-
 
 def action_mix(decoded: DataFrame) -> DataFrame:
     """``user_id, mix``: each user's share of every action over all their rows."""
     tokens = decoded.select("user_id", F.transform("actions", lambda a: a.cast("string")).alias("tokens"))
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=MAX_VOCABULARY).fit(tokens)
+    actions = tokens.select(F.explode("tokens")).distinct().count()
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=max(actions, 1)).fit(tokens)
     per_user = (vectorizer.transform(tokens).groupBy("user_id")
                 .agg(Summarizer.sum(F.col("counts")).alias("counts")))
     return Normalizer(p=1.0, inputCol="counts", outputCol="mix").transform(per_user).select("user_id", "mix")

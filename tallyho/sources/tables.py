@@ -23,17 +23,21 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Session setting that lets small tables be dealt over the cores; off unless the caller sets it.
+SPREAD_SCANS = "spark.tallyho.spreadScans"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+    """Deal a scan's rows over the cluster's cores, if the session asks for it.
 
-    A small file with one row group is read by a single task, which leaves
-    the per-row parsing of these jobs on one core. Large inputs are split into
-    many more partitions than cores and are returned unchanged, with no
-    shuffle.
+    A small file with one row group is read by a single task, which leaves the
+    parsing on one core. Sessions that work on such files can set
+    ``spark.tallyho.spreadScans`` to true. Large tables are split well by the scan
+    itself, and this would shuffle them for nothing.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    spark = df.sparkSession
+    if spark.conf.get(SPREAD_SCANS, "false") == "true":
+        return df.repartition(spark.sparkContext.defaultParallelism)
     return df
 
 
