@@ -20,14 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyho.session import scratch_path
-from tallyho.sources.tables import SCHEMAS
+from tallyho.sources.tables import SCHEMAS, table_path
 from tallyho.streaming import per_batch
 from tallyho.streaming import scoreboard as live
 
 
 def _table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return (spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(base_dir))
+    """The stored table as a stream, a file at a time; it may be one file or a folder of files."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(base_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
 @contextmanager

@@ -20,7 +20,8 @@ from tallyho.functions.times import MICROS_PER_SECOND, epoch_floor, format_jst,
 from tallyho.operators import scores, windows
 from tallyho.operators.ranking import top_k_with_ties
 from tallyho.sources.sinks import overwrite_table
-from tallyho.sources.tables import score_messages
+from tallyho.sources.streams import broker_messages
+from tallyho.sources.tables import score_messages, table_path
 
 HOUR, MINUTE = windows.HOUR, windows.MINUTE
 
@@ -46,6 +47,22 @@ def parse_score_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return _events(spark, base_dir).select(*scores.EVENT_COLUMNS)
 
 
+def ingest_score_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed score events from records as the broker delivers them, each record once."""
+    records = broker_messages(spark.read.parquet(table_path(base_dir, "topic_records")))
+    valid = scores.with_parsed_payload(records).where(F.col("reason").isNull())
+    return valid.select("partition", "offset", "user", "team", "score", "payload_ts", "event_time").distinct()
+
+
+def user_play_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each player's play sessions; half an hour without a message ends one."""
+    events = _events(spark, base_dir, "user", "score", "event_time")
+    return (events.groupBy("user", F.session_window("event_time", "30 minutes").alias("_session"))
+            .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+                 F.count(F.lit(1)).alias("messages"), F.sum("score").cast("bigint").alias("total_score"))
+            .drop("_session"))
+
+
 def score_message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invalid messages with the first failing reason, for quarantine and replay."""
     return scores.rejected_messages(score_messages(spark, base_dir))

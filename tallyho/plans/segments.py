@@ -21,7 +21,7 @@ from tallyho.operators import segmentation as seg
 from tallyho.operators.rules import InvalidRules, rule_problems, validate_rules
 from tallyho.sources.histories import read_histories
 from tallyho.sources.rules import read_rules, typed_rules
-from tallyho.sources.sinks import overwrite_table, replace_partitions
+from tallyho.sources.sinks import overwrite_table, replace_partition
 from tallyho.sources.tables import table_path
 
 
@@ -112,6 +112,22 @@ def segment_users_for_unit(spark: SparkSession, base_dir: str, unit: int = 1) ->
     return seg.memberships(segmentation_matches(_decodable(spark, base_dir), rules, count))
 
 
+def segment_membership_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Memberships that a later, checked export adds (``joined``) or no longer gives (``left``).
+
+    Invalid rules, or an undecodable history in the later export, fail the job.
+    """
+    rules, count = _validated_rules(spark, base_dir)
+    later = read_histories(spark, table_path(base_dir, "checked_histories"), "parquet")
+    after = seg.memberships(segmentation_matches(hist.decode_histories(later, on_error="fail"), rules, count))
+    before = seg.memberships(segmentation_matches(_decodable(spark, base_dir), rules, count))
+    found = before.withColumn("_later", F.lit(False)).unionByName(after.withColumn("_later", F.lit(True)))
+    return (found.groupBy("unit_id", "user_id", "segment_id")
+            .agg(F.min("_later").alias("_new"), F.max("_later").alias("_held"))
+            .where(F.col("_new") == F.col("_held"))
+            .select("unit_id", "user_id", "segment_id", F.when(F.col("_new"), "joined").otherwise("left").alias("change")))
+
+
 def segment_match_details(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per decodable history row, each satisfied rule with the action and count that met it."""
     rules, count = _validated_rules(spark, base_dir)
@@ -264,7 +280,7 @@ def run_segment_users_for_unit(spark: SparkSession, rules: DataFrame, histories:
     unit_rules = rules.where(F.col("unit_id") == F.lit(unit))
     decoded = hist.decode_histories(histories, on_error="drop")
     members = seg.memberships(segmentation_matches(decoded, unit_rules, count))
-    replace_partitions(members, output, ["unit_id"], fmt)
+    replace_partition(members, output, "unit_id", unit, fmt)
 
 
 def run_memberships_distinct(spark: SparkSession, rules: DataFrame, histories: DataFrame,
@@ -280,7 +296,7 @@ __all__ = [
     "InvalidRules", "action_usage_profile", "approx_segment_reach", "decode_histories",
     "history_action_counts", "history_decode_rejects", "load_rules", "load_segment_rules",
     "load_user_histories", "run_memberships_distinct", "run_segment_users", "run_segment_users_drop_bad",
-    "run_segment_users_for_unit", "segment_match_details", "segment_memberships_distinct",
+    "run_segment_users_for_unit", "segment_match_details", "segment_membership_changes", "segment_memberships_distinct",
     "segment_overlap", "segment_sizes", "segment_unit_coverage", "segment_users", "segment_users_drop_bad",
     "segment_users_for_unit", "segment_users_merged_histories", "unmatched_segments", "user_action_clusters",
     "users_without_segment", "validate_segment_rules",

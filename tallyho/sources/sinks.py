@@ -22,11 +22,12 @@ def overwrite_table(df: DataFrame, target: str, fmt: str = "parquet", *, as_tabl
         writer.save(target)
 
 
-def replace_partitions(df: DataFrame, target: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Replace only the partitions present in ``df``; other partitions are left as they are."""
-    (df.write.mode("overwrite").format(fmt)
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).save(target))
+def replace_partition(df: DataFrame, target: str, column: str, value: int | str, fmt: str = "parquet") -> None:
+    """Replace the partition ``column=value`` of a table; other partitions are left as they are.
+
+    ``df`` holds that partition's rows. Without any, the partition ends up empty.
+    """
+    df.drop(column).write.mode("overwrite").format(fmt).save(f"{target.rstrip('/')}/{column}={value}")
 
 
 def write_batch(df: DataFrame, target: str, batch_id: int, fmt: str = "parquet") -> None:

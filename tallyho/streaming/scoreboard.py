@@ -37,23 +37,23 @@ PANE_SCHEMA = ("team STRING, window_start TIMESTAMP, pane_index INT, timing STRI
 PANE_STATE = "total BIGINT, on_time_done BOOLEAN, due_at_ms BIGINT, pane_index INT, pending BOOLEAN"
 
 
-def parsed_events(messages: DataFrame, delay: str = "10 minutes", on: str = "publish_time") -> DataFrame:
+def parsed_events(messages: DataFrame, delay: str | None = None, on: str = "event_time") -> DataFrame:
     """Valid score events of a message stream, each ``message_id`` once.
 
-    Defines the stream's one watermark, on column ``on`` with ``delay``; Spark
-    allows a single watermark per chain, and the de-duplication drops rows
-    behind it. Redelivered copies share their publish time and arrive within
-    minutes of each other, so:
+    A watermark frees the ids that the de-duplication remembers, but also drops
+    every message behind it, however new. So:
 
-    * for user totals, which never drop late messages, watermark the publish
-      time (the default);
+    * for user totals, which never drop late messages, set no ``delay`` (the
+      default): the ids of all messages stay in the state store on disk;
     * for event-time windows, watermark ``event_time`` with a delay of at
       least the lateness plus the window length, so that no row is removed
       while its window still accepts rows (see :func:`team_delay`).
     """
     valid = with_parsed_payload(messages).where(F.col("reason").isNull())
-    return (valid.select(*EVENT_COLUMNS, "publish_time")
-            .withWatermark(on, delay)
+    events = valid.select(*EVENT_COLUMNS, "publish_time")
+    if delay is None:
+        return events.dropDuplicates(["message_id"])
+    return (events.withWatermark(on, delay)
             .dropDuplicatesWithinWatermark(["message_id"]))
 
 
@@ -62,18 +62,21 @@ def team_delay(window_minutes: int, lateness_minutes: int) -> str:
     return f"{lateness_minutes + window_minutes} minutes"
 
 
-def distinct_messages(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
+def distinct_messages(messages: DataFrame, delay: str | None = None) -> DataFrame:
     """Every message once, valid or not: redelivered copies removed by ``message_id``.
 
-    Copies share their publish time and arrive within minutes, so the
-    de-duplication state is kept for ``delay`` of publish time and then freed.
+    With a ``delay``, ids are forgotten once the publish time is so far past them,
+    and a message that is first delivered later than that is dropped. Without one, the
+    default, no message is ever dropped and all ids are remembered.
     """
-    return (messages.select("message_id", "publish_time", "timestamp_ms", "value")
-            .withWatermark("publish_time", delay)
+    columns = messages.select("message_id", "publish_time", "timestamp_ms", "value")
+    if delay is None:
+        return columns.dropDuplicates(["message_id"])
+    return (columns.withWatermark("publish_time", delay)
             .dropDuplicatesWithinWatermark(["message_id"]))
 
 
-def start_distinct_messages(messages: DataFrame, target: str, checkpoint: str, *, delay: str = "10 minutes",
+def start_distinct_messages(messages: DataFrame, target: str, checkpoint: str, *, delay: str | None = None,
                             interval: str | None = None, available_now: bool = False) -> StreamingQuery:
     """Append each new message once to ``target``; a restart resumes without re-emitting."""
     return _start(distinct_messages(messages, delay), target, checkpoint, "append", interval=interval,

@@ -32,7 +32,8 @@ def spark(scratch):
     session = build_session(
         "tallyho-tests", "local[4]",
         {"spark.sql.shuffle.partitions": "4", "spark.checkpoint.dir": f"{scratch}/checkpoints",
-         "spark.sql.warehouse.dir": f"{scratch}/warehouse", "spark.driver.memory": "4g"})
+         "spark.sql.warehouse.dir": f"{scratch}/warehouse", "spark.driver.memory": "4g",
+         "spark.tallyho.spreadScans": "true"})  # the test tables are single files
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session

@@ -23,25 +23,25 @@ def members(spark, histories, rules):
     return seg.memberships(seg.match_rules(hist.action_counts(decoded, "user_id"), r, count))
 
 
-def sample_history(actions):
-    # Each action repeated as often as its last digit, joined with pipes.
-    return "|".join(str(a) for a in actions for _ in range(a % 10))
-
-
-def test_sample_segmentation(spark):
-    users = {"aaaa": [111, 112, 113, 114, 115], "bbbb": [111, 112, 113, 114, 215],
-             "cccc": [111, 112, 113, 214, 215], "dddd": [111, 112, 213, 214, 215],
-             "eeee": [211, 212, 213, 214, 215]}
-    rules = ([(i, 1, a, i, 1) for i, a in zip(range(1, 6), [111, 112, 113, 114, 115])]
-             + [(6, 1, 214, 4, 2), (7, 1, 215, 5, 2), (8, 1, 211, 1, 3), (9, 1, 212, 2, 3), (10, 1, 213, 3, 3)])
-    got = members(spark, [(u, sample_history(a)) for u, a in users.items()], rules)
-    expected = {"aaaa": {1, 2, 3, 4, 5}, "bbbb": {1, 2, 3, 4, 7}, "cccc": {1, 2, 3, 6, 7},
-                "dddd": {1, 2, 6, 7, 10}, "eeee": {6, 7, 8, 9, 10}}
-    rows = got.collect()
-    assert len(rows) == 25
-    for user, segs in expected.items():
-        assert {r.segment_id for r in rows if r.user_id == user} == segs
-    assert {r.unit_id for r in rows} == {1}
+def test_counts_below_at_and_above_each_threshold(spark):
+    # Made-up histories: user "uN" performs action 40 N times and action 50 once.
+    histories = [(f"u{n}", "|".join(["40"] * n + ["50"])) for n in range(5)]
+    rules = [(21, 3, 40, 3, 1), (22, 3, 40, 3, 2), (23, 3, 40, 3, 3), (24, 4, 50, 1, 2)]
+    found = {}
+    for row in members(spark, histories, rules).collect():
+        found.setdefault(row.user_id, set()).add((row.unit_id, row.segment_id))
+    always = {(4, 24)}
+    assert found == {"u0": always, "u1": always | {(3, 23)}, "u2": always | {(3, 23)},
+                     "u3": always | {(3, 21), (3, 22), (3, 23)}, "u4": always | {(3, 21)}}
+
+
+def test_a_unit_without_members_ends_up_empty(spark, scratch):
+    output = f"{scratch}/unit-members"
+    rules = spark.createDataFrame([(1, 1, 7, 1, 1), (2, 2, 7, 1, 1)], RULES)
+    for unit in (1, 2):
+        segments.run_segment_users_for_unit(spark, rules, spark.createDataFrame([("a", "7")], HISTORIES), output, unit)
+    segments.run_segment_users_for_unit(spark, rules, spark.createDataFrame([("a", "8")], HISTORIES), output, 1)
+    assert [(r.unit_id, r.user_id) for r in spark.read.parquet(output).collect()] == [(2, "a")]
 
 
 def test_comparators_and_row_scope(spark):
