@@ -5,23 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.session import scratch_path
+from tallyho.operators.common import staged
 from tallyho.sources.tables import table_path
 
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared scratch folder and read it back.
-
-    This cuts the lineage with files every executor can read, so losing an
-    executor costs no recomputation of earlier steps. The folder is new for
-    each call and is removed when the application ends.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["fold", "read", "staged"]
 
 
 def read(spark: SparkSession, base_dir: str, name: str, *columns: str) -> DataFrame:

@@ -78,7 +78,8 @@ class Packer:
         """Fill windows as long as the waiting pieces fill one."""
         for window, shorter in zip(self.windows, (*self.windows[1:], 0)):
             while self.pool and self.pool[-1][0] > shorter and self.waiting >= window:
-                chosen = [self.pool.pop()]
+                longest = self.pool.pop()
+                chosen = [longest if longest[0] <= window else self._cut(longest, window)]
                 gap = window - chosen[0][0]
                 while gap:
                     at = bisect_right(self.pool, (gap + 1,)) - 1

@@ -77,8 +77,9 @@ def blocks(page: str | None) -> list[tuple[str, tuple[str, ...], int]]:
                 del stack[places[-1]:]
         elif name not in VOID:
             names = " ".join(n.strip("\"'") for n in _NAMES.findall(rest)) if "=" in rest else ""
-            if name == "p" and any(open_tag == "p" for open_tag, _ in stack):  # a paragraph ends the one before
-                del stack[max(i for i, (open_tag, _) in enumerate(stack) if open_tag == "p"):]
+            outer = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE), None)
+            if name not in INLINE and outer is not None and stack[outer][0] == "p":  # a new block ends an open paragraph
+                del stack[outer:]
             stack.append((name, f"{name} {names}".strip()))
     end()
     return found
