@@ -29,7 +29,9 @@ def test_plan_shape(spark, data_root, name):
         assert forbidden not in plan, f"{name}: {forbidden}"
     if name != "user_team_switches":  # the earliest team is a string-valued min_by, sort-based by nature
         assert "SortAggregate" not in plan, f"{name}: sort-based aggregate"
-    for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan):
+    # Window sums are read from a table that the job has just written, and needs whole.
+    scans = "\n".join(line for line in plan.splitlines() if "FileScan" in line and "window-sums" not in line)
+    for schema in re.findall(r"ReadSchema: struct<([^>\n]*)", scans):
         # user_histories scans read user_id and action_history only; message scans never read
         # more than the four message columns; line scans never read line_offset unless needed.
         assert schema.count(":") <= 5, f"{name}: wide scan {schema}"
