@@ -4,8 +4,8 @@ Examples and documents are TF-IDF vectors over the terms that tell the labels
 apart. Terms are words and word beginnings, since insults are often inflected or
 disguised at their end. An inverted index holds, for each term and each block of
 examples, the largest weight found there. A document's terms then bound its cosine
-with every block, and blocks are searched in falling order of that bound until no
-other can hold a nearer example. So the nearest examples are exact.
+with every block. The blocks with the highest bounds are searched first, then only those
+that can still hold a nearer example. So the nearest examples are exact.
 
 Near examples vote with the square of their cosine, together with the share of toxic
 documents as a prior. That makes the score a probability, and the examples its evidence.
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.llm.common import fold, read, staged
+from tallyho.llm.tokens import slices
 
 # Bounds of the model: labelled documents that it learns from, and terms that it keeps.
 MOST_EXAMPLES = 20_000
@@ -30,6 +31,9 @@ LEAST_Z = 5.0
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 0.5
 BLOCK = 64
+# Blocks that are searched before the others, and documents that are compared together.
+FIRST_BLOCKS = 4
+DOCUMENTS = 200
 BEGINNINGS = (4, 5, 6)
 KEPT_WORDS = 500_000
 _WORD = re.compile(r"[^\W\d_]+")
@@ -53,39 +57,57 @@ class ExampleIndex:
         self.prior = prior
         self.ids = np.array([e[0] for e in examples], np.int64)
         self.labels = np.array([e[1] for e in examples], float)
-        self.blocks = -(-len(examples) // BLOCK)
-        self.most = np.zeros((term_count, max(self.blocks, 1)))
-        postings: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for place, (_, _, weights) in enumerate(examples):
-            for term, weight in weights.items():
-                postings.setdefault((place // BLOCK, term), []).append((place % BLOCK, weight))
-        self.postings = {key: (np.array([p for p, _ in found]), np.array([w for _, w in found])) for key, found in postings.items()}
-        for (block, term), (_, found) in self.postings.items():
-            self.most[term, block] = found.max()
-
-    def nearest(self, weights: dict[int, float], count: int = NEIGHBOURS) -> list[tuple[float, int]]:
-        """The (cosine, place) of the nearest examples, nearest first; ties go to the earlier place."""
-        numbers = list(weights)
-        bounds = np.array([weights[t] for t in numbers]) @ self.most[numbers]
-        found: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) == count and bounds[block] < -found[-1][0] - 1e-12:
-                break
-            cosines = np.zeros(BLOCK)
-            for term in numbers:
-                if (int(block), term) in self.postings:
-                    places, held = self.postings[int(block), term]
-                    cosines[places] += weights[term] * held
-            found = sorted(found + [(-c, int(block) * BLOCK + p) for p, c in enumerate(cosines) if c > 0])[:count]
-        return [(-cosine, place) for cosine, place in found]
-
-    def score(self, weights: dict[int, float]) -> tuple[float, list[int]]:
-        """The chance that a document is toxic, and the three examples that count most."""
-        near = self.nearest(weights) if weights and self.blocks else []
-        votes = np.array([cosine ** 2 for cosine, _ in near])
-        labels = self.labels[[place for _, place in near]]
-        score = (votes @ labels + PRIOR_WEIGHT * self.prior) / (votes.sum() + PRIOR_WEIGHT)
-        return float(min(max(score, 0.0), 1.0)), self.ids[[place for _, place in near[:3]]].tolist()
+        starts = range(0, len(examples), BLOCK)
+        self.most = np.zeros((term_count, len(starts)))
+        # Per block: its terms, and the weight of each in each of the block's examples.
+        self.blocks: list[tuple[np.ndarray, np.ndarray]] = []
+        for number, start in enumerate(starts):
+            held = [weights for _, _, weights in examples[start:start + BLOCK]]
+            block_terms = sorted(set().union(*held))
+            table = np.array([[weights.get(term, 0.0) for weights in held] for term in block_terms])
+            self.most[block_terms, number] = table.max(axis=1)
+            self.blocks.append((np.array(block_terms), table))
+
+    def _compare(self, documents: np.ndarray, wanted: np.ndarray, cosines: np.ndarray) -> None:
+        """Fill in the cosines of the wanted (document, block) pairs, a block at a time."""
+        for number in np.flatnonzero(wanted.any(axis=0)):
+            rows, (block_terms, table) = np.flatnonzero(wanted[:, number]), self.blocks[number]
+            # Rounded, so that equal examples tie whichever documents are compared together.
+            cosines[rows, number * BLOCK:number * BLOCK + table.shape[1]] = np.round(documents[np.ix_(rows, block_terms)] @ table, 9)
+
+    def nearest(self, documents: list[dict[int, float]], count: int = NEIGHBOURS) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each document the cosines and places of its nearest examples, nearest first; ties go to the earlier place.
+
+        The blocks with the highest bounds are searched first. Their examples set a limit,
+        and only blocks whose bound reaches it are searched after them.
+        """
+        vectors = np.zeros((len(documents), len(self.most)))
+        for row, weights in zip(vectors, documents):
+            row[list(weights)] = list(weights.values())
+        bounds = vectors @ self.most
+        cosines = np.zeros((len(documents), len(self.blocks) * BLOCK))
+        best = np.argsort(-bounds, axis=1, kind="stable")[:, :FIRST_BLOCKS]
+        first = np.zeros(bounds.shape, bool)
+        np.put_along_axis(first, best, True, axis=1)
+        self._compare(vectors, first & (bounds > 0), cosines)
+        seen = np.take_along_axis(cosines.reshape(*bounds.shape, BLOCK), best[:, :, None], axis=1).reshape(len(documents), -1)
+        limits = np.sort(seen, axis=1)[:, -count] if seen.shape[1] >= count else np.zeros(len(documents))
+        self._compare(vectors, ~first & (bounds > 0) & (bounds >= limits[:, None] - 1e-8), cosines)
+        found = []
+        for row, limit in zip(cosines, limits):
+            places = np.flatnonzero((row >= limit) & (row > 0))
+            places = places[np.argsort(-row[places], kind="stable")[:count]]
+            found.append((row[places], places))
+        return found
+
+    def score(self, documents: list[dict[int, float]]) -> list[tuple[float, list[int]]]:
+        """For each document the chance that it is toxic, and the three examples that count most."""
+        scored = []
+        for cosines, places in self.nearest(documents):
+            votes = cosines ** 2
+            score = (votes @ self.labels[places] + PRIOR_WEIGHT * self.prior) / (votes.sum() + PRIOR_WEIGHT)
+            scored.append((float(min(max(score, 0.0), 1.0)), self.ids[places[:3]].tolist()))
+        return scored
 
 
 class Weights:
@@ -184,9 +206,12 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "do
 
     def score(batches):
         weights, index = shared.value
-        for rows in batches:
-            scored = [index.score(found) if (found := weights.of(text)) else (without_terms, []) for text in rows["text"]]
-            yield pd.DataFrame({id_column: rows["id"], "score": [s for s, _ in scored], "evidence": [e for _, e in scored]})
+        for batch in batches:
+            for rows in slices(batch, DOCUMENTS):
+                found = [weights.of(text) for text in rows["text"]]
+                scored = iter(index.score([of for of in found if of]))
+                scored = [next(scored) if of else (without_terms, []) for of in found]
+                yield pd.DataFrame({id_column: rows["id"], "score": [s for s, _ in scored], "evidence": [e for _, e in scored]})
 
     return texts.mapInPandas(score, f"`{id_column}` long, score double, evidence array<long>")
 

@@ -140,9 +140,10 @@ def test_toxicity_finds_exactly_the_nearest_examples(spark):
         weights = rng.random(4) + 0.1
         examples.append((i, i % 2, dict(zip(chosen.tolist(), (weights / np.linalg.norm(weights)).tolist()))))
     index = toxicity.ExampleIndex(examples, 40, 0.1)
-    for _, _, query in examples[:40]:
+    queries = [query for _, _, query in examples[:40]]
+    for query, (cosines, _) in zip(queries, index.nearest(queries), strict=True):
         exact = sorted((sum(w * other.get(t, 0) for t, w in query.items()) for *_, other in examples), reverse=True)[:15]
-        assert np.allclose([c for c, _ in index.nearest(query)], exact)
+        assert np.allclose(cosines, exact)
     texts = [prose(s) + (" vile wretch" if s % 4 == 0 else "") for s in range(160)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(120)] + [(130, None)], "doc_id LONG, toxic INT")
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(documents(spark, texts + ["", None]), labels).collect()}
