@@ -143,6 +143,11 @@ def team_window_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return windows.reconciliation(_valid(spark, base_dir), HOUR, 2 * HOUR)
 
 
+def fair_team_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly team totals without users far above the hour's mean, so that bots and shared accounts don't decide."""
+    return windows.fair_totals(_valid(spark, base_dir), HOUR)
+
+
 def top_team_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three leading teams of every hour window, ties included."""
     totals = team_window_totals(spark, base_dir)

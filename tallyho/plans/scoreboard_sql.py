@@ -117,6 +117,24 @@ SELECT team, window_start, CAST(sum(score) AS BIGINT) AS all_total,
        count(*) FILTER (WHERE dropped) AS dropped_messages
 FROM replayed GROUP BY team, window_start"""
 
+FAIR_TEAM_TOTALS_SQL = f"""WITH {PARSED},
+placed AS (
+  SELECT "user", team, score, make_timestamp((epoch_us(event_time) // 3600000000) * 3600000000) AS window_start FROM events
+), players AS (
+  SELECT window_start, "user", sum(score) AS score FROM placed GROUP BY window_start, "user"
+), hours AS (
+  SELECT window_start, sum(score) AS total, count(*) AS users FROM players GROUP BY window_start
+), suspects AS (
+  SELECT p.window_start, p."user" FROM players p JOIN hours h ON h.window_start = p.window_start
+  WHERE h.total > 0 AND 2 * p.score * h.users > 5 * h.total
+)
+SELECT e.team, e.window_start,
+       CAST(coalesce(sum(e.score) FILTER (WHERE s."user" IS NULL), 0) AS BIGINT) AS total_score,
+       CAST(coalesce(sum(e.score) FILTER (WHERE s."user" IS NOT NULL), 0) AS BIGINT) AS suspect_score,
+       count(DISTINCT s."user") AS suspects
+FROM placed e LEFT JOIN suspects s ON s.window_start = e.window_start AND s."user" = e."user"
+GROUP BY e.team, e.window_start"""
+
 TEAM_SCORE_PANES_BACKFILL_SQL = f"""WITH {_replay(60, 120)},
 updates AS (
   SELECT team, window_start, window_end, batch_minute, CAST(sum(score) AS BIGINT) AS delta,

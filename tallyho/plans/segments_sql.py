@@ -93,6 +93,16 @@ SEGMENT_MEMBERSHIPS_DISTINCT_SQL = f"""WITH {DECODED_HISTORIES}
 SELECT unit_id, user_id, segment_id, count(*) AS matching_rows
 FROM matches GROUP BY unit_id, user_id, segment_id"""
 
+_LATER_HISTORIES = DECODED_HISTORIES.replace("FROM user_histories", "FROM checked_histories")
+
+# States the changes only where every later history can be decoded; otherwise the job fails.
+SEGMENT_MEMBERSHIP_CHANGES_SQL = f"""
+WITH earlier AS (WITH {DECODED_HISTORIES} SELECT DISTINCT unit_id, user_id, segment_id FROM matches),
+later AS (WITH {_LATER_HISTORIES} SELECT DISTINCT unit_id, user_id, segment_id FROM matches)
+SELECT *, 'joined' AS change FROM (SELECT * FROM later EXCEPT SELECT * FROM earlier)
+UNION ALL
+SELECT *, 'left' AS change FROM (SELECT * FROM earlier EXCEPT SELECT * FROM later)"""
+
 SEGMENT_SIZES_SQL = f"""WITH {DECODED_HISTORIES}
 SELECT r.unit_id, r.id AS segment_id,
        count(m.user_id) AS member_rows, count(DISTINCT m.user_id) AS distinct_users

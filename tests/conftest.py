@@ -10,7 +10,7 @@ import pytest
 
 from tallyho.session import build_session
 
-TABLES = ("score_messages", "user_histories", "segment_rules", "text_lines", "json_lines")
+TABLES = ("score_messages", "user_histories", "checked_histories", "segment_rules", "text_lines", "json_lines")
 
 
 @pytest.fixture(scope="session")

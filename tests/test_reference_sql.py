@@ -27,6 +27,7 @@ CASES = {
     "segment_match_details": (segments.segment_match_details, segments_sql.SEGMENT_MATCH_DETAILS_SQL),
     "segment_memberships_distinct": (segments.segment_memberships_distinct,
                                      segments_sql.SEGMENT_MEMBERSHIPS_DISTINCT_SQL),
+    "segment_membership_changes": (segments.segment_membership_changes, segments_sql.SEGMENT_MEMBERSHIP_CHANGES_SQL),
     "segment_sizes": (segments.segment_sizes, segments_sql.SEGMENT_SIZES_SQL),
     "segment_overlap": (segments.segment_overlap, segments_sql.SEGMENT_OVERLAP_SQL),
     "segment_unit_coverage": (segments.segment_unit_coverage, segments_sql.SEGMENT_UNIT_COVERAGE_SQL),
@@ -49,6 +50,7 @@ CASES = {
     "late_score_drops": (scoreboard.late_score_drops, scoreboard_sql.LATE_SCORE_DROPS_SQL),
     "team_window_reconciliation": (scoreboard.team_window_reconciliation,
                                    scoreboard_sql.TEAM_WINDOW_RECONCILIATION_SQL),
+    "fair_team_totals": (scoreboard.fair_team_totals, scoreboard_sql.FAIR_TEAM_TOTALS_SQL),
     "top_team_windows": (scoreboard.top_team_windows, scoreboard_sql.TOP_TEAM_WINDOWS_SQL),
     "team_daily_totals_jst": (scoreboard.team_daily_totals_jst, scoreboard_sql.TEAM_DAILY_TOTALS_JST_SQL),
     "team_window_active_users": (scoreboard.team_window_active_users, scoreboard_sql.TEAM_WINDOW_ACTIVE_USERS_SQL),
