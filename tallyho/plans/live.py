@@ -63,15 +63,19 @@ def _drain(*running: StreamingQuery) -> None:
 def scoreboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole scoreboard job: one parse feeding the team window table and the user table.
 
+    Events are stored first. The team windows then accept late events for two hours past
+    their end, and the user totals accept all.
+
     Returns both tables' rows, tagged by ``output`` (``team`` or ``user``).
     """
     root = scratch_path(spark, "scoreboard")
-    messages = _table_stream(spark, base_dir, "score_messages")
-    team_events = live.parsed_events(messages, live.team_delay(60, 120), on="event_time")
-    user_events = live.parsed_events(messages)
+    events = live.parsed_events(_table_stream(spark, base_dir, "score_messages"))
     with _state_partitions(spark):
-        team_q = live.start_team_totals(team_events, f"{root}/team", f"{root}/checkpoints/team", available_now=True)
-        user_q = live.start_user_totals(user_events, f"{root}/user", f"{root}/checkpoints/user", available_now=True)
+        _drain(live.start_events(events, f"{root}/events", f"{root}/checkpoints/events", available_now=True))
+        stored = spark.readStream.schema(events.schema).parquet(f"{root}/events")
+        team_q = live.start_team_totals(stored.withWatermark("event_time", "120 minutes"), f"{root}/team",
+                                        f"{root}/checkpoints/team", available_now=True)
+        user_q = live.start_user_totals(stored, f"{root}/user", f"{root}/checkpoints/user", available_now=True)
         _drain(team_q, user_q)
     team = spark.read.parquet(f"{root}/team").select(
         F.lit("team").alias("output"), F.col("team").alias("key"), "window_start", "total_score", "messages",

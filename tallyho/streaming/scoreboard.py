@@ -124,6 +124,24 @@ def user_totals(events: DataFrame) -> DataFrame:
             .agg(F.sum("score").cast("bigint").alias("total_score"), F.count(F.lit(1)).alias("messages")))
 
 
+def start_events(events: DataFrame, target: str, checkpoint: str, *, interval: str | None = None,
+                 available_now: bool = False) -> StreamingQuery:
+    """Append parsed events to the events table, from which the totals are streamed.
+
+    Messages are so parsed and de-duplicated once, whatever is computed from them, and
+    each total can have its own watermark. The file sink's log names the files of
+    finished batches only, so those streams read every event exactly once, also
+    after a restart.
+    """
+    writer = (events.writeStream.format("parquet").option("path", target)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
+    return writer.start()
+
+
 def start_team_totals(events: DataFrame, target: str, checkpoint: str, *, window: str = "60 minutes",
                       interval: str | None = None, available_now: bool = False) -> StreamingQuery:
     """Append every updated team window total to the team table."""

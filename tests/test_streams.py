@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyho.functions.text import words
 from tallyho.operators import records
+from tallyho.plans import live as live_plans
+from tallyho.plans import scoreboard as batch_scoreboard
 from tallyho.streaming import per_batch
 from tallyho.streaming import scoreboard as live
 
@@ -208,3 +210,17 @@ def test_event_stream_reader_feeds_the_parser(spark, scratch):
     for r in sorted(spark.read.parquet(f"{root}/out").collect(), key=lambda r: r.batch_id):
         last[r.user] = r.total_score
     assert last == {"u1": 12, "u2": 3}
+
+
+def test_scoreboard_totals_count_each_message_once(spark, data_root):
+    """The last totals of the streamed job are those of the batch jobs."""
+    base = f"{data_root}/sf0.001"
+    rows = live_plans.scoreboard(spark, base).collect()
+    last = {}
+    for row in sorted(rows, key=lambda r: r.batch_id):
+        last[row.output, row.key, row.window_start] = (row.total_score, row.messages)
+    users = {("user", r.user, None): (r.total_score, r.messages) for r in batch_scoreboard.user_running_totals(spark, base).collect()}
+    assert {key: total for key, total in last.items() if key[0] == "user"} == users
+    # The stored table arrives in one batch, so no watermark has dropped anything yet.
+    teams = {("team", r.team, r.window_start): r.all_total for r in batch_scoreboard.team_window_reconciliation(spark, base).collect()}
+    assert {key: total for key, (total, _) in last.items() if key[0] == "team"} == teams
