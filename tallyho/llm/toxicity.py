@@ -1,11 +1,11 @@
 """Toxicity of documents from their nearest labelled examples.
 
-Examples and documents are TF-IDF vectors over the terms that tell the labels
-apart. Terms are words and word beginnings, since insults are often inflected or
-disguised at their end. An inverted index holds, for each term and each block of
-examples, the largest weight found there. A document's terms then bound its cosine
-with every block. The blocks with the highest bounds are searched first, then only those
-that can still hold a nearer example. So the nearest examples are exact.
+Examples and documents are TF-IDF vectors over all terms of the examples, weighted
+with how clearly a term leans to one label: a few insults then count for more than
+the prose around them, and no term is left out. Terms are words and word beginnings,
+since insults are often inflected or disguised at their end. Every document is
+compared with every example, so the nearest examples are exact: common terms by a
+matrix product, all others through lists of the examples that hold them.
 
 Near examples vote with the square of their cosine, together with the share of toxic
 documents as a prior. That makes the score a probability, and the examples its evidence.
@@ -15,24 +15,27 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.llm.common import fold, read, staged
 from tallyho.llm.tokens import slices
 
-# Bounds of the model: labelled documents that it learns from, and terms that it keeps.
+# Labelled documents that the model learns from, at most.
 MOST_EXAMPLES = 20_000
-MOST_TERMS = 4_096
-LEAST_Z = 5.0
+# What a term counts that leans to neither label; clear insults reach hundreds.
+LEAST_LEANING = 0.5
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 0.5
-BLOCK = 64
-# Blocks that are searched before the others, and documents that are compared together.
-FIRST_BLOCKS = 4
+# A term in more than this share of the examples is common.
+COMMON_SHARE = 1 / 32
+# Documents that are compared together.
 DOCUMENTS = 200
 BEGINNINGS = (4, 5, 6)
 KEPT_WORDS = 500_000
@@ -51,53 +54,52 @@ def terms(word: str) -> list[str]:
 class ExampleIndex:
     """Exact nearest examples by cosine, from rows of (id, label, {term number: weight})."""
 
-    def __init__(self, examples: list[tuple[int, int, dict[int, float]]], term_count: int, prior: float):
-        # Examples that share their heaviest term lie together, which keeps the bounds of other blocks low.
-        examples = sorted(examples, key=lambda e: (max(e[2], key=lambda t: (e[2][t], t)), sorted(e[2]), e[0]))
+    def __init__(self, examples: Iterable[tuple[int, int, dict[int, float]]], term_count: int, prior: float):
         self.prior = prior
-        self.ids = np.array([e[0] for e in examples], np.int64)
-        self.labels = np.array([e[1] for e in examples], float)
-        starts = range(0, len(examples), BLOCK)
-        self.most = np.zeros((term_count, len(starts)))
-        # Per block: its terms, and the weight of each in each of the block's examples.
-        self.blocks: list[tuple[np.ndarray, np.ndarray]] = []
-        for number, start in enumerate(starts):
-            held = [weights for _, _, weights in examples[start:start + BLOCK]]
-            block_terms = sorted(set().union(*held))
-            table = np.array([[weights.get(term, 0.0) for weights in held] for term in block_terms])
-            self.most[block_terms, number] = table.max(axis=1)
-            self.blocks.append((np.array(block_terms), table))
-
-    def _compare(self, documents: np.ndarray, wanted: np.ndarray, cosines: np.ndarray) -> None:
-        """Fill in the cosines of the wanted (document, block) pairs, a block at a time."""
-        for number in np.flatnonzero(wanted.any(axis=0)):
-            rows, (block_terms, table) = np.flatnonzero(wanted[:, number]), self.blocks[number]
-            # Rounded, so that equal examples tie whichever documents are compared together.
-            cosines[rows, number * BLOCK:number * BLOCK + table.shape[1]] = np.round(documents[np.ix_(rows, block_terms)] @ table, 9)
+        ids, labels, vectors, counts = [], [], [], np.zeros(term_count, np.int64)
+        for example_id, label, vector in examples:
+            ids.append(example_id)
+            labels.append(label)
+            vectors.append((np.fromiter(vector, np.int32, len(vector)), np.fromiter(vector.values(), np.float32, len(vector))))
+            counts[vectors[-1][0]] += 1
+        self.ids, self.labels = np.array(ids, np.int64), np.array(labels, float)
+        common = np.flatnonzero(counts > COMMON_SHARE * len(ids))
+        # The row of each common term in the table; -1 for all others.
+        self.row = np.full(term_count, -1, np.int32)
+        self.row[common] = np.arange(len(common))
+        self.table = np.zeros((len(common), len(ids)), np.float32)
+        # The examples of all other terms, term by term, filled in place to save memory.
+        counts[common] = 0
+        self.ends = np.cumsum(counts)
+        self.examples, self.weights = np.empty(counts.sum(), np.int32), np.empty(counts.sum(), np.float32)
+        free = self.ends - counts
+        for place, (held, weights) in enumerate(vectors):
+            rows = self.row[held]
+            self.table[rows[rows >= 0], place] = weights[rows >= 0]
+            held, weights = held[rows < 0], weights[rows < 0]
+            self.examples[free[held]], self.weights[free[held]] = place, weights
+            free[held] += 1
 
     def nearest(self, documents: list[dict[int, float]], count: int = NEIGHBOURS) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each document the cosines and places of its nearest examples, nearest first; ties go to the earlier place.
-
-        The blocks with the highest bounds are searched first. Their examples set a limit,
-        and only blocks whose bound reaches it are searched after them.
-        """
-        vectors = np.zeros((len(documents), len(self.most)))
-        for row, weights in zip(vectors, documents):
-            row[list(weights)] = list(weights.values())
-        bounds = vectors @ self.most
-        cosines = np.zeros((len(documents), len(self.blocks) * BLOCK))
-        best = np.argsort(-bounds, axis=1, kind="stable")[:, :FIRST_BLOCKS]
-        first = np.zeros(bounds.shape, bool)
-        np.put_along_axis(first, best, True, axis=1)
-        self._compare(vectors, first & (bounds > 0), cosines)
-        seen = np.take_along_axis(cosines.reshape(*bounds.shape, BLOCK), best[:, :, None], axis=1).reshape(len(documents), -1)
-        limits = np.sort(seen, axis=1)[:, -count] if seen.shape[1] >= count else np.zeros(len(documents))
-        self._compare(vectors, ~first & (bounds > 0) & (bounds >= limits[:, None] - 1e-8), cosines)
+        """For each document the cosines and places of its nearest examples, nearest first; ties go to the earlier place."""
+        common, rare = np.zeros((len(documents), len(self.table)), np.float32), []
+        for into, vector in zip(common, documents):
+            held, weights = np.fromiter(vector, np.int64, len(vector)), np.fromiter(vector.values(), np.float32, len(vector))
+            rows = self.row[held]
+            into[rows[rows >= 0]] = weights[rows >= 0]
+            rare.append((held[rows < 0], weights[rows < 0]))
         found = []
-        for row, limit in zip(cosines, limits):
-            places = np.flatnonzero((row >= limit) & (row > 0))
-            places = places[np.argsort(-row[places], kind="stable")[:count]]
-            found.append((row[places], places))
+        for cosines, (held, weights) in zip(common @ self.table, rare):
+            ends = self.ends[held]
+            lengths = ends - np.where(held > 0, self.ends[held - 1], 0)
+            at = np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
+            cosines = cosines + np.bincount(self.examples[at], self.weights[at] * np.repeat(weights, lengths), len(self.ids))
+            # Rounded, so that equal examples tie whichever documents are compared together.
+            cosines = np.round(cosines, 6)
+            limit = np.partition(cosines, -count)[-count] if len(cosines) > count else 0.0
+            places = np.flatnonzero((cosines >= limit) & (cosines > 0))
+            places = places[np.argsort(-cosines[places], kind="stable")[:count]]
+            found.append((cosines[places], places))
         return found
 
     def score(self, documents: list[dict[int, float]]) -> list[tuple[float, list[int]]]:
@@ -111,14 +113,17 @@ class ExampleIndex:
 
 
 class Weights:
-    """TF-IDF vectors of unit length over known terms."""
+    """Vectors of unit length over known terms, from the weight of each."""
 
-    def __init__(self, idf: dict[str, float]):
-        self.numbers = {term: i for i, term in enumerate(idf)}
-        self.idf = list(idf.values())
+    def __init__(self, terms: pa.ChunkedArray, weights: np.ndarray):
+        self.terms, self.weights = terms, weights
+        # Made where texts are read: the driver only passes the terms on.
+        self.numbers: dict[str, int] = {}
         self.known: dict[str, tuple[int, ...]] = {}
 
     def counts(self, text: str | None) -> Counter:
+        if not self.numbers:
+            self.numbers = {term: i for i, term in enumerate(self.terms.to_pylist())}
         if len(self.known) > KEPT_WORDS:
             self.known = {}
         found = Counter()
@@ -131,13 +136,17 @@ class Weights:
         return found
 
     def of(self, text: str | None) -> dict[int, float]:
-        raw = {t: (1 + np.log(n)) * self.idf[t] for t, n in sorted(self.counts(text).items())}
-        length = sum(w * w for w in raw.values()) ** 0.5
-        return {t: w / length for t, w in raw.items()}
+        found = self.counts(text)
+        held = np.fromiter(found, np.int64, len(found))
+        weights = (1 + np.log(np.fromiter(found.values(), float, len(found)))) * self.weights[held]
+        return dict(zip(held.tolist(), (weights / np.linalg.norm(weights)).tolist()))
+
 
+def _leanings(labelled: DataFrame) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """All terms of (text, toxic), and how clearly each one's share of documents differs between the labels.
 
-def _telling_terms(labelled: DataFrame) -> list[str]:
-    """The terms of (text, toxic) whose share of documents differs most clearly between the labels."""
+    That is the likelihood ratio of two shares against a single one (G squared), which holds for rare terms too.
+    """
 
     def each(batches):
         for rows in batches:
@@ -147,17 +156,21 @@ def _telling_terms(labelled: DataFrame) -> list[str]:
             yield pd.DataFrame([(t, y, n) for (t, y), n in found.items()], columns=["term", "toxic", "n"])
 
     totals = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    toxic, clean = (F.coalesce(F.sum(F.when(F.col("toxic") == y, F.col("n"))), F.lit(0)) for y in (1, 0))
-    odds = lambda n, of: F.log((n + 0.5) / (F.lit(of + 0.5) - n))
-    z = ((odds(F.col("yes"), totals.get(1, 0)) - odds(F.col("no"), totals.get(0, 0))) / F.sqrt(1 / (F.col("yes") + 0.5) + 1 / (F.col("no") + 0.5)))
-    found = (labelled.mapInPandas(each, "term string, toxic int, n long").groupBy("term").agg(toxic.alias("yes"), clean.alias("no"))
-             .withColumn("z", F.abs(z)).where(F.col("z") >= LEAST_Z))
-    return [row["term"] for row in found.orderBy(F.desc("z"), "term").limit(MOST_TERMS).collect()]
-
-
-def _document_frequencies(texts: DataFrame, vocabulary: list[str]) -> dict[str, float]:
+    held = [F.coalesce(F.sum(F.when(F.col("toxic") == y, F.col("n"))), F.lit(0)).alias(f"in_{y}") for y in (0, 1)]
+    found = labelled.mapInPandas(each, "term string, toxic int, n long").groupBy("term").agg(*held).toArrow().sort_by("term")
+    rows = max(sum(totals.values()), 1)
+    counts = [found[f"in_{y}"].to_numpy().astype(float) for y in (0, 1)]
+    both, ratio = sum(counts), np.zeros(len(found))
+    for y, with_term in enumerate(counts):
+        of = totals.get(y, 0)
+        for seen, expected in ((with_term, both * of / rows), (of - with_term, (rows - both) * of / rows)):
+            ratio += 2 * seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+    return found["term"], np.maximum(ratio, 0)
+
+
+def _document_frequencies(texts: DataFrame, vocabulary: pa.ChunkedArray) -> np.ndarray:
     """The inverse document frequency of each term over all rows of (text)."""
-    known = Weights(dict.fromkeys(vocabulary, 1.0))
+    known = Weights(vocabulary, np.ones(len(vocabulary)))
 
     def count(batches):
         found, rows_read = Counter(), 0
@@ -167,8 +180,11 @@ def _document_frequencies(texts: DataFrame, vocabulary: list[str]) -> dict[str,
             rows_read += len(rows)
         yield pd.DataFrame({"term": [-1, *found], "n": [rows_read, *found.values()]})
 
-    counts = dict(texts.select("text").mapInPandas(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).collect())
-    return {term: float(np.log((1 + counts.get(-1, 0)) / (1 + counts.get(i, 0))) + 1) for i, term in enumerate(vocabulary)}
+    found = texts.select("text").mapInPandas(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    # The count of rows has the number -1, and so the last place.
+    counts = np.zeros(len(vocabulary) + 1)
+    counts[found["term"].to_numpy()] = found["n"].to_numpy()
+    return np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -180,7 +196,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "do
 
     At most ``MOST_EXAMPLES`` labelled documents, chosen by a hash of their id, make
     up the model; term frequencies count all documents. Null and empty texts, and
-    texts without a telling term, get the share of toxic documents among such
+    texts without any of the examples' terms, get the share of toxic documents among such
     examples. Null labels teach nothing. Without examples every score is 0. Other
     columns are ignored, and an empty table gives no rows.
     """
@@ -188,21 +204,25 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "do
     chosen = (labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).where("id is not null and toxic in (0, 1)")
               .orderBy(F.xxhash64("id"), "id").limit(MOST_EXAMPLES))
     labelled = staged(texts.join(F.broadcast(chosen), "id"), "labelled-texts")
-    weights = Weights(_document_frequencies(texts, _telling_terms(labelled)))
+    vocabulary, leanings = _leanings(labelled)
+    weights = Weights(vocabulary, _document_frequencies(texts, vocabulary) * (leanings + LEAST_LEANING))
 
     def weigh(batches):
         for rows in batches:
             found = [weights.of(text) for text in rows["text"]]
             yield pd.DataFrame({"id": rows["id"], "toxic": rows["toxic"], "terms": [list(w) for w in found], "weights": [list(w.values()) for w in found]})
 
-    examples = labelled.mapInPandas(weigh, "id long, toxic int, terms array<int>, weights array<double>").collect()
-    silent = [row["toxic"] for row in examples if not row["terms"]]
-    toxic_share = sum(row["toxic"] for row in examples) / max(len(examples), 1)
-    index = ExampleIndex([(row["id"], row["toxic"], dict(zip(row["terms"], row["weights"]))) for row in examples if row["terms"]],
-                         len(weights.idf), toxic_share)
-    without_terms = (sum(silent) + toxic_share) / (len(silent) + 1)
-    weights.known = {}
+    examples = labelled.mapInPandas(weigh, "id long, toxic int, terms array<int>, weights array<float>").toArrow()
+    toxic = examples["toxic"].to_numpy()
+    silent = toxic[pc.list_value_length(examples["terms"]).to_numpy() == 0]
+    toxic_share = toxic.sum() / max(len(toxic), 1)
+    order = np.argsort(examples["id"].to_numpy(), kind="stable").tolist()
+    rows = ([examples[name][at].as_py() for name in ("id", "toxic", "terms", "weights")] for at in order)
+    index = ExampleIndex(((i, y, dict(zip(held, of))) for i, y, held, of in rows if held), len(vocabulary), toxic_share)
+    without_terms = float((silent.sum() + toxic_share) / (len(silent) + 1))
+    del examples, rows
     shared = documents.sparkSession.sparkContext.broadcast((weights, index))
+    del index
 
     def score(batches):
         weights, index = shared.value

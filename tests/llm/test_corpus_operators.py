@@ -150,6 +150,14 @@ def test_toxicity_finds_exactly_the_nearest_examples(spark):
     assert all((scores[i] >= 0.3) == (i % 4 == 0) for i in range(160)) and scores[160] == scores[161] < 0.3
 
 
+def test_toxicity_learns_from_few_examples_of_each_insult(spark):
+    insults = ["wretch", "vermin", "cretin", "lout"]
+    texts = [prose(s) + (f" {insults[s // 6 % 4]}" if s % 6 == 0 else "") for s in range(192)]
+    labels = spark.createDataFrame([(i, int(i % 6 == 0)) for i in range(144)], "doc_id LONG, toxic INT")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(documents(spark, texts), labels).collect()}
+    assert [i for i in range(144, 192) if scores[i] >= 0.3] == list(range(144, 192, 6))
+
+
 def test_neighbours_reach_their_recall_and_rank_ties_by_id(spark):
     rng = np.random.default_rng(2)
     rows = rng.normal(size=(1500, 16))
