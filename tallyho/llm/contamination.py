@@ -6,6 +6,9 @@ benchmark. A question copied with other values then still matches. To tell such
 a copy from text that only looks alike, the values are compared: along one copy,
 each value of the question must stand for one value of the document and back.
 
+Capitals can't tell names in a text that is all in capitals or has none. So all
+texts are also compared in lower case, with placeholders for numbers and units only.
+
 Everything runs as DataFrame expressions.
 """
 
@@ -26,28 +29,38 @@ UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "ho
 _NAME = r"(?<=[\p{L}\p{N},;:] )(?=\p{Lu})"
 
 
-def _words(text: Column) -> Column:
-    """The words of a text without punctuation; ``@`` marks a name, and is left out of other words."""
-    plain = F.regexp_replace(F.regexp_replace(text, "@", " "), _NAME, "@")
+def _words(text: Column, names: bool) -> Column:
+    """The words of a text without punctuation, in lower case or with ``@`` for each name; ``@`` is left out of other words."""
+    plain = F.regexp_replace(text, "@", " ")
+    plain = F.regexp_replace(plain, _NAME, "@") if names else F.lower(plain)
     return F.filter(F.split(F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}@]+", " "), " "), lambda w: w != "")
 
 
 def _windows(texts: DataFrame) -> DataFrame:
-    """(id, at, hash, values): every window of (id, text), with the values that placeholders stand for."""
+    """(id, names, at, hash, values): every window of (id, text), with the values that placeholders stand for.
+
+    ``names`` tells windows with placeholders for names from those in lower case.
+    """
+    return _windows_of(texts, False).unionByName(_windows_of(texts, True))
+
+
+def _windows_of(texts: DataFrame, names: bool) -> DataFrame:
     first = lambda w: F.substring(w, 1, 1)
     number = lambda w: first(w).between("0", "9")
     holds = lambda w: (first(w) == "@") | number(w)
     unit = lambda w, i: w.isin(*UNITS) & (i > 0) & number(F.get("words", i - 1))
     template = lambda w, i: F.xxhash64(F.when(first(w) == "@", "@").when(number(w), "0").when(unit(w, i), "%").otherwise(F.lower(w)))
     # Most texts hold no values, and then no window carries a list of them.
-    values = F.when(F.exists("words", holds), F.transform("words", lambda w: F.when(holds(w), w)))
-    window = lambda i: F.struct(F.xxhash64(F.slice("template", i, WINDOW_WORDS)).alias("hash"), F.slice("values", i, WINDOW_WORDS).alias("values"))
+    values = F.when(F.exists("words", holds), F.transform("words", lambda w: F.when(holds(w), F.lower(w))))
+    hashed = lambda part: F.when(F.array_contains(part, F.xxhash64(F.lit("@"))), F.xxhash64(part)) if names else F.xxhash64(part)
+    window = lambda i: F.struct(hashed(F.slice("template", i, WINDOW_WORDS)).alias("hash"), F.slice("values", i, WINDOW_WORDS).alias("values"))
     # The test for short texts stands inside the list: as a filter, it would be
     # pushed below and split every text twice.
     windows = F.when(F.size("words") >= WINDOW_WORDS, F.transform(F.sequence(F.lit(1), F.size("words") - WINDOW_WORDS + 1), window))
-    return (texts.select("id", _words(F.col("text")).alias("words"))
+    return (texts.select("id", _words(F.col("text"), names).alias("words"))
             .select("id", "words", F.transform("words", template).alias("template"), values.alias("values"))
-            .select("id", F.posexplode(windows).alias("at", "w")).select("id", "at", "w.hash", "w.values"))
+            .select("id", F.posexplode(windows).alias("at", "w"))
+            .select("id", F.lit(names).alias("names"), "at", "w.hash", "w.values").where("hash is not null"))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -63,24 +76,24 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: st
     pair once. Other columns are ignored, and empty tables give no pairs.
     """
     items = staged(_windows(benchmark.select(F.col(item_column).alias("id"), F.col(item_text_column).alias("text")))
-                   .select(F.col("id").alias("item"), F.col("at").alias("item_at"), "hash", F.col("values").alias("item_values"))
+                   .select(F.col("id").alias("item"), "names", F.col("at").alias("item_at"), "hash", F.col("values").alias("item_values"))
                    .distinct(), "benchmark-windows")
     if items.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
         side = F.broadcast(items)
     else:
         side = items
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    matches = _windows(texts).join(side, "hash").withColumn("copy", F.col("at") - F.col("item_at"))
+    matches = _windows(texts).drop("names").join(side, "hash").withColumn("copy", F.col("at") - F.col("item_at"))
 
     both = F.arrays_zip(F.col("item_values").alias("theirs"), F.col("values").alias("ours"))
     paired = F.explode_outer(F.filter(both, lambda p: p["theirs"].isNotNull()))
-    each = matches.select("id", "item", "copy", "item_at", paired.alias("value"))
-    copies = each.groupBy("id", "item", "copy").agg(
+    each = matches.select("id", "item", "names", "copy", "item_at", paired.alias("value"))
+    copies = each.groupBy("id", "item", "names", "copy").agg(
         F.collect_set("item_at").alias("found"), F.collect_set("value").alias("pairs"))
     distinct = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
     consistent = copies.where((distinct("theirs") == F.size("pairs")) & (distinct("ours") == F.size("pairs")))
     changed = F.exists("pairs", lambda p: p["theirs"] != p["ours"])
-    windows = items.groupBy("item").agg(F.count_distinct("item_at").alias("windows"))
+    windows = items.where("not names").groupBy("item").agg(F.count_distinct("item_at").alias("windows"))
     return (consistent.select("id", "item", changed.alias("changed"), F.explode("found").alias("item_at"))
             .groupBy("id", "item").agg(F.count_distinct("item_at").alias("matched"), F.max("changed").alias("changed"))
             .join(windows, "item").withColumn("share", F.col("matched") / F.col("windows")).where(F.col("share") >= LEAST_SHARE)

@@ -118,6 +118,14 @@ def test_contamination_sees_changed_values_but_not_mixed_ones(spark):
     assert found == {(2, 7): False, (3, 7): True}
 
 
+def test_contamination_finds_copies_in_any_case(spark):
+    question = "On Monday Anna Smith of Leeds and Peter Jones of York sold 12 apples to Clara Brown near London Bridge"
+    texts = [question.upper(), question.lower(), question.upper().replace("12", "31"), prose(7)]
+    benchmark = spark.createDataFrame([(7, question)], "item_id LONG, text STRING")
+    found = {r.doc_id: r.changed for r in contamination.find_contamination(documents(spark, texts), benchmark).collect()}
+    assert found == {0: False, 1: False, 2: True}
+
+
 def test_language_model_prefers_texts_like_those_it_learnt(spark):
     training = documents(spark, [prose(s) for s in range(40)])
     texts = [None, prose(99), " ".join(random.Random(1).choices(["zzqx", "qqjw", "xxkv"], k=120))]
