@@ -4,7 +4,8 @@ Texts become templates: a typed placeholder stands for every number, name and
 unit. Windows of eight template words are hashed and joined with those of the
 benchmark. A question copied with other values then still matches. To tell such
 a copy from text that only looks alike, the values are compared: along one copy,
-each value of the question must stand for one value of the document and back.
+each value of the question must stand for one value of the document, that which most
+windows show. Changed windows with another one are left out; literal ones always count.
 
 Capitals can't tell names in a text that is all in capitals or has none. So all
 texts are also compared in lower case, with placeholders for numbers and units only.
@@ -14,7 +15,7 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.llm.common import read, staged
@@ -52,15 +53,14 @@ def _windows_of(texts: DataFrame, names: bool) -> DataFrame:
     template = lambda w, i: F.xxhash64(F.when(first(w) == "@", "@").when(number(w), "0").when(unit(w, i), "%").otherwise(F.lower(w)))
     # Most texts hold no values, and then no window carries a list of them.
     values = F.when(F.exists("words", holds), F.transform("words", lambda w: F.when(holds(w), F.lower(w))))
-    hashed = lambda part: F.when(F.array_contains(part, F.xxhash64(F.lit("@"))), F.xxhash64(part)) if names else F.xxhash64(part)
-    window = lambda i: F.struct(hashed(F.slice("template", i, WINDOW_WORDS)).alias("hash"), F.slice("values", i, WINDOW_WORDS).alias("values"))
+    window = lambda i: F.struct(F.xxhash64(F.slice("template", i, WINDOW_WORDS)).alias("hash"), F.slice("values", i, WINDOW_WORDS).alias("values"))
     # The test for short texts stands inside the list: as a filter, it would be
     # pushed below and split every text twice.
     windows = F.when(F.size("words") >= WINDOW_WORDS, F.transform(F.sequence(F.lit(1), F.size("words") - WINDOW_WORDS + 1), window))
     return (texts.select("id", _words(F.col("text"), names).alias("words"))
             .select("id", "words", F.transform("words", template).alias("template"), values.alias("values"))
             .select("id", F.posexplode(windows).alias("at", "w"))
-            .select("id", F.lit(names).alias("names"), "at", "w.hash", "w.values").where("hash is not null"))
+            .select("id", F.lit(names).alias("names"), "at", "w.hash", "w.values"))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -87,15 +87,15 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: st
 
     both = F.arrays_zip(F.col("item_values").alias("theirs"), F.col("values").alias("ours"))
     paired = F.explode_outer(F.filter(both, lambda p: p["theirs"].isNotNull()))
-    each = matches.select("id", "item", "names", "copy", "item_at", paired.alias("value"))
-    copies = each.groupBy("id", "item", "names", "copy").agg(
-        F.collect_set("item_at").alias("found"), F.collect_set("value").alias("pairs"))
-    distinct = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
-    consistent = copies.where((distinct("theirs") == F.size("pairs")) & (distinct("ours") == F.size("pairs")))
-    changed = F.exists("pairs", lambda p: p["theirs"] != p["ours"])
+    changed = F.coalesce(F.exists(both, lambda p: p["theirs"] != p["ours"]), F.lit(False))
+    copy = ["id", "item", "names", "copy"]
+    each = matches.select(*copy, "item_at", changed.alias("changed"), paired.alias("value"))
+    votes = F.count("*").over(Window.partitionBy(*copy, "value.theirs", "value.ours"))
+    usual = F.max(F.struct("votes", "value.ours")).over(Window.partitionBy(*copy, "value.theirs"))["ours"]
+    found = (each.withColumn("votes", votes).withColumn("fits", usual.eqNullSafe(F.col("value.ours")))
+             .groupBy(*copy, "item_at", "changed").agg(F.min("fits").alias("fits")).where("fits or not changed"))
     windows = items.where("not names").groupBy("item").agg(F.count_distinct("item_at").alias("windows"))
-    return (consistent.select("id", "item", changed.alias("changed"), F.explode("found").alias("item_at"))
-            .groupBy("id", "item").agg(F.count_distinct("item_at").alias("matched"), F.max("changed").alias("changed"))
+    return (found.groupBy("id", "item").agg(F.count_distinct("item_at").alias("matched"), F.max("changed").alias("changed"))
             .join(windows, "item").withColumn("share", F.col("matched") / F.col("windows")).where(F.col("share") >= LEAST_SHARE)
             .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "share", "changed"))
 

@@ -109,13 +109,14 @@ def test_credentials_are_found_counted_and_masked(spark):
     assert masked[4] == "[example credential]"
 
 
-def test_contamination_sees_changed_values_but_not_mixed_ones(spark):
+def test_contamination_sees_changed_values_and_literal_parts(spark):
     question = "a farmer named Anna sells 12 apples to her neighbour and then 12 more to the baker before she walks home"
     texts = [None, "", prose(4) + " " + question + " " + prose(5), question.replace("12", "31").replace("Anna", "Clara"),
-             question.replace("12", "31", 1), prose(6)]
+             question.replace("12", "31", 1), prose(6),
+             question.replace("Anna", "Clara").replace("12 apples", "5 apples").replace("12 more", "6 more")]
     benchmark = spark.createDataFrame([(7, question), (8, None), (9, "too short")], "item_id LONG, text STRING")
     found = {(r.doc_id, r.item_id): r.changed for r in contamination.find_contamination(documents(spark, texts), benchmark).collect()}
-    assert found == {(2, 7): False, (3, 7): True}
+    assert found == {(2, 7): False, (3, 7): True, (4, 7): False, (6, 7): True}
 
 
 def test_contamination_finds_copies_in_any_case(spark):
@@ -126,6 +127,13 @@ def test_contamination_finds_copies_in_any_case(spark):
     assert found == {0: False, 1: False, 2: True}
 
 
+def test_contamination_allows_two_values_to_become_the_same(spark):
+    question = "there are 3 red and 7 blue and 4 green marbles in one of 9 boxes with 2 lids and 8 locks"
+    text = "there are 5 red and 5 blue and 6 green marbles in one of 6 boxes with 1 lids and 1 locks"
+    benchmark = spark.createDataFrame([(7, question)], "item_id LONG, text STRING")
+    assert [r.changed for r in contamination.find_contamination(documents(spark, [text]), benchmark).collect()] == [True]
+
+
 def test_language_model_prefers_texts_like_those_it_learnt(spark):
     training = documents(spark, [prose(s) for s in range(40)])
     texts = [None, prose(99), " ".join(random.Random(1).choices(["zzqx", "qqjw", "xxkv"], k=120))]
