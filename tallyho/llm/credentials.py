@@ -24,6 +24,9 @@ PATTERNS = {
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
     "alone": r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}",
+    # Values of several parts, such as web tokens. An equals sign may belong to the value or stand before it.
+    "dotted": r"(?=[A-Za-z+/_.-]*[0-9])(?=[A-Za-z0-9+/_.-]{12})[A-Za-z0-9+/_-]++(?:\.++[A-Za-z0-9+/_-]++)+",
+    "joined": r"(?=[A-Za-z+/_.=-]*[0-9])(?=[A-Za-z0-9+/_.=-]{12})[A-Za-z0-9+/_-]++(?:[.=]++[A-Za-z0-9+/_-]++)+",
 }
 ORDER = {kind: i for i, kind in enumerate(PATTERNS)}
 LEAST_ASSIGNED = 6
@@ -52,7 +55,7 @@ def _candidates(documents: DataFrame) -> DataFrame:
     value = F.when(F.col("kind") == ORDER["assign"], assigned).otherwise(F.col("hit"))
     return (each.withColumn("end", F.sum(F.col("gap") + length).over(so_far))
             .where(F.col("hit").isNotNull() & ((F.col("kind") != ORDER["assign"]) | (F.length(assigned) >= LEAST_ASSIGNED)))
-            .select("id", "owner", "kind", (F.col("end") - length).alias("start"), "end",
+            .select("id", "owner", F.least("kind", F.lit(ORDER["alone"])).alias("kind"), (F.col("end") - length).alias("start"), "end",
                     F.sha2(F.regexp_replace(value, r"[.=]+$", ""), 256).alias("value")))
 
 
@@ -82,7 +85,11 @@ def find_credentials(documents: DataFrame, id_column: str = "doc_id", text_colum
     named = F.filter("all", lambda s: s["kind"] < ORDER["alone"])
     alone = F.filter("all", lambda s: (s["kind"] == ORDER["alone"]) & ~F.exists(
         named, lambda other: (other["start"] < s["end"]) & (s["start"] < other["end"])))
-    spans = per_document.select("id", F.array_sort(F.concat(named, alone)).alias("spans"))
+    # Of values within each other, the longest counts.
+    longest = F.filter("alone", lambda s: ~F.exists("alone", lambda other: (
+        other["start"] <= s["start"]) & (s["end"] <= other["end"]) & (other["end"] - other["start"] > s["end"] - s["start"])))
+    spans = (per_document.select("id", named.alias("named"), alone.alias("alone"))
+             .select("id", F.array_sort(F.concat("named", longest)).alias("spans")))
     return (rows.select("id").join(spans, "id", "left")
             .select(F.col("id").alias(id_column), F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)).alias("spans")))
 

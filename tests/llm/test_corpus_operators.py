@@ -119,6 +119,14 @@ def test_contamination_sees_changed_values_and_literal_parts(spark):
     assert found == {(2, 7): False, (3, 7): True, (4, 7): False, (6, 7): True}
 
 
+def test_credentials_of_several_parts_are_found_alone(spark):
+    # Made up for this test.
+    own, padded = "abc1def.ghi2jkl.mno3pqr", "Qw3rTy=Ui0pAs"
+    texts = [f"token={own}", f"see {own}. Then", f"session={own}", f"secret: {padded}", f"or {padded} here"]
+    masked = {r.doc_id: r.text for r in credentials.mask_credentials(documents(spark, texts)).collect()}
+    assert [masked[i] for i in (1, 2, 4)] == ["see [credential]. Then", "session=[credential]", "or [credential] here"]
+
+
 def test_contamination_finds_copies_in_any_case(spark):
     question = "On Monday Anna Smith of Leeds and Peter Jones of York sold 12 apples to Clara Brown near London Bridge"
     texts = [question.upper(), question.lower(), question.upper().replace("12", "31"), prose(7)]
