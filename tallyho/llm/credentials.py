@@ -23,13 +23,16 @@ PATTERNS = {
     "assign": ASSIGNMENT,
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
-    "alone": r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}",
+    "alone": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}+",
     # Values of several parts, such as web tokens. An equals sign may belong to the value or stand before it.
-    "dotted": r"(?=[A-Za-z+/_.-]*[0-9])(?=[A-Za-z0-9+/_.-]{12})[A-Za-z0-9+/_-]++(?:\.++[A-Za-z0-9+/_-]++)+",
-    "joined": r"(?=[A-Za-z+/_.=-]*[0-9])(?=[A-Za-z0-9+/_.=-]{12})[A-Za-z0-9+/_-]++(?:[.=]++[A-Za-z0-9+/_-]++)+",
+    "dotted": r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{12,}+",
+    "joined": r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{12,}+",
 }
 ORDER = {kind: i for i, kind in enumerate(PATTERNS)}
+# What may stand at either end of a value without being part of it.
+ENDS = ".="
 LEAST_ASSIGNED = 6
+LEAST_ALONE = 12
 # A value seen with more owners than this is a copied example.
 MOST_OWNERS = 2
 
@@ -51,12 +54,19 @@ def _candidates(documents: DataFrame) -> DataFrame:
             .select("id", "owner", F.posexplode("list.m").alias("at", "m")).select("id", "owner", "at", "m.*"))
     so_far = Window.partitionBy("id", "owner", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     length = F.coalesce(F.length("hit"), F.lit(0))
+    placed = each.withColumn("end", F.sum(F.col("gap") + length).over(so_far)).where("hit is not null")
+    base = F.col("kind") < ORDER["alone"]
     assigned = F.regexp_extract("hit", ASSIGNMENT, 2)
-    value = F.when(F.col("kind") == ORDER["assign"], assigned).otherwise(F.col("hit"))
-    return (each.withColumn("end", F.sum(F.col("gap") + length).over(so_far))
-            .where(F.col("hit").isNotNull() & ((F.col("kind") != ORDER["assign"]) | (F.length(assigned) >= LEAST_ASSIGNED)))
-            .select("id", "owner", F.least("kind", F.lit(ORDER["alone"])).alias("kind"), (F.col("end") - length).alias("start"), "end",
-                    F.sha2(F.regexp_replace(value, r"[.=]+$", ""), 256).alias("value")))
+    # Runs are matched whole and judged afterwards, so that no text makes the search go back.
+    after = F.length("hit") - F.length(F.rtrim("hit", F.lit(ENDS)))
+    body = F.btrim("hit", F.lit(ENDS))
+    likely = (F.length(body) >= LEAST_ALONE) & body.rlike("[0-9]") & ((F.col("kind") == ORDER["alone"]) | body.rlike("[.=]"))
+    value = F.when(F.col("kind") == ORDER["assign"], F.rtrim(assigned, F.lit(ENDS))).otherwise(body)
+    end = F.col("end") - F.when(base, 0).otherwise(after)
+    start = F.when(base, F.col("end") - F.length("hit")).otherwise(end - F.length(body))
+    return (placed.where(F.when(F.col("kind") == ORDER["assign"], F.length(assigned) >= LEAST_ASSIGNED).otherwise(base | likely))
+            .select("id", "owner", F.least("kind", F.lit(ORDER["alone"])).alias("kind"), start.alias("start"), end.alias("end"),
+                    F.sha2(value, 256).alias("value")))
 
 
 def find_credentials(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",

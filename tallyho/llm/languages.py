@@ -8,7 +8,6 @@ them, and the language that wins most pairs is the answer.
 
 from __future__ import annotations
 
-import re
 from itertools import combinations
 
 import numpy as np
@@ -31,7 +30,6 @@ FAMILIES = {
     "indo-aryan": "hi ur bn mr gu pa ne",
 }
 FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -74,7 +72,7 @@ class LanguageTree:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and the confidence in it, from 0 to 1."""
-        if not text or not _LETTER.search(text):
+        if not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         found = trigrams(text)
         margins = found @ self.by_family[:-1] + self.by_family[-1]

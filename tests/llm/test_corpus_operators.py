@@ -127,6 +127,14 @@ def test_credentials_of_several_parts_are_found_alone(spark):
     assert [masked[i] for i in (1, 2, 4)] == ["see [credential]. Then", "session=[credential]", "or [credential] here"]
 
 
+def test_credentials_of_any_text_are_found_in_linear_time(spark):
+    # Long runs made up for this test: letters only, one value of many parts, and many dots.
+    texts = ["x" * 1_000_000, "a1." * 100_000, "." * 200_000, "token=" + "b2." * 50_000 + "b2", "gh" * 200_000 + "." * 9]
+    rows = {r.doc_id: r.spans for r in credentials.find_credentials(documents(spark, texts)).collect()}
+    assert [len(rows[i]) for i in range(5)] == [0, 0, 0, 1, 0]
+    assert (rows[3][0].start, rows[3][0].end) == (0, 6 + 150_002)
+
+
 def test_contamination_finds_copies_in_any_case(spark):
     question = "On Monday Anna Smith of Leeds and Peter Jones of York sold 12 apples to Clara Brown near London Bridge"
     texts = [question.upper(), question.lower(), question.upper().replace("12", "31"), prose(7)]
@@ -206,6 +214,12 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert found[30] == found[31] == found[32] == ""
 
 
+def test_numbers_alone_have_no_language(spark):
+    learnt = documents(spark, ["a few plain words"] * 3)
+    rows = languages.identify_languages(documents(spark, ["½ ² 12", None, "_ 7"]), learnt).collect()
+    assert {r.lang_pred for r in rows} == {"und"}
+
+
 def test_languages_within_and_across_families(spark):
     samples = {"en": "the of and to in is that it was for with", "de": "der die und das nicht ist mit von ein zu auf",
                "es": "el la de que y en los se del las por", "fr": "le la les des et est une que dans pour sur"}
