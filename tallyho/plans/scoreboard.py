@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.functions.times import MICROS_PER_SECOND, epoch_floor, format_jst, jst_date
-from tallyho.operators import scores, windows
+from tallyho.operators import scores, sessions, windows
 from tallyho.operators.ranking import top_k_with_ties
 from tallyho.sources.sinks import overwrite_table
 from tallyho.sources.streams import broker_messages
@@ -56,11 +56,7 @@ def ingest_score_topic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_play_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each player's play sessions; half an hour without a message ends one."""
-    events = _events(spark, base_dir, "user", "score", "event_time")
-    return (events.groupBy("user", F.session_window("event_time", "30 minutes").alias("_session"))
-            .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
-                 F.count(F.lit(1)).alias("messages"), F.sum("score").cast("bigint").alias("total_score"))
-            .drop("_session"))
+    return sessions.play_sessions(_valid(spark, base_dir))
 
 
 def score_message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

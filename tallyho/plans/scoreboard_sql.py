@@ -184,3 +184,15 @@ FROM events GROUP BY "user" HAVING count(DISTINCT team) >= 2"""
 SCORE_REJECT_SUMMARY_SQL = f"""WITH {PARSED},
 rejects AS (SELECT * FROM checked WHERE reason IS NOT NULL QUALIFY row_number() OVER (PARTITION BY message_id) = 1)
 SELECT CAST(publish_time AS DATE) AS day, reason, count(*) AS messages FROM rejects GROUP BY 1, 2"""
+
+USER_PLAY_SESSIONS_SQL = f"""WITH {PARSED},
+gaps AS (
+  SELECT "user", score, event_time,
+         coalesce(event_time - lag(event_time) OVER o >= INTERVAL 30 MINUTE, true) AS begins
+  FROM events WINDOW o AS (PARTITION BY "user" ORDER BY event_time)
+), numbered AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY "user" ORDER BY event_time) AS session FROM gaps
+)
+SELECT "user", min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS messages,
+       CAST(sum(score) AS BIGINT) AS total_score
+FROM numbered GROUP BY "user", session"""

@@ -32,6 +32,11 @@ def load_user_histories(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_histories(spark, table_path(base_dir, "user_histories"), "parquet")
 
 
+def load_checked_histories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The later export, whose histories were checked before delivery."""
+    return read_histories(spark, table_path(base_dir, "checked_histories"), "parquet")
+
+
 def load_rules(spark: SparkSession, source: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """The whole rule table, unfiltered and unvalidated.
 
@@ -60,8 +65,8 @@ def validate_segment_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ decoding
 
 def decode_histories(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each history as an ordered array of action ids; any undecodable row fails the job."""
-    return hist.decode_histories(load_user_histories(spark, base_dir), on_error="fail")
+    """Each checked history as an ordered array of action ids; any undecodable row fails the job."""
+    return hist.decode_histories(load_checked_histories(spark, base_dir), on_error="fail")
 
 
 def history_decode_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,9 +99,9 @@ def segmentation_matches(decoded: DataFrame, rules: DataFrame, rule_count: int)
 
 
 def segment_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Memberships of every history row; invalid rules or undecodable histories fail the job."""
+    """Memberships of every checked history row; invalid rules or undecodable histories fail the job."""
     rules, count = _validated_rules(spark, base_dir)
-    decoded = hist.decode_histories(load_user_histories(spark, base_dir), on_error="fail")
+    decoded = decode_histories(spark, base_dir)
     return seg.memberships(segmentation_matches(decoded, rules, count))
 
 
@@ -118,8 +123,7 @@ def segment_membership_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     Invalid rules, or an undecodable history in the later export, fail the job.
     """
     rules, count = _validated_rules(spark, base_dir)
-    later = read_histories(spark, table_path(base_dir, "checked_histories"), "parquet")
-    after = seg.memberships(segmentation_matches(hist.decode_histories(later, on_error="fail"), rules, count))
+    after = seg.memberships(segmentation_matches(decode_histories(spark, base_dir), rules, count))
     before = seg.memberships(segmentation_matches(_decodable(spark, base_dir), rules, count))
     found = before.withColumn("_later", F.lit(False)).unionByName(after.withColumn("_later", F.lit(True)))
     return (found.groupBy("unit_id", "user_id", "segment_id")

@@ -148,3 +148,9 @@ sizes AS (
 SELECT s.unit_id, count(*) AS rules, count(*) FILTER (WHERE member_rows > 0) AS rules_with_members,
        CAST(sum(member_rows) AS BIGINT) AS member_rows, coalesce(any_value(r.distinct_users), 0) AS distinct_users
 FROM sizes s LEFT JOIN reached r ON r.unit_id = s.unit_id GROUP BY s.unit_id"""
+
+DECODE_HISTORIES_SQL = f"""WITH {_LATER_HISTORIES}
+SELECT user_id, actions, CAST(len(actions) AS INTEGER) AS n_actions FROM good"""
+
+SEGMENT_USERS_SQL = f"""WITH {_LATER_HISTORIES}
+SELECT unit_id, user_id, segment_id FROM matches"""

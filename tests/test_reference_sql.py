@@ -20,6 +20,8 @@ CASES = {
     "validate_segment_rules": (segments.validate_segment_rules, segments_sql.VALIDATE_SEGMENT_RULES_SQL),
     "history_decode_rejects": (segments.history_decode_rejects, segments_sql.HISTORY_DECODE_REJECTS_SQL),
     "history_action_counts": (segments.history_action_counts, segments_sql.HISTORY_ACTION_COUNTS_SQL),
+    "decode_histories": (segments.decode_histories, segments_sql.DECODE_HISTORIES_SQL),
+    "segment_users": (segments.segment_users, segments_sql.SEGMENT_USERS_SQL),
     "segment_users_drop_bad": (segments.segment_users_drop_bad, segments_sql.SEGMENT_USERS_DROP_BAD_SQL),
     "segment_users_for_unit": (segments.segment_users_for_unit, segments_sql.SEGMENT_USERS_FOR_UNIT_SQL),
     "segment_users_merged_histories": (segments.segment_users_merged_histories,
@@ -55,6 +57,7 @@ CASES = {
     "team_daily_totals_jst": (scoreboard.team_daily_totals_jst, scoreboard_sql.TEAM_DAILY_TOTALS_JST_SQL),
     "team_window_active_users": (scoreboard.team_window_active_users, scoreboard_sql.TEAM_WINDOW_ACTIVE_USERS_SQL),
     "user_leaderboard": (scoreboard.user_leaderboard, scoreboard_sql.USER_LEADERBOARD_SQL),
+    "user_play_sessions": (scoreboard.user_play_sessions, scoreboard_sql.USER_PLAY_SESSIONS_SQL),
     "user_team_switches": (scoreboard.user_team_switches, scoreboard_sql.USER_TEAM_SWITCHES_SQL),
     "tokenize_lines": (textstream.tokenize_lines, textstream_sql.TOKENIZE_LINES_SQL),
     "stream_word_counts": (textstream.stream_word_counts, textstream_sql.STREAM_WORD_COUNTS_SQL),
