@@ -21,13 +21,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyho.session import scratch_path
 from tallyho.sources.tables import SCHEMAS, table_path
-from tallyho.streaming import per_batch
+from tallyho.streaming import minutes, per_batch
 from tallyho.streaming import scoreboard as live
 
 
-def _table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """The stored table as a stream, a file at a time; it may be one file or a folder of files."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1)
+def _table_stream(spark: SparkSession, base_dir: str, name: str, files_at_once: int | None = 1) -> DataFrame:
+    """The stored table as a stream, by default a file at a time; it may be one file or a folder of files."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_at_once:
+        reader = reader.option("maxFilesPerTrigger", files_at_once)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
         return reader.parquet(table_path(base_dir, name))
@@ -86,23 +88,32 @@ def scoreboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return team.unionByName(user)
 
 
-def team_score_panes_live(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled team results with early (5 min) and late (10 min) emission delays."""
-    root = scratch_path(spark, "team-panes")
-    events = live.parsed_events(_table_stream(spark, base_dir, "score_messages"), live.team_delay(60, 120),
-                                on="event_time")
+def _score_log(spark: SparkSession, base_dir: str, table: minutes.ScoreTable) -> DataFrame:
+    """All rows that a live score table has appended once the stored messages are read and the time after them has passed.
+
+    Files of a stored table may come in any order, so they are read in one portion.
+    """
+    root = scratch_path(spark, "score-table")
+    events = live.parsed_events(_table_stream(spark, base_dir, "score_messages", files_at_once=None))
     with _state_partitions(spark):
-        _drain(live.start_team_panes(events, f"{root}/panes", f"{root}/checkpoints", available_now=True))
-    return spark.read.parquet(f"{root}/panes")
+        _drain(minutes.start_score_table(events, table, f"{root}/rows", f"{root}/checkpoint", available_now=True))
+    minutes.finish_score_table(events, table, f"{root}/rows", f"{root}/checkpoint")
+    return spark.read.schema(f"{table.rows}, batch_id BIGINT").parquet(f"{root}/rows")
+
+
+def team_window_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The live team table at the end of the stream: the latest total per team and hour window."""
+    return minutes.latest_rows(_score_log(spark, base_dir, minutes.team_totals_table()), "team", "window_start")
+
+
+def team_score_panes_live(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The live change log: early results after 5 minutes, one on time, and late corrections after 10 minutes."""
+    return _score_log(spark, base_dir, minutes.team_panes_table()).drop("batch_id")
 
 
 def user_score_updates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The user score change log: running totals appended once per emission period."""
-    root = scratch_path(spark, "user-updates")
-    events = live.parsed_events(_table_stream(spark, base_dir, "score_messages"))
-    with _state_partitions(spark):
-        _drain(live.start_user_totals(events, f"{root}/user", f"{root}/checkpoints", available_now=True))
-    return spark.read.parquet(f"{root}/user")
+    """The user score change log: each running total, an hour after the user's first unreported message."""
+    return _score_log(spark, base_dir, minutes.user_updates_table()).drop("batch_id")
 
 
 def preview_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
