@@ -65,21 +65,22 @@ def _drain(*running: StreamingQuery) -> None:
 def scoreboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole scoreboard job: one parse feeding the team window table and the user table.
 
-    Events are stored first. The team windows then accept late events for two hours past
+    Events are stored first. The team windows then accept late events until two hours past
     their end, and the user totals accept all.
 
     Returns both tables' rows, tagged by ``output`` (``team`` or ``user``).
     """
     root = scratch_path(spark, "scoreboard")
     events = live.parsed_events(_table_stream(spark, base_dir, "score_messages"))
+    teams = minutes.team_totals_table()
     with _state_partitions(spark):
         _drain(live.start_events(events, f"{root}/events", f"{root}/checkpoints/events", available_now=True))
         stored = spark.readStream.schema(events.schema).parquet(f"{root}/events")
-        team_q = live.start_team_totals(stored.withWatermark("event_time", "120 minutes"), f"{root}/team",
-                                        f"{root}/checkpoints/team", available_now=True)
+        team_q = minutes.start_score_table(stored, teams, f"{root}/team", f"{root}/checkpoints/team", available_now=True)
         user_q = live.start_user_totals(stored, f"{root}/user", f"{root}/checkpoints/user", available_now=True)
         _drain(team_q, user_q)
-    team = spark.read.parquet(f"{root}/team").select(
+    minutes.finish_score_table(stored, teams, f"{root}/team", f"{root}/checkpoints/team")
+    team = spark.read.schema(f"{teams.rows}, {minutes.ADDED}").parquet(f"{root}/team").select(
         F.lit("team").alias("output"), F.col("team").alias("key"), "window_start", "total_score", "messages",
         "processing_time", "batch_id")
     user = spark.read.parquet(f"{root}/user").select(
@@ -98,22 +99,22 @@ def _score_log(spark: SparkSession, base_dir: str, table: minutes.ScoreTable) ->
     with _state_partitions(spark):
         _drain(minutes.start_score_table(events, table, f"{root}/rows", f"{root}/checkpoint", available_now=True))
     minutes.finish_score_table(events, table, f"{root}/rows", f"{root}/checkpoint")
-    return spark.read.schema(f"{table.rows}, batch_id BIGINT").parquet(f"{root}/rows")
+    return spark.read.schema(f"{table.rows}, {minutes.ADDED}").parquet(f"{root}/rows")
 
 
 def team_window_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The live team table at the end of the stream: the latest total per team and hour window."""
-    return minutes.latest_rows(_score_log(spark, base_dir, minutes.team_totals_table()), "team", "window_start")
+    return minutes.latest_rows(_score_log(spark, base_dir, minutes.team_totals_table()).drop("processing_time"), "team", "window_start")
 
 
 def team_score_panes_live(spark: SparkSession, base_dir: str) -> DataFrame:
     """The live change log: early results after 5 minutes, one on time, and late corrections after 10 minutes."""
-    return _score_log(spark, base_dir, minutes.team_panes_table()).drop("batch_id")
+    return _score_log(spark, base_dir, minutes.team_panes_table()).drop("processing_time", "batch_id")
 
 
 def user_score_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The user score change log: each running total, an hour after the user's first unreported message."""
-    return _score_log(spark, base_dir, minutes.user_updates_table()).drop("batch_id")
+    return _score_log(spark, base_dir, minutes.user_updates_table()).drop("processing_time", "batch_id")
 
 
 def preview_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:

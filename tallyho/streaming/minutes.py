@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyho.functions.times import MICROS_PER_SECOND, add_seconds, epoch_floor
+from tallyho.functions.times import MICROS_PER_SECOND, add_seconds, epoch_floor, format_jst
 from tallyho.operators.common import broadcast_bounded
 from tallyho.operators.windows import HOUR, SMALL_TABLE_ROWS, batch_watermarks, first_batch_at
 from tallyho.sources.sinks import write_batch
@@ -30,6 +30,8 @@ from tallyho.sources.sinks import write_batch
 MINUTE = 60
 MICROS = MINUTE * MICROS_PER_SECOND
 CLOCK = "frontier BIGINT, wm BIGINT"
+# Columns that every table's rows get when they are written.
+ADDED = "processing_time STRING, batch_id BIGINT"
 
 
 @dataclass(frozen=True)
@@ -51,8 +53,8 @@ class ScoreTable:
     """How one table follows from complete minutes.
 
     ``keys`` are the columns, besides the minute, that scores are summed by; with ``window_seconds``,
-    ``window_start`` may be one. ``advance(sums, state, marks, clock, keep)`` returns the ``rows`` to append and the
-    new ``state``. ``sums`` holds the keys, ``batch_minute``, ``score``, ``messages`` and the minute's watermark
+    ``window_start`` may be one. ``advance(sums, state, marks, clock, keep)`` returns the ``rows`` to append (the
+    emission time, in Japan time, joins them) and the new ``state``. ``sums`` holds the keys, ``batch_minute``, ``score``, ``messages`` and the minute's watermark
     ``wm``; ``marks`` has each minute's watermark once. ``keep(frame, name)`` stores a step that is used twice.
     """
 
@@ -107,7 +109,7 @@ def _portion(table: ScoreTable, target: str, root: str, disorder_minutes: int) -
         rows, state = table.advance(complete.join(broadcast_bounded(marks, SMALL_TABLE_ROWS), "batch_minute"), state, marks,
                                     Clock(frontier, wm, ended), keep)
         keep(state, "state")
-        write_batch(rows, target, number)
+        write_batch(rows.withColumn("processing_time", format_jst(F.current_timestamp())), target, number)
         keep(spark.createDataFrame([(frontier, wm)], CLOCK).coalesce(1), "clock")
         made[number] = here
         if number - 2 in made:
@@ -156,9 +158,11 @@ def _end(window_seconds: int, more: int = 0) -> Column:
     return add_seconds(F.col("window_start"), window_seconds + more)
 
 
-def team_totals_table(window_seconds: int = HOUR, lateness_seconds: int = 2 * HOUR) -> ScoreTable:
+def team_totals_table(window_seconds: int = HOUR, lateness_seconds: int = 2 * HOUR, only_final: bool = False) -> ScoreTable:
     """``team, window_start, total_score, messages, last_update`` of each window that a portion changes.
 
+    With ``only_final``, a window is reported once, when it can no longer change.
+
     A message counts unless its minute's watermark has reached its window's end plus the lateness. A
     window is forgotten at the same point.
     """
@@ -170,7 +174,8 @@ def team_totals_table(window_seconds: int = HOUR, lateness_seconds: int = 2 * HO
             F.sum("total_score").alias("total_score"), F.sum("messages").alias("messages"),
             F.max("last_update").alias("last_update"), F.max("new").alias("new")), "totals")
         still_open = F.coalesce(_time(clock.wm) < closed, F.lit(True))
-        return totals.where("new").drop("new"), totals.where(still_open).drop("new")
+        reported = F.lit(clock.ended) | ~still_open if only_final else F.col("new")
+        return totals.where(reported).drop("new"), totals.where(still_open).drop("new")
 
     columns = "team STRING, window_start TIMESTAMP, total_score BIGINT, messages BIGINT, last_update TIMESTAMP"
     return ScoreTable(("team", "window_start"), columns, columns, advance, window_seconds)

@@ -4,12 +4,8 @@
   redelivered copies (identical rows, arriving up to minutes apart) are
   removed with ``dropDuplicatesWithinWatermark`` on ``message_id``, whose
   state the event-time watermark frees.
-* Team totals: tumbling event-time windows with a watermark delay equal to
-  the allowed lateness, in update mode. Spark drops a row once the watermark
-  (the greatest event time of earlier batches, minus the lateness) has passed
-  its window's end, and frees the window's state at the same point.
-* Labelled team results (``EARLY``, ``ON_TIME``, ``LATE``) with emission
-  delays run in ``applyInPandasWithState`` keyed by team and window.
+* Team totals, labelled team results and held user totals follow the clock of
+  publish time (see :mod:`tallyho.streaming.minutes`).
 * User totals: a running aggregate per user with no watermark; it never
   resets and never drops late messages.
 
@@ -20,22 +16,14 @@ restarted query neither loses nor double-counts messages.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyho.functions.times import format_jst
 from tallyho.operators.scores import EVENT_COLUMNS, with_parsed_payload
 from tallyho.sources.sinks import write_batch
 
-PANE_SCHEMA = ("team STRING, window_start TIMESTAMP, pane_index INT, timing STRING, "
-               "total_score BIGINT, emitted_at_ms BIGINT")
-PANE_STATE = "total BIGINT, on_time_done BOOLEAN, due_at_ms BIGINT, pane_index INT, pending BOOLEAN"
-
 
 def parsed_events(messages: DataFrame, delay: str | None = None, on: str = "event_time") -> DataFrame:
     """Valid score events of a message stream, each ``message_id`` once.
@@ -45,9 +33,8 @@ def parsed_events(messages: DataFrame, delay: str | None = None, on: str = "even
 
     * for user totals, which never drop late messages, set no ``delay`` (the
       default): the ids of all messages stay in the state store on disk;
-    * for event-time windows, watermark ``event_time`` with a delay of at
-      least the lateness plus the window length, so that no row is removed
-      while its window still accepts rows (see :func:`team_delay`).
+    * to forget old ids, watermark ``on="publish_time"`` with a delay beyond which
+      no message is delivered for the first time.
     """
     valid = with_parsed_payload(messages).where(F.col("reason").isNull())
     events = valid.select(*EVENT_COLUMNS, "publish_time")
@@ -57,11 +44,6 @@ def parsed_events(messages: DataFrame, delay: str | None = None, on: str = "even
             .dropDuplicatesWithinWatermark(["message_id"]))
 
 
-def team_delay(window_minutes: int, lateness_minutes: int) -> str:
-    """Event-time watermark delay for the team streams: lateness plus one window."""
-    return f"{lateness_minutes + window_minutes} minutes"
-
-
 def distinct_messages(messages: DataFrame, delay: str | None = None) -> DataFrame:
     """Every message once, valid or not: redelivered copies removed by ``message_id``.
 
@@ -103,21 +85,6 @@ def _start(frame: DataFrame, target: str, checkpoint: str, mode: str, *, interva
     return writer.start()
 
 
-def team_window_totals(events: DataFrame, window: str = "60 minutes") -> DataFrame:
-    """Cumulative ``team, window_start, total_score, messages`` updates per window.
-
-    ``events`` carries the event-time watermark (see :func:`parsed_events`):
-    a row is dropped, and a window's state freed, once the watermark passes
-    its end. With the delay of :func:`team_delay` this accepts rows up to one
-    window longer than the lateness; the labelled stream
-    (:func:`team_panes`) applies the lateness exactly.
-    """
-    agg = (events
-           .groupBy(F.window("event_time", window).alias("w"), "team")
-           .agg(F.sum("score").cast("bigint").alias("total_score"), F.count(F.lit(1)).alias("messages")))
-    return agg.select("team", F.col("w.start").alias("window_start"), "total_score", "messages")
-
-
 def user_totals(events: DataFrame) -> DataFrame:
     """Cumulative ``user, total_score, messages`` updates; never reset, nothing dropped."""
     return (events.groupBy("user")
@@ -142,25 +109,6 @@ def start_events(events: DataFrame, target: str, checkpoint: str, *, interval: s
     return writer.start()
 
 
-def start_team_totals(events: DataFrame, target: str, checkpoint: str, *, window: str = "60 minutes",
-                      interval: str | None = None, available_now: bool = False) -> StreamingQuery:
-    """Append every updated team window total to the team table."""
-    return _start(team_window_totals(events, window), target, checkpoint, "update",
-                  interval=interval, available_now=available_now)
-
-
-def start_final_window_totals(events: DataFrame, target: str, checkpoint: str, *, window: str = "2 minutes",
-                              interval: str | None = None, available_now: bool = False) -> StreamingQuery:
-    """Emit each team window once, when the watermark closes it; late rows are dropped.
-
-    Pass events watermarked on ``event_time`` with no lateness (``team_delay(0, 0)``
-    would free de-duplication state at once; prefer a delay of one window,
-    which accepts rows up to one window late).
-    """
-    return _start(team_window_totals(events, window), target, checkpoint, "append",
-                  interval=interval, available_now=available_now)
-
-
 def start_user_totals(events: DataFrame, target: str, checkpoint: str, *, every: str | None = "60 minutes",
                       available_now: bool = False) -> StreamingQuery:
     """Append updated user totals to the user table, at most once per ``every`` of processing time."""
@@ -172,103 +120,3 @@ def start_rejects(messages: DataFrame, target: str, checkpoint: str, *, interval
     """Append invalid messages with their reason to the quarantine table."""
     return _start(rejected_events(messages), target, checkpoint, "append", interval=interval,
                   available_now=available_now, stamp=False)
-
-
-# --------------------------------------------------- labelled team results
-
-def pane_function(window_ms: int, lateness_ms: int, early_ms: int, late_ms: int, poll_ms: int = 60_000,
-                  watermark_delay_ms: int | None = None):
-    """State function for labelled team results of one (team, window).
-
-    Each call: (1) once the watermark reaches the window end, emit ``ON_TIME``
-    if the window holds a total; (2) once it reaches end plus lateness, emit
-    any unreported update as ``LATE``, drop new rows and free the state;
-    (3) add new rows and, if no emission is due, schedule one after the early
-    delay (before the end) or the late delay (after it); (4) emit ``EARLY`` or
-    ``LATE`` when that time has come. A short poll timeout lets the watermark
-    checks run when a window receives no new rows.
-    """
-    shift_ms = lateness_ms if watermark_delay_ms is None else watermark_delay_ms
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        team, window_start = key
-        start_ms = int(pd.Timestamp(window_start).value // 1_000_000) if not isinstance(window_start, int) \
-            else int(window_start)
-        end_ms = start_ms + window_ms
-        now = int(state.getCurrentProcessingTimeMs())
-        # The stream's watermark lags by its delay; add it back to get the
-        # greatest event time of earlier batches.
-        spark_wm = int(state.getCurrentWatermarkMs())
-        has_wm = spark_wm > 0
-        wm = spark_wm + shift_ms
-        total, on_time_done, due_at, pane, pending = (
-            state.get if state.exists else (0, False, None, 0, False))
-        # State values come back through pandas: nulls may be NaN, numbers numpy scalars.
-        total, pane = int(total), int(pane)
-        on_time_done, pending = bool(on_time_done), bool(pending)
-        due_at = None if due_at is None or pd.isna(due_at) else int(due_at)
-        seen_before = state.exists
-        out = []
-
-        def emit(timing: str) -> None:
-            nonlocal pane
-            out.append((team, pd.Timestamp(start_ms, unit="ms"), pane, timing, total, now))
-            pane += 1
-
-        if seen_before and has_wm and wm >= end_ms and not on_time_done:
-            emit("ON_TIME")
-            on_time_done, due_at, pending = True, None, False
-        if has_wm and wm >= end_ms + lateness_ms:
-            if pending:
-                emit("LATE")
-            state.remove()
-            yield pd.DataFrame(out, columns=["team", "window_start", "pane_index", "timing", "total_score",
-                                             "emitted_at_ms"])
-            return
-        delta, rows = 0, 0
-        if not state.hasTimedOut:
-            for pdf in batches:
-                delta += int(pdf["score"].sum())
-                rows += len(pdf)
-        if rows:
-            if not seen_before and has_wm and wm >= end_ms:
-                on_time_done = True  # first data after the end: no on-time result
-            total += delta
-            pending = True
-            if due_at is None:
-                due_at = now + (early_ms if not (has_wm and wm >= end_ms) else late_ms)
-        if pending and due_at is not None and now >= due_at:
-            emit("EARLY" if not (has_wm and wm >= end_ms) else "LATE")
-            pending, due_at = False, None
-        state.update((total, on_time_done, due_at, pane, pending))
-        wait = poll_ms if due_at is None else max(1, min(poll_ms, due_at - now))
-        state.setTimeoutDuration(wait)
-        yield pd.DataFrame(out, columns=["team", "window_start", "pane_index", "timing", "total_score",
-                                         "emitted_at_ms"])
-
-    return update
-
-
-def team_panes(events: DataFrame, window_minutes: int = 60, lateness_minutes: int = 120,
-               early_minutes: float = 5, late_minutes: float = 10) -> DataFrame:
-    """Labelled cumulative team results with processing-time emission delays.
-
-    ``events`` must carry the event-time watermark of
-    ``team_delay(window_minutes, lateness_minutes)``.
-    """
-    window_ms = window_minutes * 60_000
-    keyed = (events
-             .withColumn("window_start", F.window("event_time", f"{window_minutes} minutes").start)
-             # event_time stays: it carries the watermark the state function reads.
-             .select("team", "window_start", "score", "event_time"))
-    fn = pane_function(window_ms, lateness_minutes * 60_000, int(early_minutes * 60_000),
-                       int(late_minutes * 60_000), watermark_delay_ms=(lateness_minutes + window_minutes) * 60_000)
-    return keyed.groupBy("team", "window_start").applyInPandasWithState(
-        fn, PANE_SCHEMA, PANE_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
-
-
-def start_team_panes(events: DataFrame, target: str, checkpoint: str, *, interval: str | None = None,
-                     available_now: bool = False, **options) -> StreamingQuery:
-    """Append every labelled team result to the team table."""
-    return _start(team_panes(events, **options), target, checkpoint, "append", interval=interval,
-                  available_now=available_now)

@@ -46,12 +46,19 @@ def test_team_totals_do_not_depend_on_files_and_stops(spark, data_root, scratch,
     parts = [rows[i:i + size] for i in range(0, len(rows), size)]
     log = run(spark, f"{scratch}/team-totals-{files}", parts, minutes.team_totals_table())
     found = minutes.latest_rows(log, "team", "window_start")
-    assert rows_of_spark(found.drop("last_update")) == rows_of_spark(scoreboard.team_window_totals(spark, f"{data_root}/sf0.01"))
+    assert rows_of_spark(found.drop("last_update", "processing_time")) == rows_of_spark(scoreboard.team_window_totals(spark, f"{data_root}/sf0.01"))
     counted = windows.replay(scores.valid_messages(spark.read.parquet(f"{data_root}/sf0.01/score_messages.parquet")), 3600, 7200).where("not dropped")
     latest = counted.groupBy("team", "window_start").agg(F.max("batch_minute").alias("last_update"))
     assert rows_of_spark(found.select("team", "window_start", "last_update")) == rows_of_spark(latest)
 
 
+def test_final_windows_are_reported_once(spark, data_root, scratch):
+    rows = messages(data_root)
+    log = run(spark, f"{scratch}/final", [rows[:9000], rows[9000:]], minutes.team_totals_table(120, 0, only_final=True))
+    assert rows_of_spark(log.select("team", "window_start", "total_score", "messages")) == rows_of_spark(
+        scoreboard.team_window_totals_final_only(spark, f"{data_root}/sf0.01"))
+
+
 def test_panes_without_delays_equal_the_replayed_log(spark, data_root, scratch):
     rows = messages(data_root)
     parts = [rows[:len(rows) // 3], rows[len(rows) // 3:]]

@@ -16,7 +16,7 @@ from tallyho.functions.text import words
 from tallyho.operators import records
 from tallyho.plans import live as live_plans
 from tallyho.plans import scoreboard as batch_scoreboard
-from tallyho.streaming import per_batch
+from tallyho.streaming import minutes, per_batch
 from tallyho.streaming import scoreboard as live
 
 LINE_SCHEMA = pa.schema([("line_offset", pa.int64()), ("received_at", pa.timestamp("us", tz="UTC")),
@@ -117,11 +117,12 @@ def test_streamed_team_and_user_totals(spark, scratch):
     write_batches(f"{root}/in", message_batches(), MESSAGE_SCHEMA)
     stream = spark.readStream.schema("message_id STRING, publish_time TIMESTAMP, timestamp_ms BIGINT, value STRING") \
         .option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
-    teams = live.start_team_totals(live.parsed_events(stream, live.team_delay(60, 120), on="event_time"),
-                                   f"{root}/team", f"{root}/ck-team", available_now=True)
+    table = minutes.team_totals_table()
+    teams = minutes.start_score_table(live.parsed_events(stream), table, f"{root}/team", f"{root}/ck-team", available_now=True)
     users = live.start_user_totals(live.parsed_events(stream), f"{root}/user", f"{root}/ck-user", available_now=True)
     teams.awaitTermination(180)
     users.awaitTermination(180)
+    minutes.finish_score_table(live.parsed_events(stream), table, f"{root}/team", f"{root}/ck-team")
     team_rows = spark.read.parquet(f"{root}/team").collect()
     last = {}
     for r in sorted(team_rows, key=lambda r: r.batch_id):
@@ -133,56 +134,6 @@ def test_streamed_team_and_user_totals(spark, scratch):
     assert user_last == {"u1": 19, "u2": 107, "u3": 3}
 
 
-class FakeState:
-    """A stand-in for Spark's GroupState with a settable clock and watermark."""
-
-    def __init__(self):
-        self.value, self.now, self.wm, self.timed_out = None, 0, 0, False
-
-    exists = property(lambda self: self.value is not None)
-    get = property(lambda self: self.value)
-    hasTimedOut = property(lambda self: self.timed_out)
-
-    def getCurrentProcessingTimeMs(self):
-        return self.now
-
-    def getCurrentWatermarkMs(self):
-        return self.wm
-
-    def update(self, value):
-        self.value = value
-
-    def remove(self):
-        self.value = None
-
-    def setTimeoutDuration(self, ms):
-        pass
-
-
-def test_pane_function_delays_and_labels():
-    import pandas as pd
-    minute = 60_000
-    fn = live.pane_function(window_ms=60 * minute, lateness_ms=120 * minute, early_ms=2_000, late_ms=5_000,
-                            watermark_delay_ms=180 * minute)
-    state, key = FakeState(), ("red", BASE_MS)
-
-    def call(scores, now, wm_raw=None, timed_out=False):
-        state.now, state.timed_out = now, timed_out
-        state.wm = 0 if wm_raw is None else BASE_MS + wm_raw - 180 * minute
-        batch = [pd.DataFrame({"score": scores})] if scores else []
-        return [tuple(r) for out in fn(key, iter(batch), state) for r in out[["timing", "total_score"]].values]
-
-    state.wm = 0
-    assert call([5], now=1_000) == []                         # early result scheduled for 3 s
-    assert call([], now=3_500, timed_out=True) == [("EARLY", 5)]
-    assert call([2], now=4_000, wm_raw=10 * minute) == []
-    assert call([], now=7_000, wm_raw=70 * minute, timed_out=True) == [("ON_TIME", 7)]
-    assert call([1], now=8_000, wm_raw=80 * minute) == []     # late result scheduled for 13 s
-    assert call([], now=13_500, wm_raw=80 * minute, timed_out=True) == [("LATE", 8)]
-    assert call([100], now=14_000, wm_raw=200 * minute) == []  # expired: dropped, state freed
-    assert not state.exists
-
-
 def test_message_dedup_stream_resumes_without_repeats(spark, scratch):
     root = tempfile.mkdtemp(dir=scratch)
     batches = message_batches()
@@ -221,6 +172,5 @@ def test_scoreboard_totals_count_each_message_once(spark, data_root):
         last[row.output, row.key, row.window_start] = (row.total_score, row.messages)
     users = {("user", r.user, None): (r.total_score, r.messages) for r in batch_scoreboard.user_running_totals(spark, base).collect()}
     assert {key: total for key, total in last.items() if key[0] == "user"} == users
-    # The stored table arrives in one batch, so no watermark has dropped anything yet.
-    teams = {("team", r.team, r.window_start): r.all_total for r in batch_scoreboard.team_window_reconciliation(spark, base).collect()}
-    assert {key: total for key, (total, _) in last.items() if key[0] == "team"} == teams
+    teams = {("team", r.team, r.window_start): (r.total_score, r.messages) for r in batch_scoreboard.team_window_totals(spark, base).collect()}
+    assert {key: total for key, total in last.items() if key[0] == "team"} == teams
