@@ -37,28 +37,40 @@ def integer_field(v: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(field) == "BIGINT", F.try_variant_get(field, "$", "bigint"))
 
 
-def with_json_records(df: DataFrame, value_col: str = "value", out_col: str = "records",
-                      fields: Sequence[str] = SUMMARY_FIELDS) -> DataFrame:
-    """Add ``out_col``: the line's records as ``struct(record_index, <fields>, corrupt)``.
-
-    Explode it with ``inline`` to get one row per record. The line is parsed
-    once, in its own projection, and the parsed value is then classified and
-    read; each step is a JVM expression.
-    """
-    value = F.col(value_col)
+def _with_parsed_lines(df: DataFrame, value: Column) -> DataFrame:
+    """Add ``_parsed``, ``_elements`` and ``_kind`` (``blank``, ``object``, ``array`` or ``corrupt``) of each line."""
     mark = F.md5(value)
     staged = df.withColumn("_whole", F.try_variant_get(
         F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), mark, F.lit('"]'))), "$", "array<variant>"))
     alone = (F.size("_whole") == 2) & (F.try_variant_get(F.get("_whole", F.lit(1)), "$", "string") == mark)
     staged = staged.withColumn("_parsed", F.when(alone, F.get("_whole", F.lit(0))))
     staged = staged.withColumn("_elements", F.try_variant_get(F.col("_parsed"), "$", "array<variant>"))
-    staged = staged.withColumn(
+    return staged.withColumn(
         "_kind",
         F.when(value.rlike(BLANK_LINE), F.lit("blank"))
         .when(_is_object(F.col("_parsed")), F.lit("object"))
         .when(F.col("_elements").isNotNull() & F.forall(F.col("_elements"), _is_object), F.lit("array"))
         .otherwise(F.lit("corrupt")),
-    )
+    ).drop("_whole")
+
+
+def with_json_objects(df: DataFrame, value_col: str = "value", out_col: str = "objects") -> DataFrame:
+    """Add ``out_col``: the line's objects as variants, none for a blank line, and one null for a corrupt one."""
+    kind = F.col("_kind")
+    objects = (F.when(kind == "object", F.array("_parsed")).when(kind == "array", F.col("_elements"))
+               .when(kind == "corrupt", F.array(F.lit(None).cast("variant"))))
+    return _with_parsed_lines(df, F.col(value_col)).withColumn(out_col, objects).drop("_parsed", "_elements", "_kind")
+
+
+def with_json_records(df: DataFrame, value_col: str = "value", out_col: str = "records",
+                      fields: Sequence[str] = SUMMARY_FIELDS) -> DataFrame:
+    """Add ``out_col``: the line's records as ``struct(record_index, <fields>, corrupt)``.
+
+    Explode it with ``inline`` to get one row per record. The line is parsed
+    once, in its own projection, and the parsed value is then classified and
+    read; each step is a JVM expression.
+    """
+    staged = _with_parsed_lines(df, F.col(value_col))
 
     def record(v: Column | None, index: Column, corrupt: bool) -> Column:
         cols = [index.cast("int").alias("record_index")]
@@ -74,4 +86,4 @@ def with_json_records(df: DataFrame, value_col: str = "value", out_col: str = "r
         .when(kind == "array", F.transform(F.col("_elements"), lambda e, i: record(e, i, False)))
         .otherwise(F.array(record(None, F.lit(0), True)))
     )
-    return staged.withColumn(out_col, records).drop("_whole", "_parsed", "_elements", "_kind")
+    return staged.withColumn(out_col, records).drop("_parsed", "_elements", "_kind")

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyho.operators import words
 from tallyho.session import scratch_path
 from tallyho.sources.tables import SCHEMAS, table_path
-from tallyho.streaming import minutes, per_batch
+from tallyho.streaming import minutes, per_batch, topic
 from tallyho.streaming import scoreboard as live
 
 
@@ -117,19 +118,28 @@ def user_score_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return _score_log(spark, base_dir, minutes.user_updates_table()).drop("processing_time", "batch_id")
 
 
+def ingest_score_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed score events from the topic's records, landed by the streaming job; the rest goes to a quarantine table."""
+    root = scratch_path(spark, "topic")
+    with _state_partitions(spark):
+        _drain(topic.start_topic_ingestion(_table_stream(spark, base_dir, "topic_records"), f"{root}/events", f"{root}/quarantine",
+                                           f"{root}/checkpoint", available_now=True))
+    return spark.read.schema(f"{topic.EVENTS}, batch_id BIGINT").parquet(f"{root}/events").drop("batch_id")
+
+
 def preview_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-batch word counts with the first rows of every batch printed to the console."""
+    """Word counts of each 10-second batch, with the first rows of the first batches printed to the console."""
     root = scratch_path(spark, "word-preview")
-    stream = _table_stream(spark, base_dir, "text_lines")
-    _drain(per_batch.run_per_batch(stream, per_batch.batch_word_counts, f"{root}/counts", f"{root}/checkpoints",
+    stream = _table_stream(spark, base_dir, "text_lines", files_at_once=None)
+    _drain(per_batch.run_per_batch(stream, words.batch_word_counts, f"{root}/counts", f"{root}/checkpoints",
                                    available_now=True, preview_rows=10))
-    return spark.read.parquet(f"{root}/counts")
+    return spark.read.schema("batch_start TIMESTAMP, word STRING, count BIGINT").parquet(f"{root}/counts")
 
 
 def stream_json_summary_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-batch JSON summary with each batch's schema inferred from its own lines."""
+    """JSON summary of each 10-second batch, with its schema inferred from its own lines."""
     root = scratch_path(spark, "json-inferred")
-    stream = _table_stream(spark, base_dir, "json_lines")
-    _drain(per_batch.run_per_batch(stream, per_batch.batch_json_summary_inferred, f"{root}/summary",
+    stream = _table_stream(spark, base_dir, "json_lines", files_at_once=None)
+    _drain(per_batch.run_per_batch(stream, per_batch.json_summary_inferred, f"{root}/summary",
                                    f"{root}/checkpoints", available_now=True, preview_rows=20))
-    return spark.read.parquet(f"{root}/summary")
+    return spark.read.schema("batch_start TIMESTAMP, a_id STRING, b_id STRING, sum_count DOUBLE, count_type STRING, missing STRING").parquet(f"{root}/summary")

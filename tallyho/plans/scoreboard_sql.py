@@ -196,3 +196,15 @@ gaps AS (
 SELECT "user", min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS messages,
        CAST(sum(score) AS BIGINT) AS total_score
 FROM numbered GROUP BY "user", session"""
+
+_TIME_HEADER = "decode(list_filter(headers, lambda h: h.key = 'timestamp_ms')[-1].value)"
+
+# The topic's records take the place of the stored messages.
+INGEST_SCORE_TOPIC_SQL = f"""WITH score_messages AS (
+  SELECT "partition" || '-' || "offset" AS message_id, "timestamp" AS publish_time, decode(value) AS value,
+         {_strict(_TIME_HEADER, 'BIGINT')} AS timestamp_ms
+  FROM topic_records
+), {PARSED}
+SELECT CAST(split_part(message_id, '-', 1) AS INTEGER) AS "partition", CAST(split_part(message_id, '-', 2) AS BIGINT) AS "offset",
+       "user", team, score, payload_ts, event_time
+FROM events"""

@@ -6,14 +6,20 @@ Targets are either a path (written as Parquet, or ``fmt``) or, with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyho.operators.common import staged
+
 
 def overwrite_table(df: DataFrame, target: str, fmt: str = "parquet", *, as_table: bool = False,
                     partition_by: list[str] | None = None) -> None:
-    """Replace the target's whole contents with ``df``, creating it if missing."""
-    writer = df.write.mode("overwrite").format(fmt)
+    """Replace the target's whole contents with ``df``, creating it if missing.
+
+    The new rows are first stored in the scratch folder. A job that fails on the way
+    leaves the old table as it was, and ``df`` may read the table it replaces.
+    """
+    writer = staged(df, "replacement").write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if as_table:
@@ -47,3 +53,20 @@ def preview(df: DataFrame, rows: int = 20, label: str | None = None) -> None:
     if label:
         print(label)
     df.show(rows, truncate=False)
+
+
+def preview_batches(df: DataFrame, rows: int = 10, batches: int = 20, by: str = "batch_start") -> None:
+    """Print the first ``rows`` rows of each of the first ``batches`` batches, in order of ``by``.
+
+    Only those rows reach the driver, however much a portion of the stream holds.
+    """
+    others = [name for name in df.columns if name != by]
+    first = F.broadcast(df.select(by).distinct().orderBy(by).limit(batches))
+    place = F.row_number().over(Window.partitionBy(by).orderBy(*others))
+    shown = df.join(first, by).withColumn("_place", place).where(F.col("_place") <= rows).orderBy(by, "_place")
+    last = None
+    for row in shown.collect():
+        if row[by] != last:
+            print(f"{by} {row[by]}")
+            last = row[by]
+        print("  ", *(f"{name}={row[name]}" for name in others))

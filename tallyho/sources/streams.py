@@ -13,19 +13,19 @@ from tallyho.functions.numbers import strict_integer
 from tallyho.sources.tables import SCHEMAS
 
 
-def broker_messages(records: DataFrame, time_header: str = "timestamp_ms") -> DataFrame:
+def broker_messages(records: DataFrame, time_header: str = "timestamp_ms", *keep: str) -> DataFrame:
     """Score messages from records as a broker's connector hands them over.
 
     ``records`` has ``partition``, ``offset``, ``timestamp``, a binary ``value`` and
     ``headers`` (array of key and binary value). The event time is that of the last
     header named ``time_header``; if it is missing or no integer, ``timestamp_ms`` is
-    null and the message is rejected later. Works on stored and on streamed records.
+    null and the message is rejected later. ``keep`` names further columns to keep. Works on stored and on streamed records.
     """
     named = F.filter("headers", lambda h: h["key"] == time_header)
     time = F.get(named, F.size(named) - 1)["value"].cast("string")
     return records.select(
         F.concat_ws("-", "partition", "offset").alias("message_id"), F.col("timestamp").alias("publish_time"),
-        strict_integer(time, "bigint").alias("timestamp_ms"), F.col("value").cast("string").alias("value"), "partition", "offset")
+        strict_integer(time, "bigint").alias("timestamp_ms"), F.col("value").cast("string").alias("value"), "partition", "offset", *keep)
 
 
 def read_event_stream(spark: SparkSession, path: str | None = None, fmt: str = "parquet",

@@ -16,6 +16,8 @@ SCHEMAS = {
     "segment_rules": "id BIGINT, unit_id INT, action_id BIGINT, frequency INT, symbol INT",
     "text_lines": "line_offset BIGINT, received_at TIMESTAMP, value STRING",
     "json_lines": "line_offset BIGINT, received_at TIMESTAMP, value STRING",
+    "topic_records": "partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY, "
+                     "headers ARRAY<STRUCT<key: STRING, value: BINARY>>",
 }
 
 

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyho.functions.json import BLANK_LINE, SUMMARY_FIELDS
+from tallyho.functions.json import SUMMARY_FIELDS, with_json_objects
 from tallyho.operators import records, words
 from tallyho.operators.ranking import top_k_with_ties
-from tallyho.sources.sinks import preview, write_batch
+from tallyho.sources.sinks import preview, preview_batches, write_batch
 
 BatchTransform = Callable[[DataFrame], DataFrame]
 
@@ -29,6 +29,7 @@ def run_per_batch(stream: DataFrame, transform: BatchTransform, target: str, che
                   query_name: str | None = None) -> StreamingQuery:
     """Start a query that applies ``transform`` to each micro-batch and writes the result.
 
+    ``preview_rows`` prints the first rows of each result, or of each 10-second batch in it.
     ``available_now`` processes what the source holds and stops (replays and
     tests); otherwise batches are triggered every ``interval``.
     """
@@ -38,7 +39,10 @@ def run_per_batch(stream: DataFrame, transform: BatchTransform, target: str, che
         result = transform(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if preview_rows:
-                preview(result, preview_rows, f"batch {batch_id}")
+                if "batch_start" in result.columns:
+                    preview_batches(result, preview_rows)
+                else:
+                    preview(result, preview_rows, f"batch {batch_id}")
             write_batch(result, target, batch_id)
         finally:
             result.unpersist()
@@ -80,38 +84,27 @@ def batch_json_summary_sql(batch: DataFrame) -> DataFrame:
         f"SELECT a_id, b_id, SUM(count) AS SUM FROM {records.SUMMARY_VIEW} GROUP BY a_id, b_id")
 
 
-class MissingSummaryField(ValueError):
-    """A batch's inferred schema lacks one of the summary fields."""
+def json_summary_inferred(lines: DataFrame) -> DataFrame:
+    """The summary of each 10-second batch, with every field's type inferred from that batch's own lines.
 
-
-def batch_json_summary_inferred(batch: DataFrame) -> DataFrame:
-    """The summary with the batch's schema inferred from its own lines.
-
-    The schema is the merge of every line's JSON shape, computed by one
-    aggregate in the JVM (``schema_of_variant_agg``); arrays of objects count
-    by their element shape. Fields take the inferred type, so a batch with a
-    fractional count sums doubles, and a batch lacking one of ``a_id``,
-    ``b_id`` or ``count`` fails, as an inferred reader would.
+    A field's type is the narrowest that holds all its values: ``count`` is a whole number in one
+    batch, a fraction in the next and text in a third. Sums and keys of all batches must fit one table. So
+    ``sum_count`` is a DOUBLE, keys are text, and ``count_type`` names the type that was inferred. Text is summed
+    as far as it is a number. A batch none of whose lines holds one of the fields can't be summed: it
+    gives one row that names them in ``missing``.
     """
-    lines = batch.where(~F.col("value").rlike(BLANK_LINE)).select(F.try_parse_json("value").alias("v"))
-    elements = F.try_variant_get(F.col("v"), "$", "array<variant>")
-    docs = lines.select(F.explode_outer(F.when(elements.isNotNull(), elements)
-                                        .otherwise(F.array(F.col("v")))).alias("doc"))
-    fields = SUMMARY_FIELDS
-    shapes = docs.agg(*[F.schema_of_variant_agg(F.try_variant_get("doc", f"$.{f}", "variant")).alias(f)
-                        for f in fields]).collect()[0]
-    types = {f: _spark_type(shapes[f]) for f in fields}
-    missing = [f for f in fields if types[f] is None]
-    if missing:
-        raise MissingSummaryField(f"batch has no field {missing}; inferred {shapes.asDict()}")
-    typed = docs.select(*[F.try_variant_get("doc", f"$.{f}", types[f]).alias(f) for f in fields])
-    return typed.groupBy("a_id", "b_id").agg(F.sum("count").alias("sum_count"))
-
-
-def _spark_type(shape: str | None) -> str | None:
-    """Spark type for an inferred field shape; None when no line holds the field."""
-    if shape is None or shape == "VOID":
-        return None
-    if shape in ("BIGINT", "DOUBLE", "STRING", "BOOLEAN") or shape.startswith("DECIMAL"):
-        return shape.lower()
-    return "string"
+    docs = (with_json_objects(words.with_batch_start(lines).select("batch_start", "value"))
+            .select("batch_start", F.explode("objects").alias("doc")))
+    field = lambda name: F.try_variant_get("doc", f"$.{name}", "variant")
+    shapes = docs.groupBy("batch_start").agg(*[F.schema_of_variant_agg(field(name)).alias(f"{name}_type") for name in SUMMARY_FIELDS])
+    absent = lambda name: F.coalesce(F.col(f"{name}_type"), F.lit("VOID")) == "VOID"
+    missing = F.array_join(F.array_compact(F.array(*[F.when(absent(name), name) for name in SUMMARY_FIELDS])), ", ")
+    shapes = shapes.select("batch_start", "count_type", F.nullif(missing, F.lit("")).alias("missing"))
+    text = lambda name: F.try_variant_get("doc", f"$.{name}", "string")
+    sums = docs.groupBy("batch_start", text("a_id").alias("a_id"), text("b_id").alias("b_id")).agg(
+        F.sum(text("count").try_cast("double")).alias("sum_count"))
+    whole = F.col("missing").isNull()
+    summed = sums.join(shapes.where(whole), "batch_start").select("batch_start", "a_id", "b_id", "sum_count", "count_type", "missing")
+    unsummed = shapes.where(~whole).select("batch_start", *[F.lit(None).cast(t).alias(n) for n, t in
+                                           (("a_id", "string"), ("b_id", "string"), ("sum_count", "double"))], "count_type", "missing")
+    return summed.unionByName(unsummed)

@@ -10,7 +10,8 @@ import pytest
 
 from tallyho.session import build_session
 
-TABLES = ("score_messages", "user_histories", "checked_histories", "segment_rules", "text_lines", "json_lines")
+TABLES = ("score_messages", "user_histories", "checked_histories", "segment_rules", "text_lines", "json_lines",
+          "topic_records")
 
 
 @pytest.fixture(scope="session")

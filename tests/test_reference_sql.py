@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyho.plans import jsonstream, jsonstream_sql, scoreboard, scoreboard_sql, segments, segments_sql
+from tallyho.plans import jsonstream, jsonstream_sql, live, scoreboard, scoreboard_sql, segments, segments_sql
 from tallyho.plans import textstream, textstream_sql
 
 from compare import assert_same
@@ -57,6 +57,7 @@ CASES = {
     "team_daily_totals_jst": (scoreboard.team_daily_totals_jst, scoreboard_sql.TEAM_DAILY_TOTALS_JST_SQL),
     "team_window_active_users": (scoreboard.team_window_active_users, scoreboard_sql.TEAM_WINDOW_ACTIVE_USERS_SQL),
     "user_leaderboard": (scoreboard.user_leaderboard, scoreboard_sql.USER_LEADERBOARD_SQL),
+    "ingest_score_topic": (live.ingest_score_topic, scoreboard_sql.INGEST_SCORE_TOPIC_SQL),
     "user_play_sessions": (scoreboard.user_play_sessions, scoreboard_sql.USER_PLAY_SESSIONS_SQL),
     "user_team_switches": (scoreboard.user_team_switches, scoreboard_sql.USER_TEAM_SWITCHES_SQL),
     "tokenize_lines": (textstream.tokenize_lines, textstream_sql.TOKENIZE_LINES_SQL),

@@ -16,7 +16,8 @@ from tallyho.functions.text import words
 from tallyho.operators import records
 from tallyho.plans import live as live_plans
 from tallyho.plans import scoreboard as batch_scoreboard
-from tallyho.streaming import minutes, per_batch
+from tallyho.sources.sinks import overwrite_table
+from tallyho.streaming import minutes, per_batch, topic
 from tallyho.streaming import scoreboard as live
 
 LINE_SCHEMA = pa.schema([("line_offset", pa.int64()), ("received_at", pa.timestamp("us", tz="UTC")),
@@ -63,10 +64,51 @@ def test_json_summary_forms_agree(spark):
     assert corrupt == ["oops"]
 
 
-def test_inferred_summary_fails_without_a_field(spark):
-    df = spark.createDataFrame(lines(['{"a_id":1}']))
-    with pytest.raises(per_batch.MissingSummaryField):
-        per_batch.batch_json_summary_inferred(df)
+def test_types_are_inferred_for_each_ten_seconds(spark, scratch, capsys):
+    values = [['{"a_id":1,"b_id":1,"count":2}', '{"a_id":2,"b_id":1,"count":3} junk'], ['[{"a_id":1,"b_id":1,"count":2.5}]', ""],
+              ['{"a_id":1,"count":7}'], ['{"a_id":"x","b_id":1,"count":"7"}', '{"a_id":"x","b_id":1,"count":"n"}']]
+    rows = [{**line, "received_at": line["received_at"] + dt.timedelta(seconds=10 * i)} for i, batch in enumerate(values) for line in lines(batch)]
+    base = tempfile.mkdtemp(dir=scratch)
+    write_batches(f"{base}/json_lines.parquet", [rows], LINE_SCHEMA)
+    found = live_plans.stream_json_summary_inferred(spark, base).orderBy("batch_start", "a_id").collect()
+    assert [tuple(r)[1:4] + (r.missing,) for r in found] == [
+        (None, None, None, None), ("1", "1", 2.0, None), ("1", "1", 2.5, None), (None, None, None, "b_id"), ("x", "1", 7.0, None)]
+    assert found[1].count_type == "BIGINT" and found[4].count_type == "STRING"
+    write_batches(f"{base}/text_lines.parquet", [[{**row, "value": "a b a"} for row in rows]], LINE_SCHEMA)
+    capsys.readouterr()
+    assert live_plans.preview_word_counts(spark, base).count() == 8
+    assert capsys.readouterr().out.count("batch_start 2026") == 4
+
+
+def test_a_topic_is_landed_once_with_rejects_in_quarantine(spark, scratch):
+    # Made-up records: (offset, value, headers)
+    good = [("timestamp_ms", b"5"), ("client", None), ("timestamp_ms", b"1772409600000")]
+    records = [(0, b"ann,red,3,1", good), (1, b"ann,red,3,1", good), (2, None, good), (3, b"bob,red,x,1", good), (4, b"bob,red,1,1", []),
+               (5, b"bob,red,1,1", [("Timestamp_ms", b"1")]), (6, b"bob,red,1,1", [("timestamp_ms", b"soon")]), (7, b"bob,red,1,1", None)]
+    rows = [{"partition": 1, "offset": o, "timestamp": dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc), "key": None, "value": v,
+             "headers": h and [{"key": k, "value": b} for k, b in h]} for o, v, h in records]
+    schema = pa.schema([("partition", pa.int32()), ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC")), ("key", pa.binary()),
+                        ("value", pa.binary()), ("headers", pa.list_(pa.struct([("key", pa.string()), ("value", pa.binary())])))])
+    base = tempfile.mkdtemp(dir=scratch)
+    for parts in ([rows[:3]], [rows[:3], rows[2:] + rows[:2]]):  # stopped, then started again with copies
+        write_batches(f"{base}/topic_records.parquet", parts, schema)
+        query = topic.start_topic_ingestion(live_plans._table_stream(spark, base, "topic_records"), f"{base}/events", f"{base}/bad",
+                                            f"{base}/checkpoint", available_now=True)
+        assert query.awaitTermination(120)
+    assert sorted(r.offset for r in spark.read.parquet(f"{base}/events").collect()) == [0, 1]
+    bad = {r.offset: r.reason for r in spark.read.parquet(f"{base}/bad").collect()}
+    assert bad.keys() == {2, 3, 4, 5, 6, 7} and bad[3] == "bad_score" and {bad[i] for i in (4, 5, 6, 7)} == {"no_event_time"}
+    assert spark.read.parquet(f"{base}/bad").count() == 6 and all(bad.values())
+
+
+def test_a_failing_job_leaves_the_old_table(spark, scratch):
+    target = f"{scratch}/replaced"
+    overwrite_table(spark.range(3), target)
+    with pytest.raises(Exception, match="broken"):
+        overwrite_table(spark.range(100).where(F.when(F.col("id") == 99, F.raise_error(F.lit("broken"))).otherwise(True)), target)
+    assert spark.read.parquet(target).count() == 3
+    overwrite_table(spark.read.parquet(target).where("id > 0"), target)
+    assert spark.read.parquet(target).count() == 2
 
 
 def test_word_counts_restart_each_batch_and_resume(spark, scratch):
