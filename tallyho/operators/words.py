@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.functions.text import with_value_counts, words
-from tallyho.functions.times import epoch_floor
+from tallyho.functions.times import add_seconds, epoch_floor
+from tallyho.operators.ranking import top_k_with_ties
 
 BATCH_SECONDS = 10
+HOUR_SECONDS = 3_600
 
 
 def with_batch_start(lines: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
@@ -75,3 +77,20 @@ def heavy_words(lines: DataFrame, support: float = 0.001, slack: float = 0.0009)
     counted = (per_line.join(wanted, "word", "inner").groupBy("word")
                .agg(F.sum("count").cast("double").alias("est_count")))
     return counted.where(F.col("est_count") >= F.lit(support * total))
+
+
+def trending(hourly: DataFrame, k: int = 10) -> DataFrame:
+    """``hour_start, rank, word, count, previous, growth``: the words whose use rises most from one hour to the next.
+
+    ``hourly`` has (hour_start, word, count) once each. ``growth`` is the rise squared, divided by both hours' uses
+    together. It is compared as a fraction of whole numbers, so that equal ones share a rank.
+    """
+    before = hourly.select(add_seconds(F.col("hour_start"), HOUR_SECONDS).alias("hour_start"), "word", F.col("count").alias("previous"))
+    pairs = (hourly.join(before, ["hour_start", "word"], "left").withColumn("previous", F.coalesce("previous", F.lit(0)))
+             .where(F.col("count") > F.col("previous")))
+    rise, uses = F.col("count") - F.col("previous"), F.col("count") + F.col("previous")
+    growth = (rise.cast("double") * rise) / uses
+    # Equal fractions have the same quotient, but so may two that differ by less than a double can tell.
+    pairs = pairs.withColumn("growth", growth).withColumn("exact", F.struct(
+        "growth", ((rise.cast("decimal(19,0)") * rise) % uses).cast("double") / uses))
+    return top_k_with_ties(pairs, ["hour_start"], "exact", k).select("hour_start", "rank", "word", "count", "previous", "growth")

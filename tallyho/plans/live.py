@@ -136,6 +136,19 @@ def preview_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema("batch_start TIMESTAMP, word STRING, count BIGINT").parquet(f"{root}/counts")
 
 
+def trending_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words of each hour whose use rises most over the hour before, from counts that a stream keeps.
+
+    Each portion of the stream appends its words' counts per hour, and a portion that runs again
+    replaces its own. So an hour's lines may be read late, or in several portions.
+    """
+    root = scratch_path(spark, "hourly-words")
+    stream = _table_stream(spark, base_dir, "text_lines", files_at_once=None)
+    _drain(per_batch.run_per_batch(stream, per_batch.hourly_word_counts, f"{root}/counts", f"{root}/checkpoints", available_now=True))
+    counts = spark.read.schema("hour_start TIMESTAMP, word STRING, count BIGINT").parquet(f"{root}/counts")
+    return words.trending(counts.groupBy("hour_start", "word").agg(F.sum("count").alias("count")))
+
+
 def stream_json_summary_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
     """JSON summary of each 10-second batch, with its schema inferred from its own lines."""
     root = scratch_path(spark, "json-inferred")

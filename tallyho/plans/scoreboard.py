@@ -210,6 +210,11 @@ def user_team_switches(spark: SparkSession, base_dir: str) -> DataFrame:
             .where(F.col("teams") >= 2))
 
 
+def player_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the players who first played on a day (in Japan), the share that plays again on each later day."""
+    return sessions.retention(_valid(spark, base_dir))
+
+
 # ------------------------------------------------------- production jobs
 
 def run_score_quarantine(spark: SparkSession, base_dir: str, rejects_target: str, drops_target: str,

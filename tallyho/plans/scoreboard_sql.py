@@ -208,3 +208,10 @@ INGEST_SCORE_TOPIC_SQL = f"""WITH score_messages AS (
 SELECT CAST(split_part(message_id, '-', 1) AS INTEGER) AS "partition", CAST(split_part(message_id, '-', 2) AS BIGINT) AS "offset",
        "user", team, score, payload_ts, event_time
 FROM events"""
+
+PLAYER_RETENTION_SQL = f"""WITH {PARSED},
+days AS (SELECT DISTINCT "user", CAST(event_time + INTERVAL 9 HOUR AS DATE) AS day FROM events),
+firsts AS (SELECT "user", min(day) AS first_day FROM days GROUP BY "user"),
+sizes AS (SELECT first_day, count(*) AS cohort_size FROM firsts GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_after, count(*) AS players, cohort_size, count(*) / cohort_size AS retention
+FROM days JOIN firsts USING ("user") JOIN sizes USING (first_day) GROUP BY first_day, days_after, cohort_size"""

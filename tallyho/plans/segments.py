@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyho.operators import clusters
 from tallyho.operators import histories as hist
 from tallyho.operators import segmentation as seg
+from tallyho.operators.lookalikes import lookalikes
 from tallyho.operators.rules import InvalidRules, rule_problems, validate_rules
 from tallyho.sources.histories import read_histories
 from tallyho.sources.rules import read_rules, typed_rules
@@ -242,6 +243,14 @@ def user_action_clusters(spark: SparkSession, base_dir: str, k: int = 8) -> Data
     return clusters.cluster_users(_decodable(spark, base_dir), k=k)
 
 
+def segment_lookalikes(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """For each segment, the ``k`` users outside it who most resemble its members, by their checked histories."""
+    rules, count = _validated_rules(spark, base_dir)
+    decoded = decode_histories(spark, base_dir)
+    members = seg.memberships(segmentation_matches(decoded, rules, count)).select("user_id", "segment_id")
+    return lookalikes(decoded, members, k)
+
+
 # ------------------------------------------------------- production jobs
 
 def _fail_on_undecodable(histories: DataFrame) -> None:
@@ -300,7 +309,7 @@ __all__ = [
     "InvalidRules", "action_usage_profile", "approx_segment_reach", "decode_histories",
     "history_action_counts", "history_decode_rejects", "load_rules", "load_segment_rules",
     "load_user_histories", "run_memberships_distinct", "run_segment_users", "run_segment_users_drop_bad",
-    "run_segment_users_for_unit", "segment_match_details", "segment_membership_changes", "segment_memberships_distinct",
+    "run_segment_users_for_unit", "segment_lookalikes", "segment_match_details", "segment_membership_changes", "segment_memberships_distinct",
     "segment_overlap", "segment_sizes", "segment_unit_coverage", "segment_users", "segment_users_drop_bad",
     "segment_users_for_unit", "segment_users_merged_histories", "unmatched_segments", "user_action_clusters",
     "users_without_segment", "validate_segment_rules",

@@ -31,3 +31,14 @@ FROM c QUALIFY rank <= 10"""
 
 WORD_COUNTS_TOTAL_SQL = f"""WITH {WORDS}
 SELECT word, count(*) AS count, count(DISTINCT line_offset) AS lines FROM tokens GROUP BY word"""
+
+TRENDING_WORDS_SQL = f"""WITH {WORDS},
+hours AS (SELECT date_trunc('hour', received_at) AS hour_start, word, count(*) AS count FROM tokens GROUP BY hour_start, word),
+rises AS (
+  SELECT h.hour_start, h.word, h.count, coalesce(p.count, 0) AS previous
+  FROM hours h LEFT JOIN hours p ON p.word = h.word AND p.hour_start = h.hour_start - INTERVAL 1 HOUR
+  WHERE h.count > coalesce(p.count, 0)
+)
+SELECT hour_start, CAST(rank() OVER (PARTITION BY hour_start ORDER BY growth DESC) AS INTEGER) AS rank, word, count, previous, growth
+FROM (SELECT *, CAST((count - previous) * (count - previous) AS DOUBLE) / (count + previous) AS growth FROM rises)
+QUALIFY rank <= 10"""

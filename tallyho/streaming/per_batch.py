@@ -65,6 +65,13 @@ def batch_word_counts(batch: DataFrame) -> DataFrame:
             .agg(F.sum("count").cast("bigint").alias("count")))
 
 
+def hourly_word_counts(batch: DataFrame) -> DataFrame:
+    """``hour_start, word, count`` of one batch of lines, by their time of arrival."""
+    lines = words.with_batch_start(batch, words.HOUR_SECONDS)
+    return (words.line_word_counts(lines, "batch_start").groupBy(F.col("batch_start").alias("hour_start"), "word")
+            .agg(F.sum("count").alias("count")))
+
+
 def batch_top_words(batch: DataFrame, k: int = 10) -> DataFrame:
     """``rank, word, count`` of the ``k`` most frequent words of one batch, ties included."""
     return top_k_with_ties(batch_word_counts(batch), [], "count", k).select("rank", "word", "count")

@@ -58,6 +58,8 @@ CASES = {
     "team_window_active_users": (scoreboard.team_window_active_users, scoreboard_sql.TEAM_WINDOW_ACTIVE_USERS_SQL),
     "user_leaderboard": (scoreboard.user_leaderboard, scoreboard_sql.USER_LEADERBOARD_SQL),
     "ingest_score_topic": (live.ingest_score_topic, scoreboard_sql.INGEST_SCORE_TOPIC_SQL),
+    "player_retention": (scoreboard.player_retention, scoreboard_sql.PLAYER_RETENTION_SQL),
+    "trending_words": (live.trending_words, textstream_sql.TRENDING_WORDS_SQL),
     "user_play_sessions": (scoreboard.user_play_sessions, scoreboard_sql.USER_PLAY_SESSIONS_SQL),
     "user_team_switches": (scoreboard.user_team_switches, scoreboard_sql.USER_TEAM_SWITCHES_SQL),
     "tokenize_lines": (textstream.tokenize_lines, textstream_sql.TOKENIZE_LINES_SQL),
