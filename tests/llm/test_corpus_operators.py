@@ -135,6 +135,17 @@ def test_credentials_of_any_text_are_found_in_linear_time(spark):
     assert (rows[3][0].start, rows[3][0].end) == (0, 6 + 150_002)
 
 
+def test_contamination_finds_new_names_and_numbers_but_no_lists(spark):
+    items = ["Tom has 3 boxes. Tom gives 2 boxes to Ann. Tom then buys 4 more.", "Continue the series 3 5 7 9 11 13 15 17 19 21",
+             "A town of 1,200 people grows by 2.5 percent a year", "what is the capital of Peru", "yes"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id LONG, text STRING")
+    texts = ["Mary has 5 boxes. Mary gives 1 boxes to Bob. Mary then buys 9 more.", "Prices today " + " ".join(map(str, range(20, 62, 3))),
+             "A town of 950 people grows by 3 percent a year", "I asked: What is the capital of Peru?", "What is the capital of Chile", "yes", "yes it is",
+             "so the series 3 5 7 9 11 13 15 17 19 21 goes on"]
+    found = {(r.doc_id, r.item_id): r.changed for r in contamination.find_contamination(documents(spark, texts), benchmark).collect()}
+    assert found == {(0, 0): True, (2, 2): True, (3, 3): False, (5, 4): False, (7, 1): False}
+
+
 def test_contamination_finds_copies_in_any_case(spark):
     question = "On Monday Anna Smith of Leeds and Peter Jones of York sold 12 apples to Clara Brown near London Bridge"
     texts = [question.upper(), question.lower(), question.upper().replace("12", "31"), prose(7)]
