@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.llm.common import read, staged
+from tallyho.operators.common import broadcast_bounded
 
 WINDOW_WORDS = 8
 # Changed windows count if they hold at least so many words that are no placeholders.
@@ -31,6 +32,8 @@ LEAST_ITEM_WORDS = 4
 LEAST_SHARE = 0.3
 # Up to so many benchmark windows, about 60 MB, are sent to every executor.
 BROADCAST_WINDOWS = 2_000_000
+# Up to so many ids of matching documents, about 40 MB, are too.
+BROADCAST_DOCUMENTS = 2_000_000
 UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "hours", "days", "miles", "feet", "inches",
          "pounds", "dollars", "euros", "percent", "degrees")
 
@@ -115,7 +118,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: st
                   .where(F.col("names").eqNullSafe(F.col("_names"))).select("id", "at", "item", "names", "item_at", "item_values").distinct(), "window-hits")
     # The words of matching windows come from a second look at the documents that have any.
     shown = F.transform("places", lambda at: F.struct(at.alias("at"), _window(at).alias("window")))
-    windows = (texts.join(hits.groupBy("id").agg(F.collect_set("at").alias("places")), "id").select("id", "places", _words(F.col("text")).alias("words"))
+    # Their ids are sent to the texts, so that only matching texts are shuffled.
+    found = broadcast_bounded(staged(hits.select("id").distinct(), "matching-documents"), BROADCAST_DOCUMENTS)
+    windows = (texts.join(found, "id", "left_semi").join(hits.groupBy("id").agg(F.collect_set("at").alias("places")), "id").select("id", "places", _words(F.col("text")).alias("words"))
                .select("id", F.explode(shown).alias("w")).select("id", "w.*").dropDuplicates(["id", "at"]))
     matches = hits.join(windows, ["id", "at"]).select(
         "id", "item", "names", "item_at", "item_values", (F.col("at") - F.col("item_at")).alias("copy"), _values(F.col("window"), F.col("names")).alias("values"))
@@ -129,10 +134,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: st
     each = matches.select(*copy, "item_at", "changed", paired.alias("value"))
     votes = F.count("*").over(Window.partitionBy(*copy, "value.theirs", "value.ours"))
     usual = F.max(F.struct("votes", "value.ours")).over(Window.partitionBy(*copy, "value.theirs"))["ours"]
-    found = (each.withColumn("votes", votes).withColumn("fits", usual.eqNullSafe(F.col("value.ours")))
+    fitting = (each.withColumn("votes", votes).withColumn("fits", usual.eqNullSafe(F.col("value.ours")))
              .groupBy(*copy, "item_at", "changed").agg(F.min("fits").alias("fits")).where("fits or not changed"))
     sizes = items.where("not coalesce(names, false)").groupBy("item").agg(F.count_distinct("item_at").alias("windows"))
-    return (found.groupBy("id", "item").agg(F.count_distinct("item_at").alias("matched"), F.max("changed").alias("changed"))
+    return (fitting.groupBy("id", "item").agg(F.count_distinct("item_at").alias("matched"), F.max("changed").alias("changed"))
             .join(sizes, "item").withColumn("share", F.col("matched") / F.col("windows")).where(F.col("share") >= LEAST_SHARE)
             .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "share", "changed"))
 
