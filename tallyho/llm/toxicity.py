@@ -1,11 +1,16 @@
 """Toxicity of documents from their nearest labelled examples.
 
-Examples and documents are TF-IDF vectors over all terms of the examples, weighted
-with how clearly a term leans to one label: a few insults then count for more than
-the prose around them, and no term is left out. Terms are words and word beginnings,
-since insults are often inflected or disguised at their end. Every document is
-compared with every example, so the nearest examples are exact: common terms by a
-matrix product, all others through lists of the examples that hold them.
+Examples and documents are TF-IDF vectors over all words of the examples, weighted
+with how clearly a word leans to one label: a few insults then count for more than
+the prose around them, and no word is left out.
+
+Beginnings of words count as words, since insults are often inflected or compounded.
+
+The examples form an inverted index. The list of each word is cut into blocks of
+examples, and each block knows its largest weight. So a document's cosine with the
+examples of a block has an upper bound, and blocks that cannot hold one of the nearest
+examples are never read. Words that many examples share would rule out no block; their
+part comes first, from a matrix product. The nearest examples are exact all the same.
 
 Near examples vote with the square of their cosine, together with the share of toxic
 documents as a prior. That makes the score a probability, and the examples its evidence.
@@ -13,177 +18,179 @@ documents as a prior. That makes the score a probability, and the examples its e
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterable
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm.common import fold, read, staged
-from tallyho.llm.tokens import slices
+from tallyho.llm.common import fold, read
 
 # Labelled documents that the model learns from, at most.
 MOST_EXAMPLES = 20_000
-# What a term counts that leans to neither label; clear insults reach hundreds.
+# What a word counts that leans to neither label; clear insults reach hundreds.
 LEAST_LEANING = 0.5
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 0.5
-# A term in more than this share of the examples is common.
-COMMON_SHARE = 1 / 32
+# Letters of a word's beginning.
+BEGINNING = 5
+# A word in more than this share of the examples is common.
+COMMON_SHARE = 1 / 16
 # Documents that are compared together.
 DOCUMENTS = 200
-BEGINNINGS = (4, 5, 6)
-KEPT_WORDS = 500_000
-_WORD = re.compile(r"[^\W\d_]+")
+# Examples in a block, and blocks that are read before any is skipped.
+BLOCK = 64
+FIRST_BLOCKS = 8
+# Cosines are rounded to this many places, so that equal examples tie.
+PLACES = 6
+
+
+def word_hashes(text: Column) -> Column:
+    """The 64-bit hashes of a text's words, and of the beginnings of longer words; none for null."""
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), F.lit(0))
+    longer = F.filter(words, lambda word: F.length(word) > BEGINNING)
+    return F.concat(F.transform(words, lambda word: F.xxhash64(word)),
+                    F.transform(longer, lambda word: F.xxhash64(F.substring(word, 1, BEGINNING), F.lit("-"))))
 
 
-def words(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+def word_counts(lists: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For lists of hashes: the row, place in the sorted ``vocabulary`` and count of each known word, row by row."""
+    hashes = lists.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    if not len(vocabulary):
+        return rows[:0], rows[:0], rows[:0]
+    at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+    known = vocabulary[at] == hashes
+    pairs, counts = np.unique(rows[known] * len(vocabulary) + at[known], return_counts=True)
+    return pairs // len(vocabulary), pairs % len(vocabulary), counts
 
 
-def terms(word: str) -> list[str]:
-    """A word, and its beginnings marked with a hyphen."""
-    return [word, *[word[:n] + "-" for n in BEGINNINGS if len(word) > n]]
+def unit_vectors(rows: np.ndarray, words: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weight of each word in its row, where every row has length 1."""
+    found = (1 + np.log(counts)) * weights[words]
+    return found / np.sqrt(np.bincount(rows, found ** 2))[rows]
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
 class ExampleIndex:
-    """Exact nearest examples by cosine, from rows of (id, label, {term number: weight})."""
-
-    def __init__(self, examples: Iterable[tuple[int, int, dict[int, float]]], term_count: int, prior: float):
-        self.prior = prior
-        ids, labels, vectors, counts = [], [], [], np.zeros(term_count, np.int64)
-        for example_id, label, vector in examples:
-            ids.append(example_id)
-            labels.append(label)
-            vectors.append((np.fromiter(vector, np.int32, len(vector)), np.fromiter(vector.values(), np.float32, len(vector))))
-            counts[vectors[-1][0]] += 1
-        self.ids, self.labels = np.array(ids, np.int64), np.array(labels, float)
-        common = np.flatnonzero(counts > COMMON_SHARE * len(ids))
-        # The row of each common term in the table; -1 for all others.
-        self.row = np.full(term_count, -1, np.int32)
+    """Exact nearest examples by cosine, from the (row, word, weight) of all examples' words.
+
+    ``ids`` and ``labels`` belong to the rows.
+    """
+
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, rows: np.ndarray, words: np.ndarray, weights: np.ndarray, word_count: int):
+        # Examples with the same heaviest word stand together, so that few blocks are heavy in it.
+        heaviest = np.zeros(len(ids), np.int64)
+        by_weight = np.argsort(weights, kind="stable")
+        heaviest[rows[by_weight]] = words[by_weight]
+        order = np.lexsort((ids, heaviest))
+        self.ids, self.labels = ids[order], labels[order].astype(float)
+        place = np.empty(len(ids), np.int64)
+        place[order] = np.arange(len(ids))
+        order = np.lexsort((place[rows], words))
+        self.examples, self.weights = place[rows[order]].astype(np.int32), weights[order].astype(np.float32)
+        self.block_count = -(-len(ids) // BLOCK)
+        blocks = words[order] * self.block_count + self.examples // BLOCK
+        starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+        self.starts, self.lengths = starts, np.diff(starts, append=len(blocks))
+        self.blocks = blocks[starts] % max(self.block_count, 1)
+        self.highest = np.maximum.reduceat(self.weights, starts) if len(starts) else self.weights
+        # Where the blocks of each word begin.
+        self.first = np.searchsorted(blocks[starts], np.arange(word_count + 1) * self.block_count)
+        # The row of each common word in the table; -1 for all others.
+        common = np.flatnonzero(np.bincount(words, minlength=word_count) > COMMON_SHARE * len(ids))
+        self.row = np.full(word_count, -1, np.int32)
         self.row[common] = np.arange(len(common))
-        self.table = np.zeros((len(common), len(ids)), np.float32)
-        # The examples of all other terms, term by term, filled in place to save memory.
-        counts[common] = 0
-        self.ends = np.cumsum(counts)
-        self.examples, self.weights = np.empty(counts.sum(), np.int32), np.empty(counts.sum(), np.float32)
-        free = self.ends - counts
-        for place, (held, weights) in enumerate(vectors):
-            rows = self.row[held]
-            self.table[rows[rows >= 0], place] = weights[rows >= 0]
-            held, weights = held[rows < 0], weights[rows < 0]
-            self.examples[free[held]], self.weights[free[held]] = place, weights
-            free[held] += 1
-
-    def nearest(self, documents: list[dict[int, float]], count: int = NEIGHBOURS) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each document the cosines and places of its nearest examples, nearest first; ties go to the earlier place."""
-        common, rare = np.zeros((len(documents), len(self.table)), np.float32), []
-        for into, vector in zip(common, documents):
-            held, weights = np.fromiter(vector, np.int64, len(vector)), np.fromiter(vector.values(), np.float32, len(vector))
-            rows = self.row[held]
-            into[rows[rows >= 0]] = weights[rows >= 0]
-            rare.append((held[rows < 0], weights[rows < 0]))
+        # The common words' weights in all examples, made where documents are read.
+        self.table: np.ndarray | None = None
+
+    def _postings(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All places in the lists that belong to ``parts``, and how many each part has."""
+        return _ranges(self.starts[parts], self.lengths[parts]), self.lengths[parts]
+
+    def _common_part(self, ends: np.ndarray, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The common words' part of the cosines of documents with all examples."""
+        if self.table is None:
+            common = np.flatnonzero(self.row >= 0)
+            self.table = np.zeros((len(common), len(self.ids)), np.float32)
+            for row, word in enumerate(common):
+                at, _ = self._postings(np.arange(self.first[word], self.first[word + 1]))
+                self.table[row, self.examples[at]] = self.weights[at]
+        documents = np.zeros((len(ends) - 1, len(self.table)), np.float32)
+        rows, held = np.repeat(np.arange(len(ends) - 1), np.diff(ends)), self.row[words] >= 0
+        documents[rows[held], self.row[words[held]]] = weights[held]
+        return documents @ self.table
+
+    def nearest(self, ends: np.ndarray, words: np.ndarray, weights: np.ndarray, count: int = NEIGHBOURS) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each document the cosines and places of its nearest examples, nearest first; ties go to the smaller id.
+
+        Document i has the words and weights from ``ends[i]`` to ``ends[i + 1]``.
+        """
         found = []
-        for cosines, (held, weights) in zip(common @ self.table, rare):
-            ends = self.ends[held]
-            lengths = ends - np.where(held > 0, self.ends[held - 1], 0)
-            at = np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
-            cosines = cosines + np.bincount(self.examples[at], self.weights[at] * np.repeat(weights, lengths), len(self.ids))
-            # Rounded, so that equal examples tie whichever documents are compared together.
-            cosines = np.round(cosines, 6)
-            limit = np.partition(cosines, -count)[-count] if len(cosines) > count else 0.0
-            places = np.flatnonzero((cosines >= limit) & (cosines > 0))
-            places = places[np.argsort(-cosines[places], kind="stable")[:count]]
-            found.append((cosines[places], places))
+        for i, cosines in enumerate(self._common_part(ends, words, weights)):
+            held = slice(ends[i], ends[i + 1])
+            rare = self.row[words[held]] < 0
+            found.append(self._nearest(cosines.astype(float), words[held][rare], weights[held][rare], count))
         return found
 
-    def score(self, documents: list[dict[int, float]]) -> list[tuple[float, list[int]]]:
-        """For each document the chance that it is toxic, and the three examples that count most."""
-        scored = []
-        for cosines, places in self.nearest(documents):
-            votes = cosines ** 2
-            score = (votes @ self.labels[places] + PRIOR_WEIGHT * self.prior) / (votes.sum() + PRIOR_WEIGHT)
-            scored.append((float(min(max(score, 0.0), 1.0)), self.ids[places[:3]].tolist()))
-        return scored
-
-
-class Weights:
-    """Vectors of unit length over known terms, from the weight of each."""
-
-    def __init__(self, terms: pa.ChunkedArray, weights: np.ndarray):
-        self.terms, self.weights = terms, weights
-        # Made where texts are read: the driver only passes the terms on.
-        self.numbers: dict[str, int] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def counts(self, text: str | None) -> Counter:
-        if not self.numbers:
-            self.numbers = {term: i for i, term in enumerate(self.terms.to_pylist())}
-        if len(self.known) > KEPT_WORDS:
-            self.known = {}
-        found = Counter()
-        for word, n in Counter(words(text)).items():
-            numbers = self.known.get(word)
-            if numbers is None:
-                numbers = self.known[word] = tuple(self.numbers[t] for t in terms(word) if t in self.numbers)
-            for number in numbers:
-                found[number] += n
-        return found
+    def _nearest(self, cosines: np.ndarray, words: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Complete the ``cosines`` of one document by its rare words, wherever they can matter."""
+        lengths = self.first[words + 1] - self.first[words]
+        parts, weights = _ranges(self.first[words], lengths), np.repeat(weights, lengths)
+        blocks = self.blocks[parts]
+        bounds = np.maximum.reduceat(cosines, np.arange(0, len(cosines), BLOCK))
+        bounds += np.bincount(blocks, self.highest[parts] * weights, self.block_count)
 
-    def of(self, text: str | None) -> dict[int, float]:
-        found = self.counts(text)
-        held = np.fromiter(found, np.int64, len(found))
-        weights = (1 + np.log(np.fromiter(found.values(), float, len(found)))) * self.weights[held]
-        return dict(zip(held.tolist(), (weights / np.linalg.norm(weights)).tolist()))
+        def read(chosen: np.ndarray) -> None:
+            held = chosen[blocks]
+            at, lengths = self._postings(parts[held])
+            np.add(cosines, np.bincount(self.examples[at], self.weights[at] * np.repeat(weights[held], lengths), len(cosines)), out=cosines)
 
+        def limit() -> float:
+            return np.partition(cosines, -count)[-count] if len(cosines) > count else 0.0
 
-def _leanings(labelled: DataFrame) -> tuple[pa.ChunkedArray, np.ndarray]:
-    """All terms of (text, toxic), and how clearly each one's share of documents differs between the labels.
+        first = np.zeros(self.block_count, bool)
+        first[np.argsort(-bounds)[:FIRST_BLOCKS]] = True
+        read(first)
+        read(~first & (bounds > limit() - 2 * 10.0 ** -PLACES))
+        cosines = np.round(cosines, PLACES)
+        places = np.flatnonzero((cosines >= limit()) & (cosines > 0))
+        places = places[np.lexsort((self.ids[places], -cosines[places]))[:count]]
+        return cosines[places], places
 
-    That is the likelihood ratio of two shares against a single one (G squared), which holds for rare terms too.
-    """
 
-    def each(batches):
-        for rows in batches:
-            found = Counter()
-            for text, toxic in zip(rows["text"], rows["toxic"]):
-                found.update((t, int(toxic)) for t in {t for word in set(words(text)) for t in terms(word)})
-            yield pd.DataFrame([(t, y, n) for (t, y), n in found.items()], columns=["term", "toxic", "n"])
-
-    totals = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    held = [F.coalesce(F.sum(F.when(F.col("toxic") == y, F.col("n"))), F.lit(0)).alias(f"in_{y}") for y in (0, 1)]
-    found = labelled.mapInPandas(each, "term string, toxic int, n long").groupBy("term").agg(*held).toArrow().sort_by("term")
-    rows = max(sum(totals.values()), 1)
-    counts = [found[f"in_{y}"].to_numpy().astype(float) for y in (0, 1)]
-    both, ratio = sum(counts), np.zeros(len(found))
-    for y, with_term in enumerate(counts):
-        of = totals.get(y, 0)
-        for seen, expected in ((with_term, both * of / rows), (of - with_term, (rows - both) * of / rows)):
+def _leanings(toxic: np.ndarray, rows: np.ndarray, words: np.ndarray, word_count: int) -> np.ndarray:
+    """How clearly each word's share of examples differs between the labels.
+
+    That is the likelihood ratio of two shares against a single one (G squared), which holds for rare words too.
+    """
+    ratio, both = np.zeros(word_count), np.bincount(words, minlength=word_count)
+    for label in (0, 1):
+        of = np.count_nonzero(toxic == label)
+        held = np.bincount(words[toxic[rows] == label], minlength=word_count)
+        for seen, expected in ((held, both * of / len(toxic)), (of - held, (len(toxic) - both) * of / len(toxic))):
             ratio += 2 * seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
-    return found["term"], np.maximum(ratio, 0)
+    return np.maximum(ratio, 0)
 
 
-def _document_frequencies(texts: DataFrame, vocabulary: pa.ChunkedArray) -> np.ndarray:
-    """The inverse document frequency of each term over all rows of (text)."""
-    known = Weights(vocabulary, np.ones(len(vocabulary)))
+def _inverse_frequencies(hashed: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """The inverse document frequency of each word over all rows of (words)."""
 
     def count(batches):
-        found, rows_read = Counter(), 0
-        for rows in batches:
-            for text in rows["text"]:
-                found.update(known.counts(text).keys())
-            rows_read += len(rows)
-        yield pd.DataFrame({"term": [-1, *found], "n": [rows_read, *found.values()]})
-
-    found = texts.select("text").mapInPandas(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    # The count of rows has the number -1, and so the last place.
+        # The last number counts the rows.
+        found = np.zeros(len(vocabulary) + 1, np.int64)
+        for batch in batches:
+            found += np.bincount(word_counts(batch["words"], vocabulary)[1], minlength=len(found))
+            found[-1] += len(batch)
+        held = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(found[held])], ["word", "n"])
+
+    found = hashed.select("words").mapInArrow(count, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(vocabulary) + 1)
-    counts[found["term"].to_numpy()] = found["n"].to_numpy()
+    counts[found["word"].to_numpy()] = found["n"].to_numpy()
     return np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
 
 
@@ -195,45 +202,42 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "do
     ``evidence``, the ids of up to three nearest examples.
 
     At most ``MOST_EXAMPLES`` labelled documents, chosen by a hash of their id, make
-    up the model; term frequencies count all documents. Null and empty texts, and
-    texts without any of the examples' terms, get the share of toxic documents among such
+    up the model; word frequencies count all documents. Null and empty texts, and
+    texts without any of the examples' words, get the share of toxic documents among such
     examples. Null labels teach nothing. Without examples every score is 0. Other
     columns are ignored, and an empty table gives no rows.
     """
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    hashed = documents.select(F.col(id_column).cast("long").alias("id"), word_hashes(F.col(text_column)).alias("words"))
     chosen = (labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).where("id is not null and toxic in (0, 1)")
               .orderBy(F.xxhash64("id"), "id").limit(MOST_EXAMPLES))
-    labelled = staged(texts.join(F.broadcast(chosen), "id"), "labelled-texts")
-    vocabulary, leanings = _leanings(labelled)
-    weights = Weights(vocabulary, _document_frequencies(texts, vocabulary) * (leanings + LEAST_LEANING))
-
-    def weigh(batches):
-        for rows in batches:
-            found = [weights.of(text) for text in rows["text"]]
-            yield pd.DataFrame({"id": rows["id"], "toxic": rows["toxic"], "terms": [list(w) for w in found], "weights": [list(w.values()) for w in found]})
-
-    examples = labelled.mapInPandas(weigh, "id long, toxic int, terms array<int>, weights array<float>").toArrow()
-    toxic = examples["toxic"].to_numpy()
-    silent = toxic[pc.list_value_length(examples["terms"]).to_numpy() == 0]
-    toxic_share = toxic.sum() / max(len(toxic), 1)
-    order = np.argsort(examples["id"].to_numpy(), kind="stable").tolist()
-    rows = ([examples[name][at].as_py() for name in ("id", "toxic", "terms", "weights")] for at in order)
-    index = ExampleIndex(((i, y, dict(zip(held, of))) for i, y, held, of in rows if held), len(vocabulary), toxic_share)
-    without_terms = float((silent.sum() + toxic_share) / (len(silent) + 1))
-    del examples, rows
-    shared = documents.sparkSession.sparkContext.broadcast((weights, index))
-    del index
+    examples = hashed.join(F.broadcast(chosen), "id").toArrow()
+    ids, toxic = examples["id"].to_numpy(), examples["toxic"].to_numpy()
+    lists = examples["words"].combine_chunks()
+    vocabulary = np.unique(lists.flatten().to_numpy())
+    rows, words, counts = word_counts(lists, vocabulary)
+    del examples, lists
+    weights = _inverse_frequencies(hashed, vocabulary) * (_leanings(toxic, rows, words, len(vocabulary)) + LEAST_LEANING)
+    index = ExampleIndex(ids, toxic, rows, words, unit_vectors(rows, words, counts, weights), len(vocabulary))
+    prior = toxic.sum() / max(len(toxic), 1)
+    silent = toxic[np.bincount(rows, minlength=len(toxic)) == 0]
+    without_words = float((silent.sum() + prior) / (len(silent) + 1))
+    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, weights, index))
 
     def score(batches):
-        weights, index = shared.value
-        for batch in batches:
-            for rows in slices(batch, DOCUMENTS):
-                found = [weights.of(text) for text in rows["text"]]
-                scored = iter(index.score([of for of in found if of]))
-                scored = [next(scored) if of else (without_terms, []) for of in found]
-                yield pd.DataFrame({id_column: rows["id"], "score": [s for s, _ in scored], "evidence": [e for _, e in scored]})
-
-    return texts.mapInPandas(score, f"`{id_column}` long, score double, evidence array<long>")
+        vocabulary, weights, index = shared.value
+        for batch in (batch.slice(start, DOCUMENTS) for batch in batches for start in range(0, len(batch), DOCUMENTS)):
+            rows, words, counts = word_counts(batch["words"], vocabulary)
+            scores, evidence = np.full(len(batch), without_words), [[]] * len(batch)
+            known, starts = np.unique(rows, return_index=True)
+            found = index.nearest(np.append(starts, len(rows)), words, unit_vectors(rows, words, counts, weights)) if len(known) else []
+            for row, (cosines, places) in zip(known, found):
+                votes = cosines ** 2
+                scores[row] = (votes @ index.labels[places] + PRIOR_WEIGHT * prior) / (votes.sum() + PRIOR_WEIGHT)
+                evidence[row] = index.ids[places[:3]].tolist()
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(scores.clip(0, 1)), pa.array(evidence, pa.list_(pa.int64()))],
+                                             [id_column, "score", "evidence"])
+
+    return hashed.mapInArrow(score, f"`{id_column}` long, score double, evidence array<long>")
 
 
 def toxicity_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:

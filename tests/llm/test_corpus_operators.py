@@ -177,16 +177,20 @@ def test_language_model_prefers_texts_like_those_it_learnt(spark):
 
 def test_toxicity_finds_exactly_the_nearest_examples(spark):
     rng = np.random.default_rng(3)
-    examples = []
-    for i in range(300):
-        chosen = rng.choice(40, 4, replace=False)
-        weights = rng.random(4) + 0.1
-        examples.append((i, i % 2, dict(zip(chosen.tolist(), (weights / np.linalg.norm(weights)).tolist()))))
-    index = toxicity.ExampleIndex(examples, 40, 0.1)
-    queries = [query for _, _, query in examples[:40]]
-    for query, (cosines, _) in zip(queries, index.nearest(queries), strict=True):
-        exact = sorted((sum(w * other.get(t, 0) for t, w in query.items()) for *_, other in examples), reverse=True)[:15]
-        assert np.allclose(cosines, exact)
+    # Words from frequent to rare; the last 40 examples repeat the first 40.
+    dense = (rng.random((900, 300)) < np.geomspace(0.5, 0.005, 300)) * (rng.random((900, 300)) + 0.1)
+    dense[:, 0] += 0.05
+    dense[860:] = dense[:40]
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    rows, terms = np.nonzero(dense)
+    ids = rng.permutation(900)
+    index = toxicity.ExampleIndex(ids, ids % 2, rows, terms, dense[rows, terms], 300)
+    ends = np.searchsorted(rows, np.arange(901))
+    for query, (cosines, places) in enumerate(index.nearest(ends, terms, dense[rows, terms])):
+        exact = np.round(dense @ dense[query], 6)
+        assert np.allclose(cosines, np.sort(exact)[::-1][:15], atol=2e-6)
+        copies = [ids[query % 860], ids[query % 860 + 860]] if query % 860 < 40 else [ids[query]]
+        assert index.ids[places[:len(copies)]].tolist() == sorted(copies)
     texts = [prose(s) + (" vile wretch" if s % 4 == 0 else "") for s in range(160)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(120)] + [(130, None)], "doc_id LONG, toxic INT")
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(documents(spark, texts + ["", None]), labels).collect()}
