@@ -18,6 +18,8 @@ documents as a prior. That makes the score a probability, and the examples its e
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,7 +68,7 @@ def word_counts(lists: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np
 
 def unit_vectors(rows: np.ndarray, words: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The weight of each word in its row, where every row has length 1."""
-    found = (1 + np.log(counts)) * weights[words]
+    found = (1 + np.log(counts, dtype=float)) * weights[words]
     return found / np.sqrt(np.bincount(rows, found ** 2))[rows]
 
 
@@ -83,20 +85,21 @@ class ExampleIndex:
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, rows: np.ndarray, words: np.ndarray, weights: np.ndarray, word_count: int):
         # Examples with the same heaviest word stand together, so that few blocks are heavy in it.
-        heaviest = np.zeros(len(ids), np.int64)
-        by_weight = np.argsort(weights, kind="stable")
-        heaviest[rows[by_weight]] = words[by_weight]
+        heaviest, most = np.zeros(len(ids), np.int64), np.zeros(len(ids))
+        np.maximum.at(most, rows, weights)
+        held = weights == most[rows]
+        heaviest[rows[held]] = words[held]
         order = np.lexsort((ids, heaviest))
         self.ids, self.labels = ids[order], labels[order].astype(float)
-        place = np.empty(len(ids), np.int64)
+        place = np.empty(len(ids), np.int32)
         place[order] = np.arange(len(ids))
         order = np.lexsort((place[rows], words))
-        self.examples, self.weights = place[rows[order]].astype(np.int32), weights[order].astype(np.float32)
+        self.examples, self.weights = place[rows[order]], weights[order].astype(np.float32)
         self.block_count = -(-len(ids) // BLOCK)
-        blocks = words[order] * self.block_count + self.examples // BLOCK
+        blocks = words[order].astype(np.int64) * self.block_count + self.examples // BLOCK
         starts = np.flatnonzero(np.diff(blocks, prepend=-1))
-        self.starts, self.lengths = starts, np.diff(starts, append=len(blocks))
-        self.blocks = blocks[starts] % max(self.block_count, 1)
+        self.starts, self.lengths = starts.astype(np.int32), np.diff(starts, append=len(blocks)).astype(np.int32)
+        self.blocks = (blocks[starts] % max(self.block_count, 1)).astype(np.int32)
         self.highest = np.maximum.reduceat(self.weights, starts) if len(starts) else self.weights
         # Where the blocks of each word begin.
         self.first = np.searchsorted(blocks[starts], np.arange(word_count + 1) * self.block_count)
@@ -162,6 +165,24 @@ class ExampleIndex:
         return cosines[places], places
 
 
+class Examples:
+    """What tasks need to know of the examples, in few bytes; each Python process makes its index from that."""
+
+    def __init__(self, vocabulary: np.ndarray, weights: np.ndarray, ids: np.ndarray, labels: np.ndarray, rows: np.ndarray,
+                 words: np.ndarray, counts: np.ndarray):
+        self.vocabulary, self.weights, self.ids, self.labels = vocabulary, weights, ids, labels
+        order = np.argsort(words, kind="stable")
+        self.rows = rows[order].astype(np.min_scalar_type(len(ids)))
+        self.counts = counts[order].astype(np.min_scalar_type(counts.max(initial=0)))
+        self.frequencies = np.bincount(words, minlength=len(vocabulary)).astype(np.int32)
+
+    @cached_property
+    def index(self) -> ExampleIndex:
+        words = np.repeat(np.arange(len(self.vocabulary), dtype=np.int32), self.frequencies)
+        weights = unit_vectors(self.rows, words, self.counts, self.weights)
+        return ExampleIndex(self.ids, self.labels, self.rows, words, weights, len(self.vocabulary))
+
+
 def _leanings(toxic: np.ndarray, rows: np.ndarray, words: np.ndarray, word_count: int) -> np.ndarray:
     """How clearly each word's share of examples differs between the labels.
 
@@ -217,19 +238,20 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "do
     rows, words, counts = word_counts(lists, vocabulary)
     del examples, lists
     weights = _inverse_frequencies(hashed, vocabulary) * (_leanings(toxic, rows, words, len(vocabulary)) + LEAST_LEANING)
-    index = ExampleIndex(ids, toxic, rows, words, unit_vectors(rows, words, counts, weights), len(vocabulary))
     prior = toxic.sum() / max(len(toxic), 1)
     silent = toxic[np.bincount(rows, minlength=len(toxic)) == 0]
     without_words = float((silent.sum() + prior) / (len(silent) + 1))
-    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, weights, index))
+    shared = documents.sparkSession.sparkContext.broadcast(Examples(vocabulary, weights, ids, toxic, rows, words, counts))
+    del vocabulary, weights, rows, words, counts
 
     def score(batches):
-        vocabulary, weights, index = shared.value
+        examples = shared.value
+        index = examples.index
         for batch in (batch.slice(start, DOCUMENTS) for batch in batches for start in range(0, len(batch), DOCUMENTS)):
-            rows, words, counts = word_counts(batch["words"], vocabulary)
+            rows, words, counts = word_counts(batch["words"], examples.vocabulary)
             scores, evidence = np.full(len(batch), without_words), [[]] * len(batch)
             known, starts = np.unique(rows, return_index=True)
-            found = index.nearest(np.append(starts, len(rows)), words, unit_vectors(rows, words, counts, weights)) if len(known) else []
+            found = index.nearest(np.append(starts, len(rows)), words, unit_vectors(rows, words, counts, examples.weights)) if len(known) else []
             for row, (cosines, places) in zip(known, found):
                 votes = cosines ** 2
                 scores[row] = (votes @ index.labels[places] + PRIOR_WEIGHT * prior) / (votes.sum() + PRIOR_WEIGHT)
