@@ -235,8 +235,13 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "do
     ids, toxic = examples["id"].to_numpy(), examples["toxic"].to_numpy()
     lists = examples["words"].combine_chunks()
     vocabulary = np.unique(lists.flatten().to_numpy())
-    rows, words, counts = word_counts(lists, vocabulary)
+    # Counted in slices, to save the driver's memory.
+    parts = [[part.astype(np.int32) for part in word_counts(lists.slice(start, DOCUMENTS), vocabulary)] for start in range(0, max(len(lists), 1), DOCUMENTS)]
+    for i, (rows, _, _) in enumerate(parts):
+        rows += i * DOCUMENTS
     del examples, lists
+    rows, words, counts = map(np.concatenate, zip(*parts))
+    del parts
     weights = _inverse_frequencies(hashed, vocabulary) * (_leanings(toxic, rows, words, len(vocabulary)) + LEAST_LEANING)
     prior = toxic.sum() / max(len(toxic), 1)
     silent = toxic[np.bincount(rows, minlength=len(toxic)) == 0]

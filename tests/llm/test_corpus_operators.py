@@ -205,6 +205,14 @@ def test_toxicity_learns_from_few_examples_of_each_insult(spark):
     assert [i for i in range(144, 192) if scores[i] >= 0.3] == list(range(144, 192, 6))
 
 
+def test_toxicity_without_examples_or_documents(spark):
+    rows, none = documents(spark, ["a b", None]), spark.createDataFrame([], "doc_id LONG, toxic INT")
+    assert {(r.doc_id, r.score) for r in toxicity.score_toxicity(rows, none).collect()} == {(0, 0.0), (1, 0.0)}
+    assert toxicity.score_toxicity(rows.where("false"), none).collect() == []
+    # The only example has no words, so just the text without known words resembles it.
+    assert all(r.score == 1 for r in toxicity.score_toxicity(rows, spark.createDataFrame([(1, 1)], none.schema)).collect())
+
+
 def test_neighbours_reach_their_recall_and_rank_ties_by_id(spark):
     rng = np.random.default_rng(2)
     rows = rng.normal(size=(1500, 16))
