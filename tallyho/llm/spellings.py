@@ -11,6 +11,9 @@ One edit changes at most one of two pivots. So of two near words, the one whose
 ends earlier has a pivot in the prefix of the other, and the edit moves it by at most one
 place. These places and the words' lengths are part of the join key. Every pair found
 is verified, and none is missed.
+
+Stored words take little room, but their bigrams are many times as large. So tables
+of words are joined by sorting (``hint("merge")``): none is sent through Spark's driver.
 """
 
 from __future__ import annotations
@@ -111,7 +114,7 @@ def near_words(words: DataFrame) -> DataFrame:
              .withColumn("shift", F.explode(shifts))
              .select("b", "b_n", "b_last", "gram", (F.col("size") + F.col("shift.more")).alias("size"), (F.col("at") + F.col("shift.further")).alias("at")))
     near = (F.col("a_last") <= F.col("b_last")) & (F.levenshtein("a", "b", EDITS) == 1)
-    found = left.join(right, ["gram", "size", "at"]).where(near)
+    found = left.join(right.hint("merge"), ["gram", "size", "at"]).where(near)
     ordered = F.array_sort(F.array(F.struct(F.col("a").alias("word"), F.col("a_n").alias("n")), F.struct(F.col("b").alias("word"), F.col("b_n").alias("n"))))
     return (found.select(ordered.alias("pair")).distinct()
             .select(F.col("pair")[0]["word"].alias("a"), F.col("pair")[0]["n"].alias("a_n"),
@@ -127,7 +130,7 @@ def _roots(links: DataFrame) -> DataFrame:
     found = staged(links.select("word", F.col("form").alias("root")), "word-roots")
     while True:
         further = found.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        step = staged(found.join(further, "root", "left")
+        step = staged(found.join(further.hint("merge"), "root", "left")
                       .select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
         found = step.drop("moved")
         if step.where("moved").isEmpty():
@@ -148,8 +151,8 @@ def group_spellings(counts: DataFrame, least_count: int = LEAST_COUNT, least_rat
         F.struct(F.col("b").alias("word"), F.struct((-F.col("a_n")).alias("less"), F.col("a").alias("word")).alias("near")))))
     best = both.groupBy("word").agg(F.count("*").alias("n_near"), F.min("near").alias("near"))
     common = -F.col("near.less") >= least_ratio * F.col("n")
-    forms = staged(words.join(best, "word", "left").select(
+    forms = staged(words.join(best.hint("merge"), "word", "left").select(
         "word", F.when(common, F.col("near.word")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(common, -F.col("near.less")).alias("form_n")), "word-forms")
     roots = _roots(forms.where("form is not null"))
-    return forms.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return forms.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -57,3 +57,11 @@ def test_words_are_counted_in_whole_texts(spark, monkeypatch):
     texts = [None, "", "Straßen, STRAßEN straßen-ÉCOLES écoles×÷ word2vector \uff21bcdef \U0001f600", "letter " * 20_000, "letter"]
     counts = spellings.count_words(spark.createDataFrame([(text, 1) for text in texts], "text STRING, n INT"))
     assert {tuple(r) for r in counts.collect()} == {("straßen", 3), ("Écoles", 1), ("écoles×÷", 1), ("vector", 1), ("letter", 20_001)}
+
+
+def test_no_table_of_words_passes_through_the_driver(spark):
+    words = spark.createDataFrame([("letter", 90), ("leter", 7), ("lettter", 8)], "word STRING, n LONG")
+    for found in (spellings.near_words(words), spellings.group_spellings(words)):
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
