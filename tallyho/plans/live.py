@@ -20,16 +20,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyho.operators import words
-from tallyho.session import scratch_path
+from tallyho.session import DEFAULT_CONF, scratch_path
 from tallyho.sources.tables import SCHEMAS, table_path
 from tallyho.streaming import minutes, per_batch, topic
 from tallyho.streaming import scoreboard as live
 
 
-def _table_stream(spark: SparkSession, base_dir: str, name: str, files_at_once: int | None = 1) -> DataFrame:
-    """The stored table as a stream, by default a file at a time; it may be one file or a folder of files."""
+# Stored messages are read in portions of so many bytes, however many files they are in.
+PORTION = 1_000_000_000
+
+
+def _table_stream(spark: SparkSession, base_dir: str, name: str, files_at_once: int | None = 1, bytes_at_once: int | None = None) -> DataFrame:
+    """The stored table as a stream, by default a file at a time; it may be one file or a folder of files.
+
+    Each portion has a fixed cost, so tables of many files are better read ``bytes_at_once``.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_at_once:
+    if bytes_at_once:
+        reader = reader.option("maxBytesPerTrigger", bytes_at_once)
+    elif files_at_once:
         reader = reader.option("maxFilesPerTrigger", files_at_once)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
@@ -39,20 +48,24 @@ def _table_stream(spark: SparkSession, base_dir: str, name: str, files_at_once:
 
 @contextmanager
 def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Run a replay with one state partition per core of the cluster.
+    """Run a replay with one state partition per core of the cluster, and with its state on disk.
 
     A stateful query fixes its number of state partitions, from
     ``spark.sql.shuffle.partitions``, when its checkpoint is created; each
-    partition is a state-store task in every batch. The session's setting is
-    restored afterwards.
+    partition is a state-store task in every batch. The ids of all messages are
+    remembered, which may outgrow the executors' memory. The session's settings
+    are restored afterwards.
     """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    store = "spark.sql.streaming.stateStore.providerClass"
+    wanted = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), store: DEFAULT_CONF[store]}
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _drain(*running: StreamingQuery) -> None:
@@ -72,7 +85,7 @@ def scoreboard(spark: SparkSession, base_dir: str) -> DataFrame:
     Returns both tables' rows, tagged by ``output`` (``team`` or ``user``).
     """
     root = scratch_path(spark, "scoreboard")
-    events = live.parsed_events(_table_stream(spark, base_dir, "score_messages"))
+    events = live.parsed_events(_table_stream(spark, base_dir, "score_messages", bytes_at_once=PORTION))
     teams = minutes.team_totals_table()
     with _state_partitions(spark):
         _drain(live.start_events(events, f"{root}/events", f"{root}/checkpoints/events", available_now=True))

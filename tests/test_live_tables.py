@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
+import tempfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -96,3 +98,26 @@ def test_panes_are_held_labelled_and_closed():
     late, state = minutes.pane_steps(None, False, None, 0, iter([(61, 1, 1)]), 60, math.inf, 5, 10, 65)
     assert late == [] and state == (1, True, 71, 0)
     assert minutes.pane_steps(*state, iter([]), 66, math.inf, 5, 10, 90)[0] == [(0, "LATE", 1, 71)]
+
+
+@pytest.mark.parametrize("query, name", [("scoreboard", "score_messages")])
+def test_portions_follow_the_size_of_a_table_and_not_its_files(spark, data_root, scratch, monkeypatch, query, name):
+    table = pq.read_table(f"{data_root}/sf0.001/{name}.parquet")
+    base = tempfile.mkdtemp(dir=scratch)
+    os.makedirs(f"{base}/{name}.parquet")
+    for i in range(3):  # a third of the rows each
+        pq.write_table(table.take(list(range(i, len(table), 3))), f"{base}/{name}.parquet/part-{i}.parquet")
+    portions, drain = [], live_plans._drain
+
+    def counted(*running):
+        drain(*running)
+        portions.append(sum(progress["numInputRows"] > 0 for progress in running[0].recentProgress))
+
+    monkeypatch.setattr(live_plans, "_drain", counted)
+    found = []
+    for size, expected in ((live_plans.PORTION, 1), (1, 3)):
+        monkeypatch.setattr(live_plans, "PORTION", size)
+        portions.clear()
+        found.append(rows_of_spark(getattr(live_plans, query)(spark, base).drop("processing_time", "batch_id")))
+        assert portions[0] == expected
+    assert found[0] and found[0] == found[1]
