@@ -135,7 +135,7 @@ def ingest_score_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed score events from the topic's records, landed by the streaming job; the rest goes to a quarantine table."""
     root = scratch_path(spark, "topic")
     with _state_partitions(spark):
-        _drain(topic.start_topic_ingestion(_table_stream(spark, base_dir, "topic_records"), f"{root}/events", f"{root}/quarantine",
+        _drain(topic.start_topic_ingestion(_table_stream(spark, base_dir, "topic_records", bytes_at_once=PORTION), f"{root}/events", f"{root}/quarantine",
                                            f"{root}/checkpoint", available_now=True))
     return spark.read.schema(f"{topic.EVENTS}, batch_id BIGINT").parquet(f"{root}/events").drop("batch_id")
 

@@ -100,7 +100,7 @@ def test_panes_are_held_labelled_and_closed():
     assert minutes.pane_steps(*state, iter([]), 66, math.inf, 5, 10, 90)[0] == [(0, "LATE", 1, 71)]
 
 
-@pytest.mark.parametrize("query, name", [("scoreboard", "score_messages")])
+@pytest.mark.parametrize("query, name", [("ingest_score_topic", "topic_records"), ("scoreboard", "score_messages")])
 def test_portions_follow_the_size_of_a_table_and_not_its_files(spark, data_root, scratch, monkeypatch, query, name):
     table = pq.read_table(f"{data_root}/sf0.001/{name}.parquet")
     base = tempfile.mkdtemp(dir=scratch)
