@@ -6,11 +6,9 @@ the prose around them, and no word is left out.
 
 Beginnings of words count as words, since insults are often inflected or compounded.
 
-The examples form an inverted index. The list of each word is cut into blocks of
-examples, and each block knows its largest weight. So a document's cosine with the
-examples of a block has an upper bound, and blocks that cannot hold one of the nearest
-examples are never read. Words that many examples share would rule out no block; their
-part comes first, from a matrix product. The nearest examples are exact all the same.
+The examples form an inverted index, and a document's cosines with all of them are the
+sum over its words' lists. Words that many examples share come from a matrix product
+instead. So the nearest examples are exact.
 
 Near examples vote with the square of their cosine, together with the share of toxic
 documents as a prior. That makes the score a probability, and the examples its evidence.
@@ -39,9 +37,8 @@ BEGINNING = 5
 COMMON_SHARE = 1 / 16
 # Documents that are compared together.
 DOCUMENTS = 200
-# Examples in a block, and blocks that are read before any is skipped.
-BLOCK = 64
-FIRST_BLOCKS = 8
+# Entries of the index that are weighted together.
+ENTRIES = 1_000_000
 # Cosines are rounded to this many places, so that equal examples tie.
 PLACES = 6
 
@@ -72,11 +69,6 @@ def unit_vectors(rows: np.ndarray, words: np.ndarray, counts: np.ndarray, weight
     return found / np.sqrt(np.bincount(rows, found ** 2))[rows]
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers of all ranges, one range after the other."""
-    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-
-
 class ExampleIndex:
     """Exact nearest examples by cosine, from the (row, word, weight) of all examples' words.
 
@@ -84,44 +76,23 @@ class ExampleIndex:
     """
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, rows: np.ndarray, words: np.ndarray, weights: np.ndarray, word_count: int):
-        # Examples with the same heaviest word stand together, so that few blocks are heavy in it.
-        heaviest, most = np.zeros(len(ids), np.int64), np.zeros(len(ids))
-        np.maximum.at(most, rows, weights)
-        held = weights == most[rows]
-        heaviest[rows[held]] = words[held]
-        order = np.lexsort((ids, heaviest))
-        self.ids, self.labels = ids[order], labels[order].astype(float)
-        place = np.empty(len(ids), np.int32)
-        place[order] = np.arange(len(ids))
-        order = np.lexsort((place[rows], words))
-        self.examples, self.weights = place[rows[order]], weights[order].astype(np.float32)
-        self.block_count = -(-len(ids) // BLOCK)
-        blocks = words[order].astype(np.int64) * self.block_count + self.examples // BLOCK
-        starts = np.flatnonzero(np.diff(blocks, prepend=-1))
-        self.starts, self.lengths = starts.astype(np.int32), np.diff(starts, append=len(blocks)).astype(np.int32)
-        self.blocks = (blocks[starts] % max(self.block_count, 1)).astype(np.int32)
-        self.highest = np.maximum.reduceat(self.weights, starts) if len(starts) else self.weights
-        # Where the blocks of each word begin.
-        self.first = np.searchsorted(blocks[starts], np.arange(word_count + 1) * self.block_count)
-        # The row of each common word in the table; -1 for all others.
-        common = np.flatnonzero(np.bincount(words, minlength=word_count) > COMMON_SHARE * len(ids))
+        self.ids, self.labels = ids, labels.astype(float)
+        order = np.argsort(words, kind="stable")
+        self.examples, self.weights = rows[order], weights[order].astype(np.float32, copy=False)
+        self.lengths = np.bincount(words, minlength=word_count)
+        # Where the list of each word begins.
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        common = np.flatnonzero(self.lengths > COMMON_SHARE * len(ids))
+        # The row of each common word in the table of their weights in all examples; -1 for all others.
         self.row = np.full(word_count, -1, np.int32)
         self.row[common] = np.arange(len(common))
-        # The common words' weights in all examples, made where documents are read.
-        self.table: np.ndarray | None = None
-
-    def _postings(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All places in the lists that belong to ``parts``, and how many each part has."""
-        return _ranges(self.starts[parts], self.lengths[parts]), self.lengths[parts]
+        self.table = np.zeros((len(common), len(ids)), np.float32)
+        for row, word in enumerate(common):
+            held = slice(self.starts[word], self.starts[word] + self.lengths[word])
+            self.table[row, self.examples[held]] = self.weights[held]
 
     def _common_part(self, ends: np.ndarray, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The common words' part of the cosines of documents with all examples."""
-        if self.table is None:
-            common = np.flatnonzero(self.row >= 0)
-            self.table = np.zeros((len(common), len(self.ids)), np.float32)
-            for row, word in enumerate(common):
-                at, _ = self._postings(np.arange(self.first[word], self.first[word + 1]))
-                self.table[row, self.examples[at]] = self.weights[at]
         documents = np.zeros((len(ends) - 1, len(self.table)), np.float32)
         rows, held = np.repeat(np.arange(len(ends) - 1), np.diff(ends)), self.row[words] >= 0
         documents[rows[held], self.row[words[held]]] = weights[held]
@@ -140,27 +111,13 @@ class ExampleIndex:
         return found
 
     def _nearest(self, cosines: np.ndarray, words: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Complete the ``cosines`` of one document by its rare words, wherever they can matter."""
-        lengths = self.first[words + 1] - self.first[words]
-        parts, weights = _ranges(self.first[words], lengths), np.repeat(weights, lengths)
-        blocks = self.blocks[parts]
-        bounds = np.maximum.reduceat(cosines, np.arange(0, len(cosines), BLOCK))
-        bounds += np.bincount(blocks, self.highest[parts] * weights, self.block_count)
-
-        def read(chosen: np.ndarray) -> None:
-            held = chosen[blocks]
-            at, lengths = self._postings(parts[held])
-            np.add(cosines, np.bincount(self.examples[at], self.weights[at] * np.repeat(weights[held], lengths), len(cosines)), out=cosines)
-
-        def limit() -> float:
-            return np.partition(cosines, -count)[-count] if len(cosines) > count else 0.0
-
-        first = np.zeros(self.block_count, bool)
-        first[np.argsort(-bounds)[:FIRST_BLOCKS]] = True
-        read(first)
-        read(~first & (bounds > limit() - 2 * 10.0 ** -PLACES))
+        """Complete the ``cosines`` of one document by its rare words."""
+        lengths = self.lengths[words]
+        at = np.arange(lengths.sum()) + np.repeat(self.starts[words] - np.cumsum(lengths) + lengths, lengths)
+        cosines += np.bincount(self.examples[at], self.weights[at] * np.repeat(weights, lengths), len(cosines))
         cosines = np.round(cosines, PLACES)
-        places = np.flatnonzero((cosines >= limit()) & (cosines > 0))
+        least = np.partition(cosines, -count)[-count] if len(cosines) > count else 0.0
+        places = np.flatnonzero((cosines >= least) & (cosines > 0))
         places = places[np.lexsort((self.ids[places], -cosines[places]))[:count]]
         return cosines[places], places
 
@@ -179,7 +136,15 @@ class Examples:
     @cached_property
     def index(self) -> ExampleIndex:
         words = np.repeat(np.arange(len(self.vocabulary), dtype=np.int32), self.frequencies)
-        weights = unit_vectors(self.rows, words, self.counts, self.weights)
+        # Weighted in slices, since every process of an executor does this at the same time.
+        slices = [slice(start, start + ENTRIES) for start in range(0, len(words), ENTRIES)]
+        plain = lambda held: (1 + np.log(self.counts[held], dtype=float)) * self.weights[words[held]]
+        squares = np.zeros(len(self.ids))
+        for held in slices:
+            squares += np.bincount(self.rows[held], plain(held) ** 2, len(squares))
+        weights, lengths = np.empty(len(words), np.float32), np.sqrt(squares)
+        for held in slices:
+            weights[held] = plain(held) / lengths[self.rows[held]]
         return ExampleIndex(self.ids, self.labels, self.rows, words, weights, len(self.vocabulary))
 
 
@@ -228,10 +193,11 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "do
     examples. Null labels teach nothing. Without examples every score is 0. Other
     columns are ignored, and an empty table gives no rows.
     """
-    hashed = documents.select(F.col(id_column).cast("long").alias("id"), word_hashes(F.col(text_column)).alias("words"))
+    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    hashed = texts.select("id", word_hashes(F.col("text")).alias("words"))
     chosen = (labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).where("id is not null and toxic in (0, 1)")
               .orderBy(F.xxhash64("id"), "id").limit(MOST_EXAMPLES))
-    examples = hashed.join(F.broadcast(chosen), "id").toArrow()
+    examples = texts.join(F.broadcast(chosen), "id").select("id", word_hashes(F.col("text")).alias("words"), "toxic").toArrow()
     ids, toxic = examples["id"].to_numpy(), examples["toxic"].to_numpy()
     lists = examples["words"].combine_chunks()
     vocabulary = np.unique(lists.flatten().to_numpy())

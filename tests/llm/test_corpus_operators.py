@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -205,6 +206,17 @@ def test_toxicity_learns_from_few_examples_of_each_insult(spark):
     assert [i for i in range(144, 192) if scores[i] >= 0.3] == list(range(144, 192, 6))
 
 
+def test_toxicity_index_takes_little_memory():
+    rng = np.random.default_rng(5)
+    rows, words = np.divmod(np.unique(rng.integers(0, 4000 * 50_000, 1_200_000)), 50_000)
+    examples = toxicity.Examples(np.arange(50_000), np.ones(50_000), np.arange(4000), np.arange(4000) % 2, rows, words, np.ones(len(rows), int))
+    tracemalloc.start()
+    assert len(examples.index.ids) == 4000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 * len(rows)  # every process of an executor makes an index of its own
+
+
 def test_toxicity_without_examples_or_documents(spark):
     rows, none = documents(spark, ["a b", None]), spark.createDataFrame([], "doc_id LONG, toxic INT")
     assert {(r.doc_id, r.score) for r in toxicity.score_toxicity(rows, none).collect()} == {(0, 0.0), (1, 0.0)}
