@@ -11,8 +11,8 @@ probability is the mean of those that the tries give to the whole of it, weighte
 with the groups' shares of the training texts.
 
 The code length of a word doesn't depend on its neighbours, so each worker
-computes it once and keeps it. Word counts can outgrow any machine: the most
-frequent words are sent to every executor, and the rest is joined.
+computes it once and keeps it. Words and byte sequences can outgrow any machine: the
+most frequent ones are sent to every executor, and the rest is joined.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ from tallyho.llm.tokens import slices
 
 ORDER = 5
 FREQUENT_WORDS = 200_000
-# The model's size: with more byte sequences than this, the rarest are left out.
-MOST_SEQUENCES = 3_000_000
+FREQUENT_SEQUENCES = 1_000_000
+# Byte sequences that make one part of the tries, about.
+PART_SEQUENCES = 500_000
 # The groups with most words have tries of their own; all others share one.
 MOST_GROUPS = 7
 KEPT_WORDS = 300_000
@@ -82,24 +83,37 @@ def _events(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(words)), lengths), context, code
 
 
+def _keys(size: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """The length of each context, and context and byte, as one number above 0."""
+    return size.astype(np.uint64) << np.uint64(56) | code
+
+
+def _sizes_and_codes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = keys.astype(np.uint64)
+    return (keys >> np.uint64(56)).astype(np.int64), keys & np.uint64((1 << 56) - 1)
+
+
 def count_sequences(words: DataFrame) -> DataFrame:
-    """(group, size, code, n): how often each byte follows its longest context, from (word, group, n)."""
+    """(group, key, n): how often each byte follows its longest context, from (word, group, n)."""
 
     def count(batches):
         for rows in batches:
             for group, part in rows.groupby("group"):
                 of, size, code = _events(list(part["word"]))
-                yield (pd.DataFrame({"group": group, "size": size, "code": code.astype(np.int64), "n": part["n"].to_numpy()[of]})
-                       .groupby(["group", "size", "code"], as_index=False).sum())
+                yield (pd.DataFrame({"group": group, "key": _keys(size, code).astype(np.int64), "n": part["n"].to_numpy()[of]})
+                       .groupby(["group", "key"], as_index=False).sum())
 
-    return (words.mapInPandas(count, "group string, size int, code long, n long")
-            .groupBy("group", "size", "code").agg(F.sum("n").alias("n")))
+    return words.mapInPandas(count, "group string, key long, n long").groupBy("group", "key").agg(F.sum("n").alias("n"))
 
 
 class ContextTrie:
-    """Predict bytes by partial matching, from counts of byte sequences."""
+    """Predict bytes by partial matching, from counts of byte sequences.
 
-    def __init__(self, size: np.ndarray, code: np.ndarray, count: np.ndarray):
+    A part of a larger trie takes the whole one's ``pairs``: the sorted codes of a byte after
+    one other, and their counts.
+    """
+
+    def __init__(self, size: np.ndarray, code: np.ndarray, count: np.ndarray, pairs: tuple[np.ndarray, np.ndarray] | None = None):
         code, count = code.astype(np.uint64), count.astype(np.float64)
         self.levels = []
         held, held_count = np.empty(0, np.uint64), np.empty(0)
@@ -108,6 +122,8 @@ class ContextTrie:
             mask = np.uint64((1 << 8 * (order + 1)) - 1)
             held, where = np.unique(np.concatenate([held & mask, code[here]]), return_inverse=True)
             held_count = np.bincount(where, np.concatenate([held_count, count[here]]), len(held))
+            if order == 1 and pairs is not None:
+                held, held_count = pairs
             contexts, which, kinds = np.unique(held >> np.uint64(8), return_inverse=True, return_counts=True)
             self.levels.append([held, held_count, contexts, np.bincount(which, held_count, len(contexts)), kinds.astype(float), None])
         self.levels.reverse()
@@ -120,7 +136,7 @@ class ContextTrie:
 
     def _find_longest(self, size: np.ndarray, code: np.ndarray) -> None:
         """Keep the score of every byte that was seen after its longest context: most bytes need nothing else."""
-        keys = size.astype(np.uint64) << np.uint64(56) | code
+        keys = _keys(size, code)
         order = np.argsort(keys)
         self.longest, scores = keys[order], np.zeros(len(keys))
         for length in range(1, ORDER + 1):
@@ -137,7 +153,7 @@ class ContextTrie:
 
     def scores(self, words: int, of: np.ndarray, size: np.ndarray, code: np.ndarray) -> np.ndarray:
         """The log10 probability of each of ``words`` words with its ending space."""
-        at, seen = self._find(self.longest, size.astype(np.uint64) << np.uint64(56) | code)
+        at, seen = self._find(self.longest, _keys(size, code))
         total = np.where(seen, self.longest_scores[at] if len(self.longest) else 0.0, 0.0)
         rest = ~seen
         total[rest] = self._escaping(size[rest], code[rest])
@@ -169,27 +185,44 @@ class ContextTrie:
         return total
 
 
-def fit_tries(words: DataFrame) -> list[ContextTrie]:
-    """A trie per group of (word, group, n), in order of the groups' names.
+def predict_sequences(sequences: DataFrame, wanted: DataFrame, groups: list[str], part_size: int = PART_SEQUENCES) -> DataFrame:
+    """(key, scores): what the trie of each of ``groups`` gives to the last byte of every ``wanted`` sequence (key).
 
-    Together they have at most ``MOST_SEQUENCES`` byte sequences. Only when there
-    are more, those below the lowest count that lets the rest fit are left out.
+    ``sequences`` (group, key, n) are dealt out by the last two bytes of their contexts. All
+    contexts that end alike then meet in one part, which predicts like the whole trie.
+    Only counts of single bytes after one other are needed in every part.
     """
-    sequences = staged(count_sequences(words), "byte-sequences")
-    by_count = sorted(sequences.groupBy(F.least("n", F.lit(1000)).alias("n")).count().collect(), reverse=True)
-    least, rows = 1, 0
-    for n, many in by_count:
-        rows += many
-        if rows > MOST_SEQUENCES:
-            least = n + 1
-            break
-    kept = sequences.where(F.col("n") >= least)
-    groups = sorted(row["group"] for row in sequences.select("group").distinct().collect())
-    tries = []
-    for group in groups:  # one at a time, so that the driver holds one group's numbers besides the tries
-        table = kept.where(F.col("group") == group).select("size", "code", "n").toPandas()
-        tries.append(ContextTrie(table["size"].to_numpy(), table["code"].to_numpy().astype(np.uint64), table["n"].to_numpy()))
-    return tries
+    counts = sequences.groupBy("group", F.col("key").bitwiseAND(0xFFFF).alias("code")).agg(F.sum("n").alias("n")).toPandas().sort_values("code")
+    pairs = [(part["code"].to_numpy(np.uint64), part["n"].to_numpy(float)) for part in (counts[counts["group"] == name] for name in groups)]
+    shared = sequences.sparkSession.sparkContext.broadcast(pairs)
+
+    def scored(rows: pd.DataFrame) -> pd.DataFrame:
+        asked = rows.loc[rows["n"] == 0, "key"].to_numpy()
+        scores = np.empty((len(asked), len(groups)))
+        for i, name in enumerate(groups if len(asked) else []):
+            held = rows[rows["group"] == name]
+            trie = ContextTrie(*_sizes_and_codes(held["key"].to_numpy()), held["n"].to_numpy(), shared.value[i])
+            scores[:, i] = trie.scores(len(asked), np.arange(len(asked)), *_sizes_and_codes(asked))
+        return pd.DataFrame({"key": asked, "scores": list(scores)})
+
+    def predict(batches):
+        waiting, count, enough = [], 0, part_size
+        for batch in batches:
+            waiting.append(batch)
+            count += len(batch)
+            if count >= enough:  # the last ending may go on in the next batch
+                rows = pd.concat(waiting, ignore_index=True)
+                cut = int(rows["ending"].searchsorted(rows["ending"].iat[-1]))
+                if cut:
+                    yield scored(rows[:cut])
+                waiting, count = [rows[cut:]], len(rows) - cut
+                enough = max(part_size, 2 * count)
+        if waiting:
+            yield scored(pd.concat(waiting, ignore_index=True))
+
+    rows = sequences.select("group", "key", "n").union(wanted.select(F.lit(""), "key", F.lit(0)))
+    dealt = rows.withColumn("ending", F.shiftright("key", 8).bitwiseAND(0xFFFF)).repartition("ending").sortWithinPartitions("ending")
+    return dealt.mapInPandas(predict, "key long, scores array<double>")
 
 
 def score_documents(documents: DataFrame, training: DataFrame, group_column: str | None = None,
@@ -215,53 +248,75 @@ def score_documents(documents: DataFrame, training: DataFrame, group_column: str
     learnt = learnt.withColumn("group", F.when(F.col("group").isin(large), F.concat(F.lit("="), "group")).otherwise("others"))
     grouped = staged(count_words(learnt), "grouped-word-counts")
     texts_of = {row["group"]: row["n"] for row in grouped.where(F.col("word") == F.lit(bytearray(END))).collect()}
-    weights = np.log10([texts_of[name] / sum(texts_of.values()) for name in sorted(texts_of)]) if texts_of else np.zeros(1)
+    groups = sorted(texts_of) or [""]
+    weights = np.log10([texts_of[name] / sum(texts_of.values()) for name in groups]) if texts_of else np.zeros(1)
 
     words = staged(grouped.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     room = total + 0.5 * (kinds + 1)
-    nothing = np.empty(0, np.uint64)
-    tries = fit_tries(grouped) or [ContextTrie(nothing, nothing, nothing)]
+    sequences = staged(count_sequences(grouped), "byte-sequences")
+    usual = sequences.groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(FREQUENT_SEQUENCES)
+    predicted = staged(predict_sequences(sequences, usual, groups), "frequent-sequences").orderBy("key").toArrow()
+    keys = predicted["key"].to_numpy().astype(np.uint64)
+    chances = predicted["scores"].combine_chunks().flatten().to_numpy().reshape(-1, len(groups))
+    del predicted
     # Written first: sorting for the top rows then keeps them on the executors, and they reach the driver in parts.
     top = staged(words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS), "frequent-words")
     frequent_logs = {bytes(row["word"]): float(np.log10((row["n"] + 0.5) / room)) for row in top.toLocalIterator()}
-    shared = documents.sparkSession.sparkContext.broadcast((tries, frequent_logs))
-    names = ["id", "word", "n", "n_tokens", "n_known", "base", "score"]
+    shared = documents.sparkSession.sparkContext.broadcast((keys, chances, frequent_logs))
+    del keys, chances
+    names = ["id", "row", "word", "key", "n", "n_tokens", "n_known", "base", "scores"]
 
     def score(batches):
-        tries, frequent = shared.value
+        keys, chances, frequent = shared.value
         place: dict[bytes, int] = {}
-        table = np.zeros((0, len(tries)))
+        table = np.zeros((0, len(groups)))
+        rare_keys: dict[bytes, list[int]] = {}  # the sequences of each word that must be joined
         for batch in batches:
             for rows in slices(batch, 2000):
                 counts = [Counter(tokens(text)) for text in rows["text"]]
                 if len(place) > KEPT_WORDS:
-                    place, table = {}, table[:0]
+                    place, table, rare_keys = {}, table[:0], {}
                 new = sorted(set().union(*counts).difference(place))
                 if new:
                     place.update(zip(new, range(len(place), len(place) + len(new))))
-                    events = _events(new)
-                    table = np.concatenate([table, np.stack([trie.scores(len(new), *events) for trie in tries], axis=1)])
+                    of, size, code = _events(new)
+                    wanted = _keys(size, code)
+                    at, seen = ContextTrie._find(keys, wanted)
+                    table = np.concatenate([table, np.stack([np.bincount(of[seen], chances[at[seen], i], len(new)) for i in range(len(groups))], axis=1)])
+                    for word, key in zip(of[~seen].tolist(), wanted[~seen].tolist()):
+                        rare_keys.setdefault(new[word], []).append(key)
                 out = []
-                for doc_id, words in zip(rows["id"], counts):
+                for doc_id, row, words in zip(rows["id"], rows["row"], counts):
                     many = np.fromiter(words.values(), float, len(words))
                     scores = many @ table[np.fromiter(map(place.__getitem__, words), np.int64, len(words))] + weights
-                    best = scores.max()
                     rare = set(words).difference(frequent)
                     usual = words.keys() - rare
-                    out += [(doc_id, word, words[word], 0, 0, 0.0, 0.0) for word in rare]
+                    out += [(doc_id, row, word, 0, words[word], 0, 0, 0.0, None) for word in rare]
+                    out += [(doc_id, row, b"", key, words[word], 0, 0, 0.0, None) for word in words.keys() & rare_keys.keys() for key in rare_keys[word]]
                     # No word holds a space, so this row meets no count in the join.
-                    out.append((doc_id, b" %d" % hash(doc_id), 0, int(many.sum()), sum([words[w] for w in usual]),
-                                sum([frequent[w] * words[w] for w in usual]), best + np.log10((10 ** (scores - best)).sum())))
+                    out.append((doc_id, row, b" %d" % row, 0, 0, int(many.sum()), sum([words[w] for w in usual]),
+                                sum([frequent[w] * words[w] for w in usual]), scores))
                 yield pd.DataFrame(out, columns=names)
 
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    parts = staged(texts.mapInPandas(score, "id long, word binary, n long, n_tokens long, n_known long, base double, score double"), "scored-words")
+    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_column).alias("text"))
+    parts = staged(texts.mapInPandas(score, "id long, row long, word binary, key long, n long, n_tokens long, n_known long, base double, scores array<double>"),
+                   "scored-words")
+    # Each text's score under every trie is complete before the tries are weighed against each other.
+    rest = parts.where("key > 0").select("id", "row", "key", "n")
+    added = (rest.join(predict_sequences(sequences, rest.select("key").distinct(), groups), "key")
+             .select("id", "row", F.transform("scores", lambda score: score * F.col("n"))))
+    best = F.array_max("scores")
+    mixed = (parts.where("n_tokens > 0").select("id", "row", "scores").union(added).groupBy("id", "row")
+             .agg(F.array(*[F.sum(F.get("scores", F.lit(i))) for i in range(len(groups))]).alias("scores"))
+             .select("id", (best + F.log10(F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.pow(F.lit(10.0), score - best)))).alias("score")))
     count = F.coalesce("found", F.lit(0))
-    return (parts.join(words.withColumnRenamed("n", "found"), "word", "left").groupBy("id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.when(count > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + F.col("n") * F.log10((count + 0.5) / room)).alias("base_score"), F.sum("score").alias("score"))
-        .select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
+    counted = parts.where("key = 0").join(words.withColumnRenamed("n", "found"), "word", "left").select(
+        "id", "n_tokens", (F.col("n_known") + F.when(count > 0, F.col("n")).otherwise(0)).alias("n_known"),
+        (F.col("base") + F.col("n") * F.log10((count + 0.5) / room)).alias("base_score"), F.lit(0.0).alias("score"))
+    sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]
+    return (counted.union(mixed.select("id", F.lit(0), F.lit(0), F.lit(0.0), "score")).groupBy("id").agg(*sums)
+            .select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:

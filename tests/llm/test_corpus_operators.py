@@ -176,6 +176,25 @@ def test_language_model_prefers_texts_like_those_it_learnt(spark):
     assert len(language_model.score_documents(training.limit(0), training.limit(0)).collect()) == 0
 
 
+def test_language_model_keeps_rare_sequences(spark, monkeypatch):
+    training, texts = documents(spark, [prose(s) for s in range(30)]), documents(spark, [prose(99), None, "zzqx \u00e9 " + prose(3)])
+    score = lambda: {r.doc_id: r.score for r in language_model.score_documents(texts, training, "lang").collect()}
+    whole = score()
+    monkeypatch.setattr(language_model, "FREQUENT_SEQUENCES", 20)
+    assert score() == pytest.approx(whole)
+    sequences = language_model.count_sequences(language_model.count_words(training.selectExpr("text", "'a' AS group"))).cache()
+    table = sequences.toPandas()
+    trie = language_model.ContextTrie(*language_model._sizes_and_codes(table["key"].to_numpy()), table["n"].to_numpy())
+    _, size, code = language_model._events([b"zzqx", b"\xc3\xa9", *sorted(set(prose(3).encode().split())), b""])
+    wanted = np.unique(language_model._keys(size, code))
+    exact = trie.scores(len(wanted), np.arange(len(wanted)), *language_model._sizes_and_codes(wanted))
+    asked = spark.createDataFrame([(int(key),) for key in wanted], "key LONG")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")  # endings then span batches
+    found = {r.key: r.scores[0] for r in language_model.predict_sequences(sequences, asked, ["a"], part_size=50).collect()}
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == pytest.approx(dict(zip(wanted.tolist(), exact)))
+
+
 def test_toxicity_finds_exactly_the_nearest_examples(spark):
     rng = np.random.default_rng(3)
     # Words from frequent to rare; the last 40 examples repeat the first 40.
