@@ -69,7 +69,8 @@ class PieceEncoder:
         """Encode pieces that were not met before."""
         together, alone = [], []
         for piece in new:
-            whole = piece[:1] != FIRST and MARK not in piece and len(piece.split()) == 1 and not piece[-1].isspace()
+            # Most pieces are plain words, which need no closer look.
+            whole = piece.isalnum() or piece[:1] != FIRST and MARK not in piece and len(piece.split()) == 1 and not piece[-1].isspace()
             (together if whole else alone).append(piece)
         spell = lambda piece: piece[1:] if piece[:1] == FIRST else piece if piece[:1] == "\n" else " " + piece
         groups = [together[i:i + PIECES_AT_ONCE] for i in range(0, len(together), PIECES_AT_ONCE)]
