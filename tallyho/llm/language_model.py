@@ -203,7 +203,8 @@ def predict_sequences(sequences: DataFrame, wanted: DataFrame, groups: list[str]
             held = rows[rows["group"] == name]
             trie = ContextTrie(*_sizes_and_codes(held["key"].to_numpy()), held["n"].to_numpy(), shared.value[i])
             scores[:, i] = trie.scores(len(asked), np.arange(len(asked)), *_sizes_and_codes(asked))
-        return pd.DataFrame({"key": asked, "scores": list(scores)})
+        # Without an explicit type, a part in which nothing is asked would make a column of numbers instead of lists.
+        return pd.DataFrame({"key": asked, "scores": pd.Series(list(scores), dtype=object)})
 
     def predict(batches):
         waiting, count, enough = [], 0, part_size

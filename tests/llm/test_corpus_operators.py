@@ -195,6 +195,14 @@ def test_language_model_keeps_rare_sequences(spark, monkeypatch):
     assert found == pytest.approx(dict(zip(wanted.tolist(), exact)))
 
 
+def test_language_model_predicts_where_few_sequences_are_asked(spark):
+    sequences = spark.createDataFrame([("a", key, 1) for key in range(1 << 56 | 0x6162, 1 << 56 | 0x7062, 256)],
+                                      "group STRING, key LONG, n LONG")
+    asked = sequences.select("key").limit(1)
+    assert len(language_model.predict_sequences(sequences, asked, ["a"], part_size=1).collect()) == 1
+    assert language_model.predict_sequences(sequences, asked.limit(0), ["a"]).collect() == []
+
+
 def test_toxicity_finds_exactly_the_nearest_examples(spark):
     rng = np.random.default_rng(3)
     # Words from frequent to rare; the last 40 examples repeat the first 40.
