@@ -14,9 +14,9 @@ linked when their sets have a Jaccard similarity of 0.75 or more.
 3.  256 further values of 8 bits estimate the similarity of pairs that share a
     key. Pairs within four standard deviations of the limit go on.
 4.  These pairs are confirmed on the full shingle sets. First each document is
-    compared with the likeliest earlier one of its bucket, which joins large
-    groups of copies with few comparisons. Then only pairs whose documents are
-    still in different groups are compared.
+    compared with the likeliest earlier one, which joins large groups of copies
+    with few comparisons. Then the documents of each bucket that still holds
+    several groups meet with their sets, and only links that join groups leave it.
 """
 
 from __future__ import annotations
@@ -104,78 +104,102 @@ def _chunk_keys(batches):
                 yield pd.DataFrame({"key": key, "id": ids})
 
 
-def _similar(group: pd.DataFrame, best_only: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the pairs of one bucket, or of two blocks of it, that may be linked."""
-    matrix = _key_values(group["signature"])
-    values, checks = matrix[:, :2 * VALUES].copy().view("<u2"), matrix[:, 2 * VALUES:]
-    block, low, high = group["block"].to_numpy(), group["low"].iat[0], group["high"].iat[0]
-    component = group["component"].to_numpy()
-    number = group["key"].iat[0] >> 16 * (CHUNK_VALUES - 1)
-    left, right = [], []
+def _estimates(checks: np.ndarray, i: int) -> np.ndarray:
+    """Estimated similarities of document ``i`` of a bucket with all documents before it."""
+    return ((checks[:i] == checks[i]).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
+
+
+def _met_here(group: pd.DataFrame, i: int) -> np.ndarray:
+    """Which documents before ``i`` it is to be compared with: where two blocks meet, only those of the other one."""
+    block = group["block"].to_numpy()
+    return (block[:i] != block[i]) | (group["low"].iat[0] == group["high"].iat[0])
+
+
+def _likeliest(group: pd.DataFrame) -> pd.DataFrame:
+    """The likeliest earlier copy (a) of each document (b) of one bucket, or of two blocks of it."""
+    ids, checks, found = group["id"].to_numpy(), _key_values(group["signature"])[:, 2 * VALUES:], []
     for i in range(1, len(group)):
-        agree = (checks[:i] == checks[i]).mean(axis=1)
-        likely = (agree - 1 / 256) / (1 - 1 / 256) >= LEAST_ESTIMATE
-        if low != high:
-            likely &= block[:i] != block[i]
-        if best_only:
-            if likely.any():
-                left.append([int(np.argmax(np.where(likely, agree, -1)))])
-                right.append([i])
-            continue
-        found = np.flatnonzero(likely & (component[:i] != component[i]))
-        if len(found):  # a pair counts only under the first key that it shares
-            errors = (values[found] != values[i]).reshape(-1, CHUNKS, CHUNK_VALUES)
-            wrong = errors.sum(axis=2)
-            chunk = np.argmax(wrong <= 1, axis=1)
-            at = np.arange(len(found))
-            first = chunk * CHUNK_VALUES + np.where(wrong[at, chunk] == 1, np.argmax(errors[at, chunk], axis=1), 0)
-            found = found[first == number]
-            left.append(found)
-            right.append(np.full(len(found), i))
-    empty = np.empty(0, np.int64)
-    return np.concatenate([empty, *left]).astype(np.int64), np.concatenate([empty, *right]).astype(np.int64)
-
-
-def _pairs_of(best_only: bool):
-    """Find the pairs of each bucket in rows sorted by bucket; a bucket may span batches."""
-
-    def pairs(batches):
-        def of(rows):
-            ids = rows["id"].to_numpy()
-            left, right = _similar(rows, best_only)
-            return ids[left], ids[right]
+        estimates = np.where(_met_here(group, i), _estimates(checks, i), -1)
+        best = int(np.argmax(estimates))
+        if estimates[best] >= LEAST_ESTIMATE:
+            found.append((ids[best], ids[i], estimates[best]))
+    return pd.DataFrame(found, columns=["a", "b", "estimate"])
+
+
+def _first_shared(values: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The number of the first key that each signature of ``values`` shares with ``other``."""
+    errors = (values != other).reshape(-1, CHUNKS, CHUNK_VALUES)
+    wrong = errors.sum(axis=2)
+    chunk, at = np.argmax(wrong <= 1, axis=1), np.arange(len(values))
+    return chunk * CHUNK_VALUES + np.where(wrong[at, chunk] == 1, np.argmax(errors[at, chunk], axis=1), 0)
+
+
+def _links_between(least_percent: int):
+    """Links that join the groups of one bucket, or of two blocks of it, confirmed on full sets.
+
+    Groups that a link has joined are not compared further, so there are fewer links than documents.
+    """
+
+    def links(group: pd.DataFrame) -> pd.DataFrame:
+        ids, component, matrix = group["id"].to_numpy(), group["component"].to_numpy().copy(), _key_values(group["signature"])
+        values, checks = matrix[:, :2 * VALUES].copy().view("<u2"), matrix[:, 2 * VALUES:]
+        number = group["key"].iat[0] >> 16 * (CHUNK_VALUES - 1)
+        lengths = np.fromiter(map(len, group["shingles"]), np.int64, len(group)) // 8
+        kinds, places = np.unique(np.frombuffer(b"".join(group["shingles"]), np.uint64), return_inverse=True)
+        sets, held, found = np.split(places, np.cumsum(lengths)[:-1]), np.zeros(len(kinds), bool), []
+        for i in range(1, len(group)):
+            likely = np.flatnonzero((component[:i] != component[i]) & _met_here(group, i) & (_estimates(checks, i) >= LEAST_ESTIMATE))
+            # A pair counts only under the first key that it shares.
+            likely = likely[_first_shared(values[likely], values[i]) == number]
+            held[sets[i]] = True
+            for j in likely:
+                if component[j] == component[i]:
+                    continue
+                shared = np.count_nonzero(held[sets[j]])
+                if 100 * shared >= least_percent * (lengths[i] + lengths[j] - shared):
+                    found.append((ids[j], ids[i]))
+                    component[component == component[j]] = component[i]
+            held[sets[i]] = False
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return links
+
+
+def _in_buckets(members: DataFrame, find, schema: str) -> DataFrame:
+    """Apply ``find`` to the documents of each bucket, from rows (key, id, n, signature, ...).
+
+    A bucket of many documents is dealt out in blocks, and every two blocks
+    meet in one group of at most about two blocks, so no task holds a bucket.
+    """
 
+    def search(batches):
         held = None
-        for rows in batches:
+        for rows in batches:  # sorted by bucket; a bucket may span batches
             rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
             if not len(rows):
                 continue
             where = rows[["key", "low", "high"]].to_numpy()
             starts = np.flatnonzero(np.r_[True, (where[1:] != where[:-1]).any(axis=1)])
-            found = [of(rows.iloc[a:b]) for a, b in zip(starts[:-1], starts[1:])]
+            found = [find(rows.iloc[a:b]) for a, b in zip(starts[:-1], starts[1:])]
+            found = [pairs for pairs in found if len(pairs)]
             held = rows.iloc[starts[-1]:]
             if found:
-                yield pd.DataFrame({"a": np.concatenate([f[0] for f in found]), "b": np.concatenate([f[1] for f in found])})
+                yield pd.concat(found)
         if held is not None and len(held):
-            a, b = of(held)
-            yield pd.DataFrame({"a": a, "b": b})
-
-    return pairs
+            found = find(held)
+            if len(found):
+                yield found
 
-
-def _candidates(members: DataFrame, best_only: bool) -> DataFrame:
-    """Pairs of ids to confirm, from rows (key, id, n, signature, component).
-
-    A bucket of many documents is dealt out in blocks, and every two blocks
-    meet in one group of at most about two blocks, so no task holds a bucket.
-    """
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     dealt = (members.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                     "block", "id", "signature", "component"))
-    grouped = dealt.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "id")
-    return grouped.mapInPandas(_pairs_of(best_only), "a long, b long").distinct()
+             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "n"))
+    return dealt.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "id").mapInPandas(search, schema)
+
+
+def _shingle_sets(batches):
+    for rows in batches:
+        yield pd.DataFrame({"id": rows["id"], "shingles": [shingles(text).tobytes() for text in rows["text"]]})
 
 
 def _confirm(least_percent: int):
@@ -223,19 +247,20 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     involved = members.select("id").distinct()
     compared = staged(texts.join(involved, "id", "left_semi").dropDuplicates(["id"]), "compared-texts")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return staged(pairs.join(compared.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-                      .join(compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-                      .select("a", "b", "text_a", "text_b").mapInPandas(_confirm(least_percent), "a long, b long"), "links")
-
     # One key per chunk is enough here: this step only saves comparisons, and the next one uses all keys.
     first_keys = members.where(F.shiftright("key", 16 * (CHUNK_VALUES - 1)) % CHUNK_VALUES == 0)
-    links = confirmed(_candidates(first_keys.withColumn("component", F.lit(0).cast("long")), best_only=True))
+    pairs = (_in_buckets(first_keys, _likeliest, "a long, b long, estimate double")
+             .groupBy("b").agg(F.max_by("a", F.struct("estimate", -F.col("a"))).alias("a")))
+    links = staged(pairs.join(compared.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+                   .join(compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+                   .select("a", "b", "text_a", "text_b").mapInPandas(_confirm(least_percent), "a long, b long"), "links")
     groups = connected_components(links)
-    apart = (members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
+
+    apart = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = apart.groupBy("key").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"))
-    apart = apart.join(mixed.where("lowest < highest").select("key"), "key", "left_semi")
-    more = confirmed(_candidates(apart, best_only=False))
+    apart = staged(apart.join(mixed.where("lowest < highest").select("key"), "key", "left_semi"), "mixed-buckets")
+    sets = compared.join(apart.select("id").distinct(), "id", "left_semi").mapInPandas(_shingle_sets, "id long, shingles binary")
+    more = staged(_in_buckets(apart.join(sets, "id"), _links_between(least_percent), "a long, b long"), "more-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 

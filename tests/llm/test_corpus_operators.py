@@ -58,6 +58,25 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_near_duplicates_compare_few_texts_of_a_group_that_just_misses_the_limit(spark, monkeypatch):
+    changed = [set(random.Random(i).sample(range(5, 995), 19)) for i in range(60)]  # any two share less than 0.75 of their shingles
+    texts = [" ".join(f"x{i}" if n in changed[i] else f"w{n}" for n in range(1000)) for i in range(60)]
+    compared, confirm = spark.sparkContext.accumulator(0), near_duplicates._confirm
+
+    def counting(least_percent):
+        def counted(batches):
+            for rows in batches:
+                compared.add(len(rows))
+                yield rows
+
+        return lambda batches: confirm(least_percent)(counted(batches))
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    found = near_duplicates.near_duplicates(documents(spark, [*texts, texts[0] + " more"])).collect()
+    assert sorted(r.doc_id for r in found if not r.kept) == [60]
+    assert 0 < compared.value <= len(texts)
+
+
 def test_packing_covers_every_token_once_without_padding(spark, definition):
     texts = [*ODD, *(prose(s, 30 + 7 * s) for s in range(60))]
     rows = packing.pack_documents(documents(spark, texts).coalesce(2), definition, 0).collect()
