@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyho.session import scratch_path
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared scratch folder and read it back.
+def staged(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write ``df`` below the shared scratch folder, with the writer's ``options``, and read it back.
 
     This cuts the lineage with files every executor can read, so losing an
     executor costs no recomputation of earlier steps. The folder is new for
@@ -18,7 +18,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)

@@ -244,6 +244,21 @@ def test_toxicity_finds_exactly_the_nearest_examples(spark):
     assert all((scores[i] >= 0.3) == (i % 4 == 0) for i in range(160)) and scores[160] == scores[161] < 0.3
 
 
+def test_toxicity_sums_light_words_only_where_they_matter(monkeypatch):
+    rng = np.random.default_rng(8)
+    # Every example has many light words and a few heavy ones.
+    dense = np.hstack([(rng.random((2000, 400)) < 0.3) * 0.01, rng.random((2000, 100)) < 0.05])
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    rows, terms = np.nonzero(dense)
+    index = toxicity.ExampleIndex(np.arange(2000), np.arange(2000) % 2, rows, terms, dense[rows, terms], 500)
+    summed, places = [], toxicity._places
+    monkeypatch.setattr(toxicity, "_places", lambda starts, lengths: summed.append(lengths.sum()) or places(starts, lengths))
+    ends = np.searchsorted(rows, np.arange(101))
+    for query, (cosines, _) in enumerate(index.nearest(ends, terms[:ends[-1]], dense[rows, terms][:ends[-1]])):
+        assert np.allclose(cosines, np.sort(dense @ dense[query])[::-1][:15], atol=2e-6)
+    assert sum(summed) < 0.2 * np.bincount(terms)[terms[:ends[-1]]].sum()
+
+
 def test_toxicity_learns_from_few_examples_of_each_insult(spark):
     insults = ["wretch", "vermin", "cretin", "lout"]
     texts = [prose(s) + (f" {insults[s // 6 % 4]}" if s % 6 == 0 else "") for s in range(192)]
